@@ -230,7 +230,10 @@ def conform(df: DataFrame, columns: Sequence[str] = CLEAN_COLUMNS) -> DataFrame:
 
 
 def dedupe_raw(raw: DataFrame, rules: CleansingRules = DEFAULT_RULES, copies_col: str | None = None) -> DataFrame:
-    return deduplicate(raw, rules.key, rules.survivor_order, copies_col)
+    """Deduplicate by the rules' key; without an arrival column (generated
+    rows), ties are broken by the other columns alone."""
+    order_by = rules.survivor_order if rules.survivor_order in raw.columns else None
+    return deduplicate(raw, rules.key, order_by, copies_col)
 
 
 def cleanse_deduplicated(deduped: DataFrame, rules: CleansingRules = DEFAULT_RULES) -> DataFrame:

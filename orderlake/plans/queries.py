@@ -10,12 +10,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlake.operators import cleanse, marts, predicates
+import datetime as _dt
+
+from orderlake.operators import audit, cleanse, feed, marts, predicates, profile, synth, updates
 from orderlake.operators.cleanse import DEFAULT_RULES, CleansingRules
-from orderlake.sources.tables import read_raw_orders
+from orderlake.sources.layers import ensure_checkpoint_dir
+from orderlake.sources.tables import read_order_feed, read_raw_orders, read_status_updates, read_table
 
 KEEP_INVALID_PHONES = CleansingRules(invalid_phone="null")
 
+# Parameters of the generated dirty orders.
+GENERATOR_SEED = 42
+GENERATOR_AS_OF = _dt.date(2026, 12, 31)
+
 
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_raw_orders(spark, data_dir)
@@ -178,3 +185,138 @@ def cohort_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.quality_dashboard(_clean(spark, data_dir))
+
+
+# --- landing and feed -----------------------------------------------------------------
+
+
+def ingest_raw_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw orders under the enforced raw schema, unchanged."""
+    return _raw(spark, data_dir)
+
+
+def ingest_order_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feed.parse_order_feed(read_order_feed(spark, data_dir))
+
+
+def feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feed.feed_quarantine(read_order_feed(spark, data_dir))
+
+
+# --- status updates ----------------------------------------------------------------------
+
+
+def apply_status_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    clean = _clean(spark, data_dir, CleansingRules(survivor_order="ingested_at"))
+    return updates.apply_status_updates(clean, read_status_updates(spark, data_dir))
+
+
+def orphan_status_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return updates.orphan_status_updates(read_status_updates(spark, data_dir), _raw(spark, data_dir))
+
+
+# --- profiles and audits ----------------------------------------------------------------
+
+
+def cleansing_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.cleansing_funnel(_raw(spark, data_dir))
+
+
+def quantity_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.quantity_violations(_raw(spark, data_dir))
+
+
+def distinct_payment_methods(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.distinct_payment_methods(_raw(spark, data_dir))
+
+
+def raw_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.null_profile(_raw(spark, data_dir))
+
+
+def raw_label_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.raw_label_profile(_raw(spark, data_dir))
+
+
+def order_date_format_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.order_date_format_profile(_raw(spark, data_dir))
+
+
+def duplicate_order_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audit.duplicate_order_keys(_raw(spark, data_dir))
+
+
+def latest_order_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audit.latest_order_versions(_raw(spark, data_dir))
+
+
+def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audit.late_arrivals(_raw(spark, data_dir))
+
+
+def mart_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The marts cross-checked; the cleaned table is checkpointed once so the
+    marts and the expected figures all read the same rows."""
+    ensure_checkpoint_dir(spark)
+    clean = _clean(spark, data_dir).checkpoint()
+    return audit.mart_reconciliation(clean)
+
+
+# --- generated dirty orders ----------------------------------------------------------------
+
+
+def _base(spark: SparkSession, data_dir: str) -> DataFrame:
+    return synth.synthesize_orders(read_table(spark, data_dir, "orders"), GENERATOR_SEED, GENERATOR_AS_OF)
+
+
+def synthesize_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _base(spark, data_dir)
+
+
+def inject_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
+    return synth.inject_nulls(_base(spark, data_dir))
+
+
+def mix_date_formats(spark: SparkSession, data_dir: str) -> DataFrame:
+    return synth.mix_date_formats(_base(spark, data_dir))
+
+
+def inject_bad_quantities(spark: SparkSession, data_dir: str) -> DataFrame:
+    return synth.inject_bad_quantities(_base(spark, data_dir), GENERATOR_SEED)
+
+
+def inject_refunds(spark: SparkSession, data_dir: str) -> DataFrame:
+    return synth.inject_refunds(_base(spark, data_dir), GENERATOR_SEED)
+
+
+def assign_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return synth.assign_labels(_base(spark, data_dir), GENERATOR_SEED)
+
+
+def inject_padding(spark: SparkSession, data_dir: str) -> DataFrame:
+    return synth.inject_padding(synth.assign_labels(_base(spark, data_dir), GENERATOR_SEED))
+
+
+def inject_bad_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return synth.inject_bad_contacts(_base(spark, data_dir), GENERATOR_SEED)
+
+
+def assign_delivery_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    labelled = synth.assign_labels(_base(spark, data_dir), GENERATOR_SEED)
+    return synth.assign_delivery_dates(labelled, GENERATOR_SEED)
+
+
+def inject_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return synth.inject_duplicates(_base(spark, data_dir))
+
+
+def generate_dirty_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    return synth.generate_dirty_orders(read_table(spark, data_dir, "orders"), GENERATOR_SEED, GENERATOR_AS_OF)
+
+
+def dirty_orders_from_shared_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    return synth.dirty_orders_from_shared(
+        read_table(spark, data_dir, "orders"),
+        read_table(spark, data_dir, "part"),
+        read_table(spark, data_dir, "nation"),
+    )

@@ -81,27 +81,44 @@ SELECT * EXCLUDE (rn) FROM (
 """
 
 # The cleaned table without its processing time.
-_CLEAN_BODY = f"""
+_CLEAN_TEMPLATE = """
 SELECT order_id, customer_id, od AS order_date, product_name,
        CASE WHEN quantity > 0 THEN quantity ELSE 1 END AS quantity,
        coalesce(abs(amount), 0)::INTEGER AS amount,
-       coalesce({_title('status')}, 'Unknown') AS status,
-       coalesce({_title("trim(city, ' ')")}, 'Unknown') AS city,
-       coalesce({_title("trim(payment_method, ' ')")}, 'Unknown') AS payment_method,
+       coalesce({status}, 'Unknown') AS status,
+       coalesce({city}, 'Unknown') AS city,
+       coalesce({payment}, 'Unknown') AS payment_method,
        coalesce(amount < 0, false) AS is_refund,
-       phone IS NOT NULL AS is_valid_phone,
+       {phone} IS NOT NULL AS is_valid_phone,
        trim(lower(email), ' ') AS email,
-       phone,
+       {phone} AS phone,
        coalesce(dd, od) AS delivery_date,
        coalesce(dd < od, false) AS delivery_before_order,
        'ecommerce_orders' AS data_source
-FROM (SELECT *, {_order_date('order_date')} AS od, {_iso('delivery_date')} AS dd
-      FROM ({DEDUPLICATED_ORDERS_SQL}) d) p
+FROM (SELECT *, {od} AS od, {dd} AS dd
+      FROM ({dedup}) d) p
 WHERE order_id IS NOT NULL AND od IS NOT NULL AND contains(email, '@')
-  AND {_digits('phone')} = 12
+  {phone_filter}
 """
 
 
+def _clean_body(keep_invalid_phones: bool = False) -> str:
+    valid = f"{_digits('phone')} = 12"
+    return _CLEAN_TEMPLATE.format(
+        phone=f"(CASE WHEN {valid} THEN phone END)" if keep_invalid_phones else "phone",
+        od=_order_date("order_date"),
+        dd=_iso("delivery_date"),
+        dedup=DEDUPLICATED_ORDERS_SQL,
+        status=_title("status"),
+        city=_title("trim(city, ' ')"),
+        payment=_title("trim(payment_method, ' ')"),
+        phone_filter="" if keep_invalid_phones else f"AND {valid}",
+    )
+
+
+_CLEAN_BODY = _clean_body()
+
+
 def _with_clean(body: str) -> str:
     return f"WITH clean AS ({_CLEAN_BODY})\n{body}"
 
@@ -322,3 +339,331 @@ REFERENCE_SQL = {
     "cohort_analysis": COHORT_ANALYSIS_SQL,
     "quality_dashboard": QUALITY_DASHBOARD_SQL,
 }
+
+
+# --- landing, feed, updates, profiles and audits ------------------------------------
+
+INGEST_RAW_ORDERS_SQL = "SELECT * FROM raw_orders"
+
+ORPHAN_STATUS_UPDATES_SQL = """
+SELECT update_id, order_id, status, delivery_date, updated_at, 'missing_order_id' AS reason
+FROM status_updates WHERE order_id IS NULL
+UNION ALL
+SELECT update_id, order_id, status, delivery_date, updated_at, 'unknown_order' AS reason
+FROM status_updates u WHERE order_id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM raw_orders r WHERE r.order_id = u.order_id)
+"""
+
+CLEANSING_FUNNEL_SQL = f"""
+WITH d AS (
+  SELECT *, {_order_date('order_date')} AS od,
+         contains(email, '@') AS email_ok, {_digits('phone')} = 12 AS phone_ok
+  FROM ({DEDUPLICATED_ORDERS_SQL}) x)
+SELECT (SELECT count(*) FROM raw_orders)::BIGINT AS raw_rows,
+       count(*)::BIGINT AS after_dedup,
+       count(*) FILTER (WHERE order_id IS NOT NULL)::BIGINT AS after_order_id,
+       count(*) FILTER (WHERE order_id IS NOT NULL AND od IS NOT NULL)::BIGINT AS after_order_date,
+       count(*) FILTER (WHERE order_id IS NOT NULL AND od IS NOT NULL)::BIGINT AS after_quantity_repair,
+       count(*) FILTER (WHERE order_id IS NOT NULL AND od IS NOT NULL AND email_ok)::BIGINT AS after_email,
+       count(*) FILTER (WHERE order_id IS NOT NULL AND od IS NOT NULL AND email_ok AND phone_ok)::BIGINT
+         AS after_phone
+FROM d
+"""
+
+QUANTITY_VIOLATIONS_SQL = f"""
+SELECT order_id, customer_id, od AS order_date, product_name, quantity
+FROM (SELECT *, {_order_date('order_date')} AS od FROM ({DEDUPLICATED_ORDERS_SQL}) x)
+WHERE order_id IS NOT NULL AND od IS NOT NULL AND quantity <= 0
+"""
+
+DISTINCT_PAYMENT_METHODS_SQL = f"""
+SELECT DISTINCT payment_method
+FROM (SELECT *, {_order_date('order_date')} AS od FROM ({DEDUPLICATED_ORDERS_SQL}) x)
+WHERE order_id IS NOT NULL AND od IS NOT NULL AND contains(email, '@') AND {_digits('phone')} = 12
+"""
+
+_RAW_COLUMNS = (
+    ("order_id", True), ("customer_id", True), ("order_date", True), ("product_name", True),
+    ("quantity", False), ("amount", False), ("status", True), ("city", True),
+    ("payment_method", True), ("email", True), ("phone", True), ("delivery_date", True),
+    ("ingested_at", False),
+)
+
+RAW_NULL_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, count(*)::BIGINT AS row_count, "
+    f"count(*) FILTER (WHERE {c} IS NULL)::BIGINT AS null_count, "
+    + (
+        f"count(*) FILTER (WHERE {c} IS NOT NULL AND regexp_full_match({c}, '[ \\t\\r\\n]*'))::BIGINT"
+        if text
+        else "0::BIGINT"
+    )
+    + " AS blank_count FROM raw_orders"
+    for c, text in _RAW_COLUMNS
+)
+
+RAW_LABEL_PROFILE_SQL = f"""
+SELECT 'status' AS column_name, status AS raw_value, count(*)::BIGINT AS row_count,
+       coalesce({_title('status')}, 'Unknown') AS normalized_value FROM raw_orders GROUP BY status
+UNION ALL
+SELECT 'city', city, count(*)::BIGINT, coalesce({_title(_TRIMMED_CITY)}, 'Unknown')
+FROM raw_orders GROUP BY city
+UNION ALL
+SELECT 'payment_method', payment_method, count(*)::BIGINT, coalesce({_title(_TRIMMED_PAYMENT)}, 'Unknown')
+FROM raw_orders GROUP BY payment_method
+"""
+
+ORDER_DATE_FORMAT_PROFILE_SQL = f"""
+SELECT CASE WHEN order_date IS NULL THEN 'null'
+            WHEN {_iso('order_date')} IS NOT NULL THEN 'yyyy-MM-dd'
+            WHEN {_dmy('order_date')} IS NOT NULL THEN 'dd/MM/yyyy'
+            WHEN {_mdy('order_date')} IS NOT NULL THEN 'MM/dd/yyyy'
+            WHEN {_ymd('order_date')} IS NOT NULL THEN 'yyyy/MM/dd'
+            WHEN {_lenient('order_date')} IS NOT NULL THEN 'lenient'
+            ELSE 'unparsed' END AS date_format,
+       count(*)::BIGINT AS row_count
+FROM raw_orders GROUP BY 1
+"""
+
+DUPLICATE_ORDER_KEYS_SQL = """
+SELECT order_id, customer_id, order_date, count(*)::BIGINT AS copies,
+       count(DISTINCT (product_name, quantity, amount, status, city, payment_method, email, phone,
+                       delivery_date))::BIGINT AS versions,
+       min(ingested_at) AS first_ingested_at, max(ingested_at) AS last_ingested_at
+FROM raw_orders GROUP BY order_id, customer_id, order_date HAVING count(*) > 1
+"""
+
+LATEST_ORDER_VERSIONS_SQL = f"""
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY ingested_at DESC, customer_id DESC NULLS LAST,
+                               order_date DESC NULLS LAST, {_SURVIVOR_ORDER.replace('ingested_at DESC, ', '')}) AS rn,
+         count(*) OVER (PARTITION BY order_id)::BIGINT AS versions
+  FROM raw_orders WHERE order_id IS NOT NULL) WHERE rn = 1
+"""
+
+LATE_ARRIVALS_SQL = f"""
+SELECT order_id, customer_id, od AS order_date, ingested_at,
+       date_diff('day', od, (ingested_at AT TIME ZONE 'UTC')::DATE)::INTEGER AS days_late
+FROM (SELECT *, {_order_date('order_date')} AS od FROM raw_orders)
+WHERE od IS NOT NULL AND date_diff('day', od, (ingested_at AT TIME ZONE 'UTC')::DATE) > 2
+"""
+
+REFERENCE_SQL.update(
+    {
+        "ingest_raw_orders": INGEST_RAW_ORDERS_SQL,
+        "orphan_status_updates": ORPHAN_STATUS_UPDATES_SQL,
+        "cleansing_funnel": CLEANSING_FUNNEL_SQL,
+        "quantity_violations": QUANTITY_VIOLATIONS_SQL,
+        "distinct_payment_methods": DISTINCT_PAYMENT_METHODS_SQL,
+        "raw_null_profile": RAW_NULL_PROFILE_SQL,
+        "raw_label_profile": RAW_LABEL_PROFILE_SQL,
+        "order_date_format_profile": ORDER_DATE_FORMAT_PROFILE_SQL,
+        "duplicate_order_keys": DUPLICATE_ORDER_KEYS_SQL,
+        "latest_order_versions": LATEST_ORDER_VERSIONS_SQL,
+        "late_arrivals": LATE_ARRIVALS_SQL,
+    }
+)
+
+
+def _feed_field_ok(name: str, integer: bool) -> str:
+    t = f"json_type(payload, '$.{name}')"
+    if integer:
+        ok = (
+            f"({t} IN ('BIGINT', 'UBIGINT') AND "
+            f"TRY_CAST(json_extract_string(payload, '$.{name}') AS HUGEINT) BETWEEN -2147483648 AND 2147483647)"
+        )
+    else:
+        ok = f"{t} = 'VARCHAR'"
+    return f"({t} IS NULL OR {t} = 'NULL' OR {ok})"
+
+
+_FEED_TEXT_FIELDS = (
+    "order_id", "customer_id", "order_date", "product_name", "status", "city",
+    "payment_method", "email", "phone", "delivery_date",
+)
+_FEED_FIELDS = (
+    "order_id", "customer_id", "order_date", "product_name", "quantity", "amount", "status",
+    "city", "payment_method", "email", "phone", "delivery_date",
+)
+
+_FEED_CLASSIFIED = f"""
+SELECT *, CASE WHEN payload IS NULL OR regexp_full_match(payload, '\\s*') THEN 'empty'
+               WHEN NOT coalesce(json_valid(payload), false) OR json_type(payload) <> 'OBJECT' THEN 'malformed'
+               WHEN NOT ({' AND '.join(_feed_field_ok(f, f not in _FEED_TEXT_FIELDS) for f in _FEED_FIELDS)})
+                 THEN 'wrong_type'
+          END AS reason
+FROM order_feed
+"""
+
+INGEST_ORDER_FEED_SQL = (
+    "SELECT feed_offset, received_at, channel, "
+    + ", ".join(
+        f"json_extract_string(payload, '$.{f}') AS {f}"
+        if f in _FEED_TEXT_FIELDS
+        else f"json_extract_string(payload, '$.{f}')::INTEGER AS {f}"
+        for f in _FEED_FIELDS
+    )
+    + f" FROM ({_FEED_CLASSIFIED}) WHERE reason IS NULL"
+)
+
+FEED_QUARANTINE_SQL = (
+    f"SELECT feed_offset, received_at, payload, reason FROM ({_FEED_CLASSIFIED}) WHERE reason IS NOT NULL"
+)
+
+REFERENCE_SQL.update({"ingest_order_feed": INGEST_ORDER_FEED_SQL, "feed_quarantine": FEED_QUARANTINE_SQL})
+
+
+# --- queries whose rows include the run's processing time ------------------------------
+# These statements give every column except processed_timestamp; tests compare
+# the query with that column left out.
+
+CLEAN_ORDERS_SQL = _CLEAN_BODY
+CLEAN_ORDERS_KEEP_INVALID_PHONES_SQL = _clean_body(keep_invalid_phones=True)
+COMPLETED_SALES_SQL = _with_clean(f"SELECT * FROM clean WHERE {_COMPLETED}")
+VALID_DELIVERIES_SQL = _with_clean(
+    "SELECT * FROM clean WHERE status = 'Delivered' AND NOT delivery_before_order AND delivery_date IS NOT NULL"
+)
+DELIVERED_ORDERS_SQL = _with_clean("SELECT * FROM clean WHERE status = 'Delivered'")
+
+APPLY_STATUS_UPDATES_SQL = _with_clean(f"""
+, latest AS (
+  SELECT order_id AS u_order_id, coalesce({_title('status')}, 'Unknown') AS u_status,
+         {_iso('delivery_date')} AS u_delivery
+  FROM (SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY updated_at DESC, update_id DESC) AS rn
+        FROM status_updates WHERE order_id IS NOT NULL) WHERE rn = 1)
+SELECT order_id, customer_id, order_date, product_name, quantity, amount,
+       CASE WHEN u_order_id IS NULL THEN status ELSE u_status END AS status,
+       city, payment_method, is_refund, is_valid_phone, email, phone,
+       CASE WHEN u_order_id IS NULL THEN delivery_date ELSE coalesce(u_delivery, delivery_date) END
+         AS delivery_date,
+       CASE WHEN u_order_id IS NULL THEN delivery_before_order
+            ELSE coalesce(coalesce(u_delivery, delivery_date) < order_date, false) END AS delivery_before_order,
+       data_source
+FROM clean LEFT JOIN latest ON clean.order_id = latest.u_order_id
+""")
+
+WITHOUT_RUN_TIME_SQL = {
+    "clean_orders": CLEAN_ORDERS_SQL,
+    "clean_orders_latest_survivor": CLEAN_ORDERS_SQL,
+    "clean_orders_keep_invalid_phones": CLEAN_ORDERS_KEEP_INVALID_PHONES_SQL,
+    "completed_sales": COMPLETED_SALES_SQL,
+    "valid_deliveries": VALID_DELIVERIES_SQL,
+    "delivered_orders": DELIVERED_ORDERS_SQL,
+    "apply_status_updates": APPLY_STATUS_UPDATES_SQL,
+}
+
+
+# --- generated dirty orders (seed 42, as of 2026-12-31) --------------------------------
+
+_SEED = 42
+_AS_OF = "DATE '2026-12-31'"
+
+
+def _draw(field: str, m: int) -> str:
+    return f"((('0x' || substr(md5('{_SEED}:{field}:' || i::VARCHAR), 1, 8))::BIGINT) % {m})"
+
+
+_SYNTH_BASE = f"""
+SELECT i, printf('ORD%05d', i) AS order_id, printf('CUST%04d', {_draw('customer', 500)} + 1) AS customer_id,
+       ({_AS_OF} - {_draw('order_date', 366)}::INTEGER) AS order_day,
+       ['Laptop', 'Mobile Phone', 'Tablet', 'Headphones', 'Smart Watch', 'Camera', 'Keyboard', 'Mouse'][{_draw('product', 8)} + 1]
+         AS product_name,
+       ({_draw('quantity', 5)} + 1)::INTEGER AS quantity, ({_draw('amount', 49501)} + 500)::INTEGER AS amount,
+       'customer' || ({_draw('email', 500)} + 1)::VARCHAR || '@email.com' AS email,
+       '+91' || ({_draw('phone', 3000000000)} + 7000000000)::VARCHAR AS phone
+FROM (SELECT row_number() OVER (ORDER BY o_orderkey)::BIGINT AS i FROM orders)
+"""
+
+_NULLS = """SELECT * REPLACE (CASE WHEN i % 20 <> 0 THEN order_id END AS order_id,
+                          CASE WHEN i % 25 <> 0 THEN amount END AS amount,
+                          CASE WHEN i % 20 <> 0 THEN email END AS email,
+                          CASE WHEN i % 18 <> 0 THEN phone END AS phone)"""
+_DATES = """SELECT *, CASE i % 3 WHEN 0 THEN strftime(order_day, '%Y-%m-%d') WHEN 1 THEN strftime(order_day, '%d/%m/%Y')
+                      ELSE strftime(order_day, '%Y/%m/%d') END AS order_date"""
+_BAD_QTY = f"SELECT * REPLACE (CASE WHEN i % 30 = 0 THEN ({_draw('bad_quantity', 7)} - 1)::INTEGER ELSE quantity END AS quantity)"
+_REFUNDS = (
+    f"SELECT * REPLACE (CASE WHEN i % 40 = 0 AND amount IS NOT NULL "
+    f"THEN (-({_draw('refund', 4901)} + 100))::INTEGER ELSE amount END AS amount)"
+)
+_LABELS = f"""SELECT *,
+  ['Delivered', 'delivered', 'DELIVERED', 'Pending', 'pending', 'Cancelled', 'CANCELLED', 'Returned', NULL, 'Unknown'][{_draw('status', 10)} + 1] AS status,
+  ['Mumbai', 'Delhi', 'Bangalore', 'Chennai', 'Kolkata', 'Hyderabad', 'Pune', NULL][{_draw('city', 8)} + 1] AS city,
+  ['Credit Card', 'Debit Card', 'UPI', 'Cash on Delivery', 'Net Banking', 'wallet', NULL][{_draw('payment_method', 7)} + 1] AS payment_method"""
+_PADDING = "SELECT * REPLACE (CASE WHEN i % 10 = 0 AND city IS NOT NULL THEN '  ' || lower(city) || '  ' ELSE city END AS city)"
+_CONTACTS = f"""SELECT * REPLACE (
+  CASE WHEN i % 15 = 0 AND email IS NOT NULL THEN split_part(email, '@', 1) ELSE email END AS email,
+  CASE WHEN i % 12 = 0 AND phone IS NOT NULL THEN ({_draw('bad_phone', 9000000)} + 1000000)::VARCHAR ELSE phone END AS phone)"""
+_DELIVERY = f"""SELECT *, CASE WHEN coalesce(contains(lower(status), 'deliver'), false)
+  THEN strftime(order_day + ({_draw('delivery', 26)} - 5)::INTEGER, '%Y-%m-%d') END AS delivery_date"""
+_DUPLICATES = "SELECT t.* FROM ({src}) t, range(CASE WHEN t.i % 50 = 0 THEN 2 ELSE 1 END) r"
+
+
+def _chain(*steps: str) -> str:
+    sql = _SYNTH_BASE
+    for step in steps:
+        sql = f"{step} FROM ({sql})"
+    return sql
+
+
+SYNTHESIZE_ORDERS_SQL = _SYNTH_BASE
+INJECT_NULLS_SQL = _chain(_NULLS)
+MIX_DATE_FORMATS_SQL = _chain(_DATES)
+INJECT_BAD_QUANTITIES_SQL = _chain(_BAD_QTY)
+INJECT_REFUNDS_SQL = _chain(_REFUNDS)
+ASSIGN_LABELS_SQL = _chain(_LABELS)
+INJECT_PADDING_SQL = _chain(_LABELS, _PADDING)
+INJECT_BAD_CONTACTS_SQL = _chain(_CONTACTS)
+ASSIGN_DELIVERY_DATES_SQL = _chain(_LABELS, _DELIVERY)
+INJECT_DUPLICATES_SQL = _DUPLICATES.format(src=_SYNTH_BASE)
+GENERATE_DIRTY_ORDERS_SQL = (
+    "SELECT order_id, customer_id, order_date, product_name, quantity, amount, status, city, payment_method, "
+    "email, phone, delivery_date FROM ("
+    + _DUPLICATES.format(
+        src=_chain(_NULLS, _DATES, _BAD_QTY, _REFUNDS, _LABELS, _PADDING, _CONTACTS, _DELIVERY)
+    )
+    + ")"
+)
+
+DIRTY_ORDERS_FROM_SHARED_TABLES_SQL = """
+WITH b AS (
+  SELECT o.o_orderkey AS k, o.o_custkey AS c, o.o_orderdate::DATE AS d, o.o_totalprice, p.p_name, n.n_name
+  FROM orders o
+  LEFT JOIN (SELECT * FROM part WHERE p_partkey < 199) p ON p.p_partkey = o.o_orderkey % 199
+  LEFT JOIN nation n ON n.n_nationkey = (o.o_orderkey + o.o_custkey) % 25)
+SELECT CASE WHEN k % 19 = 0 THEN NULL ELSE printf('ORD%09d', k) END AS order_id,
+       printf('CUST%07d', c) AS customer_id,
+       CASE WHEN k % 101 = 0 THEN 'n/a' WHEN k % 97 = 0 THEN strftime(d, '%m/%d/%Y')
+            WHEN k % 3 = 0 THEN strftime(d, '%Y-%m-%d') WHEN k % 3 = 1 THEN strftime(d, '%d/%m/%Y')
+            ELSE strftime(d, '%Y/%m/%d') END AS order_date,
+       p_name AS product_name,
+       (CASE WHEN k % 29 = 0 THEN -(k % 2) ELSE 1 + (k // 10) % 5 END)::INTEGER AS quantity,
+       CASE WHEN k % 23 = 0 THEN NULL WHEN k % 37 = 0 THEN -floor(o_totalprice / 10)::INTEGER
+            ELSE floor(o_totalprice / 10)::INTEGER END AS amount,
+       ['Delivered', 'delivered', 'DELIVERED', 'Pending', 'pending', 'Cancelled', 'CANCELLED', 'Returned', NULL, 'Unknown'][k % 10 + 1] AS status,
+       CASE WHEN k % 11 = 0 THEN NULL WHEN k % 13 = 0 THEN '  ' || lower(n_name) || '  ' ELSE n_name END AS city,
+       ['Credit Card', 'Debit Card', 'UPI', 'Cash on Delivery', 'Net Banking', 'wallet', NULL][k % 7 + 1] AS payment_method,
+       CASE WHEN k % 31 = 0 THEN NULL WHEN k % 17 = 0 THEN 'user' || c::VARCHAR
+            WHEN k % 41 = 0 THEN ' ' || upper('user' || c::VARCHAR || '@example.com') || ' '
+            ELSE 'user' || c::VARCHAR || '@example.com' END AS email,
+       CASE WHEN k % 43 = 0 THEN NULL WHEN k % 47 = 0 THEN printf('%07d', c)
+            WHEN k % 53 = 0 THEN printf('+91-%010d', c) ELSE printf('+91%010d', c) END AS phone,
+       CASE WHEN k % 10 < 3 AND k % 59 <> 0 THEN strftime(d + ((k + c) % 26 - 5)::INTEGER, '%Y-%m-%d') END
+         AS delivery_date
+FROM b, range(CASE WHEN k % 61 = 0 THEN 2 ELSE 1 END) r
+"""
+
+REFERENCE_SQL.update(
+    {
+        "synthesize_orders": SYNTHESIZE_ORDERS_SQL,
+        "inject_nulls": INJECT_NULLS_SQL,
+        "mix_date_formats": MIX_DATE_FORMATS_SQL,
+        "inject_bad_quantities": INJECT_BAD_QUANTITIES_SQL,
+        "inject_refunds": INJECT_REFUNDS_SQL,
+        "assign_labels": ASSIGN_LABELS_SQL,
+        "inject_padding": INJECT_PADDING_SQL,
+        "inject_bad_contacts": INJECT_BAD_CONTACTS_SQL,
+        "assign_delivery_dates": ASSIGN_DELIVERY_DATES_SQL,
+        "inject_duplicates": INJECT_DUPLICATES_SQL,
+        "generate_dirty_orders": GENERATE_DIRTY_ORDERS_SQL,
+        "dirty_orders_from_shared_tables": DIRTY_ORDERS_FROM_SHARED_TABLES_SQL,
+    }
+)
