@@ -236,8 +236,11 @@ def dedupe_raw(raw: DataFrame, rules: CleansingRules = DEFAULT_RULES, copies_col
     return deduplicate(raw, rules.key, order_by, copies_col)
 
 
-def cleanse_deduplicated(deduped: DataFrame, rules: CleansingRules = DEFAULT_RULES) -> DataFrame:
-    """Every rule after deduplication, in order; returns the cleaned columns."""
+def cleanse_deduplicated(
+    deduped: DataFrame, rules: CleansingRules = DEFAULT_RULES, keep: Sequence[str] = ()
+) -> DataFrame:
+    """Every rule after deduplication, in order; returns the cleaned columns
+    (and the ``keep`` columns, carried through unchanged)."""
     return (
         deduped.transform(require, "order_id")
         .transform(parse_order_dates, rules)
@@ -252,7 +255,7 @@ def cleanse_deduplicated(deduped: DataFrame, rules: CleansingRules = DEFAULT_RUL
         .transform(normalize_payment_method, rules.missing_label)
         .transform(check_delivery_dates)
         .transform(add_lineage, rules.source, rules.processed_at)
-        .transform(conform)
+        .transform(conform, tuple(CLEAN_COLUMNS) + tuple(keep))
     )
 
 

@@ -42,6 +42,11 @@ def cleansing_funnel(raw: DataFrame, rules: CleansingRules = DEFAULT_RULES) -> D
     classified = cleanse.classify_deduplicated(
         cleanse.dedupe_raw(raw, rules, copies_col="_copies"), rules
     )
+    return funnel_counts(classified)
+
+
+def funnel_counts(classified: DataFrame) -> DataFrame:
+    """Funnel counts from deduplicated rows carrying ``_copies`` and ``reject_reason``."""
     r = F.col("reject_reason")
 
     def left_after(*dropped: str):

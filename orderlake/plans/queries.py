@@ -8,14 +8,23 @@ table that ``clean_orders`` makes, so all of them see the same survivors.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-
 import datetime as _dt
+import os
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderlake.operators import audit, cleanse, feed, marts, predicates, profile, synth, updates
 from orderlake.operators.cleanse import DEFAULT_RULES, CleansingRules
-from orderlake.sources.layers import ensure_checkpoint_dir
+from orderlake.plans import jobs
+from orderlake.plans.incremental import IncrementalCleaner
+from orderlake.schemas import CLEAN_ORDERS
+from orderlake.sources.layers import Layout, ensure_checkpoint_dir, new_run_dir
+from orderlake.streaming import clean as stream_clean
+from orderlake.streaming import feed as stream_feed
+from orderlake.streaming import landing
 from orderlake.sources.tables import read_order_feed, read_raw_orders, read_status_updates, read_table
+from orderlake.streaming import marts as stream_marts
 
 KEEP_INVALID_PHONES = CleansingRules(invalid_phone="null")
 
@@ -320,3 +329,112 @@ def dirty_orders_from_shared_tables(spark: SparkSession, data_dir: str) -> DataF
         read_table(spark, data_dir, "part"),
         read_table(spark, data_dir, "nation"),
     )
+
+
+# --- jobs that write layers -----------------------------------------------------------------
+# These run the job into a fresh folder under the shared state root (the
+# cluster's checkpoint folder) and return what the job reports.
+
+
+def build_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean raw orders, rebuild the ten mart tables and return their row counts."""
+    layout = Layout(new_run_dir(spark, "build_marts"))
+    jobs.run_cleansing(spark, _raw(spark, data_dir), layout)
+    jobs.build_mart_tables(spark, layout)
+    return jobs.mart_row_counts(spark, layout)
+
+
+def refresh_all_layers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land, clean and report in order; returns the row count of every table."""
+    layout = Layout(new_run_dir(spark, "refresh_all_layers"))
+    return jobs.refresh_all_layers(spark, _raw(spark, data_dir), layout)
+
+
+def layer_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    layout = Layout(new_run_dir(spark, "layer_row_counts"))
+    jobs.refresh_all_layers(spark, _raw(spark, data_dir), layout)
+    return jobs.layer_row_counts(spark, layout)
+
+
+# Arrival-time span of one incremental batch when replaying a whole table.
+INCREMENTAL_SPAN = _dt.timedelta(days=90)
+
+
+def incremental_clean_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay raw orders through the incremental cleaner batch by batch."""
+    cleaner = IncrementalCleaner(spark, new_run_dir(spark, "incremental_clean_orders"))
+    cleaner.run_all(_raw(spark, data_dir), INCREMENTAL_SPAN)
+    return cleaner.read()
+
+
+# --- streams, run until the available input is processed ----------------------------------
+
+
+def _await(*started) -> None:
+    for query in started:
+        query.awaitTermination()
+
+
+def streaming_ingest_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = new_run_dir(spark, "streaming_ingest_orders")
+    table = os.path.join(root, "raw_orders")
+    _await(
+        landing.start_raw_ingest(
+            spark, data_dir, table, os.path.join(root, "_checkpoint"), file_glob="raw_orders.parquet", available_now=True
+        )
+    )
+    return spark.read.parquet(table)
+
+
+def streaming_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = new_run_dir(spark, "streaming_feed_ingest")
+    valid, quarantine = os.path.join(root, "feed_orders"), os.path.join(root, "feed_quarantine")
+    _await(
+        stream_feed.start_feed_ingest(
+            spark, data_dir, valid, quarantine, os.path.join(root, "_checkpoint"),
+            file_glob="order_feed.parquet", available_now=True,
+        )
+    )
+    return stream_feed.read_batch_parts(spark, valid)
+
+
+def _stream_cleaned(spark: SparkSession, data_dir: str, root: str) -> str:
+    table = os.path.join(root, "orders")
+    _await(
+        stream_clean.start_clean_orders(
+            spark, data_dir, table, os.path.join(root, "_checkpoint", "clean"),
+            file_glob="raw_orders.parquet", available_now=True,
+        )
+    )
+    return table
+
+
+def streaming_clean_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = new_run_dir(spark, "streaming_clean_orders")
+    return spark.read.parquet(_stream_cleaned(spark, data_dir, root))
+
+
+def _stream_mart(spark: SparkSession, data_dir: str, purpose: str, start, read) -> DataFrame:
+    root = new_run_dir(spark, purpose)
+    table = _stream_cleaned(spark, data_dir, root)
+    clean_stream = landing.read_table_stream(spark, table, CLEAN_ORDERS)
+    out = os.path.join(root, "mart")
+    _await(*start(clean_stream, out, os.path.join(root, "_checkpoint", "mart"), available_now=True))
+    return read(spark, out)
+
+
+def streaming_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _stream_mart(spark, data_dir, "streaming_daily_sales", stream_marts.start_daily_sales, stream_marts.read_daily_sales)
+
+
+def streaming_status_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _stream_mart(
+        spark, data_dir, "streaming_status_summary", stream_marts.start_status_summary, stream_marts.read_status_summary
+    )
+
+
+def streaming_quality_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _stream_mart(
+        spark, data_dir, "streaming_quality_dashboard",
+        stream_marts.start_quality_dashboard, stream_marts.read_quality_dashboard,
+    )
