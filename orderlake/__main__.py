@@ -4,6 +4,8 @@ Commands:
   refresh   land raw orders, clean them and rebuild the ten marts
   clean     write the cleaned table, the rejected rows and the funnel
   marts     rebuild the ten marts from an existing cleaned table
+  feed      land the JSON order feed: valid rows to the raw layer, the rest to the quarantine
+  updates   merge later status changes into the cleaned table
   generate  write generated dirty raw orders for load tests
 """
 
@@ -18,7 +20,7 @@ from pyspark.sql import SparkSession
 from orderlake.operators import synth
 from orderlake.plans import jobs
 from orderlake.sources.layers import RAW, Layout, read_layer
-from orderlake.sources.tables import read_raw_orders, read_table
+from orderlake.sources.tables import read_order_feed, read_raw_orders, read_status_updates, read_table
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -32,6 +34,11 @@ def main(argv: list[str] | None = None) -> None:
     p = sub.add_parser("marts")
     p.add_argument("--target", required=True)
     p.add_argument("--format", default="parquet")
+    for name, table in (("feed", "order_feed"), ("updates", "status_updates")):
+        p = sub.add_parser(name)
+        p.add_argument("--input", required=True, help=f"folder holding {table}.parquet")
+        p.add_argument("--target", required=True, help="root folder of the layers")
+        p.add_argument("--format", default="parquet")
     p = sub.add_parser("generate")
     p.add_argument("--input", required=True, help="folder holding orders.parquet")
     p.add_argument("--output", required=True)
@@ -55,6 +62,11 @@ def main(argv: list[str] | None = None) -> None:
         print(json.dumps(report.__dict__))
     elif args.command == "marts":
         print(json.dumps(jobs.build_mart_tables(spark, layout)))
+    elif args.command == "feed":
+        print(json.dumps(jobs.ingest_order_feed(spark, read_order_feed(spark, args.input), layout).__dict__))
+    elif args.command == "updates":
+        report = jobs.merge_status_updates(spark, read_status_updates(spark, args.input), layout)
+        print(json.dumps(report.__dict__))
 
 
 if __name__ == "__main__":

@@ -1,5 +1,7 @@
 """Jobs that write the layers: raw landing, cleansing (with its quarantine and
-funnel), the ten marts, and the full refresh in that order.
+funnel), the ten marts, and the full refresh in that order; also landing the
+JSON order feed with its quarantine, and merging later status changes into
+the cleaned table.
 
 Every table is replaced as a whole, and each stage reads only the complete
 output of the stage before it, so a refresh stopped midway is made whole by
@@ -16,12 +18,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.operators import cleanse, marts
+from orderlake.operators import cleanse, marts, updates
 from orderlake.operators.cleanse import DEFAULT_RULES, CleansingRules
+from orderlake.operators.feed import classify_feed, quarantined_messages, valid_messages
 from orderlake.operators.profile import funnel_counts
 from orderlake.sources.layers import CLEANED, MARTS, QUARANTINE, RAW, Layout, ensure_checkpoint_dir, read_layer, write_layer
 from orderlake.sources.tables import check_schema
-from orderlake.schemas import RAW_ORDERS
+from orderlake.schemas import ORDER_FEED, RAW_ORDERS, STATUS_UPDATES
 
 log = logging.getLogger(__name__)
 
@@ -29,6 +32,9 @@ RAW_TABLE = "raw_orders"
 CLEANED_TABLE = "orders"
 REJECTED_TABLE = "rejected_orders"
 FUNNEL_TABLE = "cleansing_funnel"
+FEED_TABLE = "feed_orders"
+FEED_QUARANTINE_TABLE = "feed_quarantine"
+UNMATCHED_UPDATES_TABLE = "unmatched_status_updates"
 
 
 @dataclass(frozen=True)
@@ -44,6 +50,24 @@ class CleansingReport:
     after_phone: int
 
 
+@dataclass(frozen=True)
+class FeedReport:
+    """Messages read from the feed and where they went."""
+
+    messages: int
+    valid: int
+    quarantined: int
+
+
+@dataclass(frozen=True)
+class StatusUpdateReport:
+    """Cleaned rows after a merge (the count never changes) and updates that
+    matched no cleaned order."""
+
+    rows: int
+    unmatched_updates: int
+
+
 def land_raw_orders(spark: SparkSession, source: DataFrame, layout: Layout) -> int:
     """Write raw records unchanged under the enforced raw schema; returns the
     written row count (read back from the written files)."""
@@ -74,6 +98,55 @@ def run_cleansing(
     return report
 
 
+def ingest_order_feed(spark: SparkSession, feed: DataFrame, layout: Layout) -> FeedReport:
+    """Parse the JSON order feed under the explicit schema: valid messages go to
+    the raw layer as raw order rows (with their offset, arrival and channel),
+    invalid ones to the quarantine with their reason.
+
+    Each payload is parsed once; the classified messages are checkpointed to
+    the shared checkpoint folder and both tables are written from them. Both
+    tables are replaced as a whole, so a rerun after a stop is safe.
+    """
+    ensure_checkpoint_dir(spark)
+    checked = check_schema(feed, ORDER_FEED, "order feed")
+    classified = classify_feed(checked).checkpoint()
+    write_layer(valid_messages(classified), layout, RAW, FEED_TABLE)
+    write_layer(quarantined_messages(classified), layout, QUARANTINE, FEED_QUARANTINE_TABLE)
+    valid = read_layer(spark, layout, RAW, FEED_TABLE).count()
+    quarantined = read_layer(spark, layout, QUARANTINE, FEED_QUARANTINE_TABLE).count()
+    report = FeedReport(messages=valid + quarantined, valid=valid, quarantined=quarantined)
+    log.info("order feed: %s", report)
+    return report
+
+
+def merge_status_updates(
+    spark: SparkSession, status_updates: DataFrame, layout: Layout, missing: str = "Unknown"
+) -> StatusUpdateReport:
+    """Merge the latest status change of each order into the cleaned table and
+    write the updates that matched no cleaned order to the quarantine.
+
+    The merged table is checkpointed to the shared checkpoint folder before it
+    replaces the cleaned table, so the replacement never reads the files it
+    overwrites. Applying the same updates again gives the same table. With
+    ``Layout(fmt="delta")`` the replacement is atomic; with Parquet a run that
+    stops during the final write is repaired by rerunning the cleansing job
+    and then this one.
+    """
+    ensure_checkpoint_dir(spark)
+    checked = check_schema(status_updates, STATUS_UPDATES, "status updates")
+    clean = read_layer(spark, layout, CLEANED, CLEANED_TABLE)
+    merged = updates.apply_status_updates(clean, checked, missing).checkpoint()
+    unmatched = updates.unmatched_status_updates(clean, checked)
+    write_layer(unmatched, layout, QUARANTINE, UNMATCHED_UPDATES_TABLE)
+    write_layer(merged, layout, CLEANED, CLEANED_TABLE)
+    report = StatusUpdateReport(
+        rows=read_layer(spark, layout, CLEANED, CLEANED_TABLE).count(),
+        unmatched_updates=read_layer(spark, layout, QUARANTINE, UNMATCHED_UPDATES_TABLE).count(),
+    )
+    log.info("status updates: %s", report)
+    return report
+
+
 def build_mart_tables(spark: SparkSession, layout: Layout) -> list[str]:
     """Rebuild the ten marts from the cleaned layer, replacing each table."""
     clean = read_layer(spark, layout, CLEANED, CLEANED_TABLE)

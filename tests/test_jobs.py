@@ -1,14 +1,16 @@
-"""Layer jobs: a refresh writes every table, a rerun replaces them, and the
-marts reconcile with each other."""
+"""Layer jobs: a refresh writes every table, a rerun replaces them, the marts
+reconcile with each other, the feed lands each message once, and status
+merges are repeatable."""
 
 import os
 
 from pyspark.sql import functions as F
 
-from orderlake.operators import audit, cleanse
+from orderlake.operators import audit, cleanse, updates
 from orderlake.plans import jobs
+from orderlake.schemas import FEED_ORDERS
 from orderlake.sources.layers import CLEANED, QUARANTINE, RAW, Layout, read_layer
-from orderlake.sources.tables import SchemaMismatch, read_raw_orders
+from orderlake.sources.tables import SchemaMismatch, read_order_feed, read_raw_orders, read_status_updates
 
 
 def test_refresh_twice_replaces_tables(spark, data_root, tmp_path):
@@ -55,3 +57,39 @@ def test_written_cleaned_table_keeps_schema(spark, data_root, tmp_path):
     written = read_layer(spark, layout, CLEANED, jobs.CLEANED_TABLE)
     assert [f.name for f in written.schema.fields][:3] == ["order_id", "customer_id", "order_date"]
     assert written.schema["order_date"].dataType.simpleString() == "date"
+
+
+def test_feed_job_splits_every_message_once(spark, data_root, tmp_path):
+    data_dir = os.path.join(data_root, "odd")
+    feed_rows = read_order_feed(spark, data_dir)
+    layout = Layout(str(tmp_path / "lake"))
+    report = jobs.ingest_order_feed(spark, feed_rows, layout)
+    again = jobs.ingest_order_feed(spark, feed_rows, layout)
+    assert report == again
+    assert report.messages == feed_rows.count()
+    valid = read_layer(spark, layout, RAW, jobs.FEED_TABLE)
+    quarantined = read_layer(spark, layout, QUARANTINE, jobs.FEED_QUARANTINE_TABLE)
+    assert valid.count() == report.valid and quarantined.count() == report.quarantined
+    offsets = valid.select("feed_offset").unionByName(quarantined.select("feed_offset"))
+    assert offsets.distinct().count() == report.messages
+    assert sorted(valid.columns) == sorted(FEED_ORDERS.fieldNames())
+    assert quarantined.filter(F.col("reason").isNull()).count() == 0
+
+
+def test_status_merge_job_is_repeatable(spark, data_root, tmp_path):
+    data_dir = os.path.join(data_root, "odd")
+    raw = read_raw_orders(spark, data_dir)
+    ups = read_status_updates(spark, data_dir)
+    layout = Layout(str(tmp_path / "lake"))
+    jobs.run_cleansing(spark, raw, layout)
+    before = read_layer(spark, layout, CLEANED, jobs.CLEANED_TABLE).count()
+    first = jobs.merge_status_updates(spark, ups, layout)
+    merged = sorted(map(tuple, read_layer(spark, layout, CLEANED, jobs.CLEANED_TABLE).drop("processed_timestamp").collect()), key=repr)
+    second = jobs.merge_status_updates(spark, ups, layout)
+    again = sorted(map(tuple, read_layer(spark, layout, CLEANED, jobs.CLEANED_TABLE).drop("processed_timestamp").collect()), key=repr)
+    assert first == second and first.rows == before
+    assert merged == again
+    clean = cleanse.clean_orders(raw)
+    expected = updates.apply_status_updates(clean, ups).drop("processed_timestamp")
+    assert sorted(map(tuple, expected.collect()), key=repr) == merged
+    assert first.unmatched_updates == updates.unmatched_status_updates(clean, ups).count()
