@@ -8,6 +8,27 @@ from pyspark.sql.streaming import StreamingQuery
 
 from orderlake.schemas import RAW_ORDERS
 
+STATE_PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def prefer_rocksdb_state(spark: SparkSession) -> str:
+    """Keep stateful streams' state in RocksDB unless the session chose a provider.
+
+    Deduplication state holds every raw key ever seen and grows with the
+    history, past what the default in-memory provider can hold on an
+    executor; RocksDB keeps it on local disk and snapshots it to the
+    checkpoint. A stream records its provider in its checkpoint, so a
+    restarted stream keeps the one it started with. Returns the provider in
+    effect.
+    """
+    chosen = spark.conf.get(STATE_PROVIDER_KEY, None)
+    if chosen:
+        return chosen
+    spark.conf.set(STATE_PROVIDER_KEY, ROCKSDB_PROVIDER)
+    spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
+    return ROCKSDB_PROVIDER
+
 
 def read_landing(
     spark: SparkSession,

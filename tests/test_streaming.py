@@ -83,3 +83,20 @@ def test_raw_ingest_counts_each_row_once(spark, data_root, tmp_path):
         run(landing.start_raw_ingest(spark, data_dir, table, ck, file_glob="raw_orders.parquet", available_now=True))
     expected = spark.read.parquet(os.path.join(data_dir, "raw_orders.parquet"))
     assert_same_rows(spark_rows(spark.read.parquet(table)), spark_rows(expected))
+
+
+def test_state_provider_kept_when_chosen(spark):
+    key = landing.STATE_PROVIDER_KEY
+    before = spark.conf.get(key, None)
+    try:
+        spark.conf.unset(key)
+        assert landing.prefer_rocksdb_state(spark) == landing.ROCKSDB_PROVIDER
+        assert spark.conf.get(key) == landing.ROCKSDB_PROVIDER
+        chosen = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+        spark.conf.set(key, chosen)
+        assert landing.prefer_rocksdb_state(spark) == chosen
+    finally:
+        if before:
+            spark.conf.set(key, before)
+        else:
+            spark.conf.unset(key)
