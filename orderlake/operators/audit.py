@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.functions.dates import parse_mixed_date, utc_date
+from orderlake.functions.numbers import percent
 from orderlake.operators import marts
-from orderlake.operators.cleanse import deduplicate
+from orderlake.operators.cleanse import DEFAULT_RULES, CleansingRules, classify_deduplicated, deduplicate, dedupe_raw
 from orderlake.operators.predicates import completed_sales
 from orderlake.schemas import RAW_KEY, RAW_ORDER_FIELDS
 
@@ -59,6 +60,35 @@ def late_arrivals(raw: DataFrame, late_after_days: int = 2) -> DataFrame:
     )
 
 
+def rejection_trend(raw: DataFrame, rules: CleansingRules = DEFAULT_RULES) -> DataFrame:
+    """Rejected rows per UTC arrival day and reason, against all rows that day.
+
+    Raw rows are deduplicated and classified as the cleansing job does them
+    (same survivors, first failing rule); a day is the UTC date of the
+    surviving copy's arrival. ``arrived_rows`` counts every deduplicated row
+    of the day, kept or rejected, and ``reject_rate_pct`` is the reason's
+    share of them. Days and reasons with no rejected row are absent.
+
+    One aggregation by (day, reason), combined map-side, reduces the rows to
+    at most five per day; the per-day total is a window over those few rows.
+    """
+    classified = classify_deduplicated(dedupe_raw(raw, rules), rules)
+    per_reason = (
+        classified.select(utc_date("ingested_at").alias("arrival_date"), "reject_reason")
+        .groupBy("arrival_date", "reject_reason")
+        .agg(F.count(F.lit(1)).alias("rejected_rows"))
+    )
+    with_total = per_reason.withColumn(
+        "arrived_rows", F.sum("rejected_rows").over(Window.partitionBy("arrival_date"))
+    )
+    return (
+        with_total.filter(F.col("reject_reason").isNotNull())
+        .withColumn("reject_rate_pct", percent("rejected_rows", "arrived_rows"))
+        .select("arrival_date", "reject_reason", "rejected_rows", "arrived_rows", "reject_rate_pct")
+        .orderBy("arrival_date", "reject_reason")
+    )
+
+
 # Mart -> (its order-count column, its money column), checked against completed sales.
 RECONCILED_MARTS = (
     ("daily_sales", "total_orders", "total_revenue"),

@@ -263,6 +263,11 @@ def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.late_arrivals(_raw(spark, data_dir))
 
 
+def rejected_orders_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected rows per arrival day and reason, to watch a source's quality over time."""
+    return audit.rejection_trend(_raw(spark, data_dir))
+
+
 def mart_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The marts cross-checked; the cleaned table is checkpointed once so the
     marts and the expected figures all read the same rows."""

@@ -447,8 +447,27 @@ FROM (SELECT *, {_order_date('order_date')} AS od FROM raw_orders)
 WHERE od IS NOT NULL AND date_diff('day', od, (ingested_at AT TIME ZONE 'UTC')::DATE) > 2
 """
 
+# Rejected rows per UTC arrival day and reason, with all deduplicated rows of that day.
+REJECTED_ORDERS_TREND_SQL = f"""
+WITH c AS (
+  SELECT (ingested_at AT TIME ZONE 'UTC')::DATE AS arrival_date,
+         CASE WHEN order_id IS NULL THEN 'missing_order_id'
+              WHEN {_order_date('order_date')} IS NULL THEN 'unparsed_order_date'
+              WHEN NOT coalesce(contains(email, '@'), false) THEN 'invalid_email'
+              WHEN NOT coalesce({_digits('phone')} = 12, false) THEN 'invalid_phone'
+         END AS reject_reason
+  FROM ({DEDUPLICATED_ORDERS_SQL}) d),
+days AS (SELECT arrival_date, count(*)::BIGINT AS arrived_rows FROM c GROUP BY arrival_date)
+SELECT arrival_date, reject_reason, count(*)::BIGINT AS rejected_rows, arrived_rows,
+       {_r2('count(*) / arrived_rows * 100')} AS reject_rate_pct
+FROM c JOIN days USING (arrival_date)
+WHERE reject_reason IS NOT NULL
+GROUP BY arrival_date, reject_reason, arrived_rows
+"""
+
 REFERENCE_SQL.update(
     {
+        "rejected_orders_trend": REJECTED_ORDERS_TREND_SQL,
         "ingest_raw_orders": INGEST_RAW_ORDERS_SQL,
         "orphan_status_updates": ORPHAN_STATUS_UPDATES_SQL,
         "cleansing_funnel": CLEANSING_FUNNEL_SQL,

@@ -4,7 +4,7 @@ import datetime as dt
 
 import pytest
 
-from orderlake.operators import cleanse, marts, profile
+from orderlake.operators import audit, cleanse, marts, profile
 
 from .rows import GOLDEN_RAW, raw_frame
 
@@ -149,3 +149,20 @@ def test_disagreeing_copies_keep_latest(spark):
     )
     got = rows(cleanse.clean_orders(raw).select("order_date", "status"))
     assert got == [(D(2024, 1, 5), "Cancelled"), (D(2024, 1, 5), "Delivered")]
+
+
+def test_rejection_trend_by_arrival_day(spark):
+    late = dt.datetime(2024, 4, 2, 23, 59, 59)
+    raw = raw_frame(spark, GOLDEN_RAW + [dict(order_id="o10", customer_id="u5", order_date="2024-01-10", email=None, ingested_at=late)])
+    got = rows(audit.rejection_trend(raw))
+    day = D(2024, 4, 1)
+    assert got == sorted(
+        [
+            (day, "invalid_email", 1, 10, 10.0),
+            (day, "invalid_phone", 1, 10, 10.0),
+            (day, "missing_order_id", 1, 10, 10.0),
+            (day, "unparsed_order_date", 1, 10, 10.0),
+            (D(2024, 4, 2), "invalid_email", 1, 1, 100.0),
+        ],
+        key=repr,
+    )
