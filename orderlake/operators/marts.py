@@ -237,23 +237,26 @@ def customer_cohorts(clean: DataFrame) -> DataFrame:
     )
 
 
-def cohort_analysis(clean: DataFrame) -> DataFrame:
-    """Active customers and revenue per acquisition month and order month.
-
-    Delivered rows (refunds included, non-NULL customers) are first reduced to
-    one row per (customer, order month), which bounds every customer to a row
-    per month however many orders it has. A customer's cohort month is the
-    earliest of its order months, taken by a window over those few rows, so
-    no join of the order rows is needed and the distinct customer count of a
-    cell is a plain row count.
-    """
-    per_month = (
+def customer_months(clean: DataFrame) -> DataFrame:
+    """Delivered revenue (refunds included) per (customer, order month), for
+    rows with a customer: the input of the cohort cells."""
+    return (
         delivered(clean)
         .filter(F.col("customer_id").isNotNull())
         .withColumn("order_month", year_month("order_date"))
         .groupBy("customer_id", "order_month")
         .agg(F.sum("amount").alias("revenue"))
     )
+
+
+def cohort_cells(per_month: DataFrame) -> DataFrame:
+    """Active customers and revenue per (cohort month, order month) from one
+    row per (customer, order month) with its revenue.
+
+    A customer's cohort month is the earliest of its order months, taken by a
+    window over its few rows (at most one per month), so no join is needed
+    and the distinct customer count of a cell is a plain row count.
+    """
     tagged = per_month.withColumn(
         "cohort_month", F.min("order_month").over(Window.partitionBy("customer_id"))
     )
@@ -267,6 +270,16 @@ def cohort_analysis(clean: DataFrame) -> DataFrame:
     )
 
 
+def cohort_analysis(clean: DataFrame) -> DataFrame:
+    """Active customers and revenue per acquisition month and order month.
+
+    Delivered rows are first reduced to one row per (customer, order month),
+    which bounds every customer, however many orders it has, to a row per
+    month before the cohort cells are formed.
+    """
+    return cohort_cells(customer_months(clean))
+
+
 def quality_dashboard(clean: DataFrame) -> DataFrame:
     """One row of quality counters over the cleaned table.
 

@@ -443,3 +443,11 @@ def streaming_quality_dashboard(spark: SparkSession, data_dir: str) -> DataFrame
         spark, data_dir, "streaming_quality_dashboard",
         stream_marts.start_quality_dashboard, stream_marts.read_quality_dashboard,
     )
+
+
+def streaming_cohort_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cohort cells kept current while cleaned orders stream in."""
+    return _stream_mart(
+        spark, data_dir, "streaming_cohort_analysis",
+        stream_marts.start_cohort_analysis, stream_marts.read_cohort_analysis,
+    )

@@ -14,6 +14,7 @@ from orderlake.streaming import landing
 from orderlake.streaming import marts as stream_marts
 
 from .helpers import assert_same_rows, spark_rows
+from .rows import raw_frame
 
 
 def landed_orders(spark):
@@ -60,6 +61,9 @@ def test_clean_stream_restarts_and_matches_batch(spark, tmp_path):
     for q in stream_marts.start_quality_dashboard(stream, out, mck, available_now=True):
         run(q)
     assert_same_rows(spark_rows(stream_marts.read_quality_dashboard(spark, out)), spark_rows(marts.quality_dashboard(got)))
+    for q in stream_marts.start_cohort_analysis(stream, out, mck, available_now=True):
+        run(q)
+    assert_same_rows(spark_rows(stream_marts.read_cohort_analysis(spark, out)), spark_rows(marts.cohort_analysis(got)))
 
 
 def test_feed_stream_matches_batch(spark, data_root, tmp_path):
@@ -100,3 +104,21 @@ def test_state_provider_kept_when_chosen(spark):
             spark.conf.set(key, before)
         else:
             spark.conf.unset(key)
+
+
+def test_late_order_moves_cohort_earlier(spark, tmp_path):
+    may = cleanse.clean_orders(raw_frame(spark, [dict(order_id="a", customer_id="c", order_date="2024-05-02", amount=10)]))
+    march = cleanse.clean_orders(raw_frame(spark, [dict(order_id="b", customer_id="c", order_date="2024-03-09", amount=5)]))
+    table = tmp_path / "orders"
+    may.write.parquet(str(table / "part-may"))
+    out, ck = str(tmp_path / "cohorts"), str(tmp_path / "ck")
+
+    def refresh():
+        stream = landing.read_table_stream(spark, str(table / "*"), CLEAN_ORDERS)
+        for q in stream_marts.start_cohort_analysis(stream, out, ck, available_now=True):
+            run(q)
+        return sorted(tuple(r) for r in stream_marts.read_cohort_analysis(spark, out).collect())
+
+    assert refresh() == [("2024-05", "2024-05", 1, 10)]
+    march.write.parquet(str(table / "part-march"))
+    assert refresh() == [("2024-03", "2024-03", 1, 5), ("2024-03", "2024-05", 1, 10)]
