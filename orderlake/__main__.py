@@ -26,19 +26,17 @@ from orderlake.sources.tables import read_order_feed, read_raw_orders, read_stat
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="orderlake")
     sub = parser.add_subparsers(dest="command", required=True)
-    for name in ("refresh", "clean"):
-        p = sub.add_parser(name)
-        p.add_argument("--input", required=True, help="folder holding raw_orders.parquet")
-        p.add_argument("--target", required=True, help="root folder of the layers")
+    def layer_options(p: argparse.ArgumentParser) -> None:
+        where = p.add_mutually_exclusive_group(required=True)
+        where.add_argument("--target", help="root folder of the layers")
+        where.add_argument("--database-prefix", help="keep the layers as catalog tables <prefix><layer>.<table>")
         p.add_argument("--format", default="parquet")
-    p = sub.add_parser("marts")
-    p.add_argument("--target", required=True)
-    p.add_argument("--format", default="parquet")
-    for name, table in (("feed", "order_feed"), ("updates", "status_updates")):
+
+    for name, table in (("refresh", "raw_orders"), ("clean", "raw_orders"), ("feed", "order_feed"), ("updates", "status_updates")):
         p = sub.add_parser(name)
         p.add_argument("--input", required=True, help=f"folder holding {table}.parquet")
-        p.add_argument("--target", required=True, help="root folder of the layers")
-        p.add_argument("--format", default="parquet")
+        layer_options(p)
+    layer_options(sub.add_parser("marts"))
     p = sub.add_parser("generate")
     p.add_argument("--input", required=True, help="folder holding orders.parquet")
     p.add_argument("--output", required=True)
@@ -52,7 +50,7 @@ def main(argv: list[str] | None = None) -> None:
         dirty = synth.generate_dirty_orders(orders, args.seed, dt.date.fromisoformat(args.as_of))
         dirty.write.mode("overwrite").parquet(args.output)
         return
-    layout = Layout(args.target, args.format)
+    layout = Layout(args.target, args.format, args.database_prefix)
     if args.command == "refresh":
         counts = jobs.refresh_all_layers(spark, read_raw_orders(spark, args.input), layout)
         print(json.dumps({r["table_name"]: r["row_count"] for r in counts.collect()}))

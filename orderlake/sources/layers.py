@@ -1,7 +1,7 @@
 """The raw, cleaned and mart layers as whole-table snapshots.
 
 A layer table lives either at ``<root>/<layer>/<table>`` (path mode) or in
-the session catalog as ``<database>.<table>`` (catalog mode). Every write
+the session catalog as ``<prefix><layer>.<table>`` (catalog mode). Every write
 replaces the table as a whole. The default format is Parquet; pass
 ``fmt="delta"`` where Delta Lake is installed to get atomic replacement.
 """
@@ -22,23 +22,54 @@ QUARANTINE = "quarantine"
 
 @dataclass(frozen=True)
 class Layout:
-    """Where the layers live. ``root`` is a shared folder (HDFS, S3, ...)."""
+    """Where the layers live.
 
-    root: str
+    Path mode (``root``): a shared folder (HDFS, S3, ...) holding
+    ``<root>/<layer>/<table>``. Catalog mode (``database_prefix``): tables of
+    the session catalog named ``<prefix><layer>.<table>``, one database per
+    layer, created when missing. Exactly one of the two is given.
+    """
+
+    root: str | None = None
     fmt: str = "parquet"
+    database_prefix: str | None = None
+
+    def __post_init__(self):
+        if (self.root is None) == (self.database_prefix is None):
+            raise ValueError("give either root (path mode) or database_prefix (catalog mode)")
+
+    @property
+    def in_catalog(self) -> bool:
+        return self.database_prefix is not None
 
     def path(self, layer: str, table: str) -> str:
+        if self.in_catalog:
+            raise ValueError("a catalog layout has table names, not paths")
         return os.path.join(self.root, layer, table)
 
+    def database(self, layer: str) -> str:
+        return f"{self.database_prefix}{layer}"
+
+    def table_name(self, layer: str, table: str) -> str:
+        return f"{self.database(layer)}.{table}"
+
 
 def write_layer(df: DataFrame, layout: Layout, layer: str, table: str) -> str:
-    """Create or fully replace a layer table; returns its path."""
+    """Create or fully replace a layer table; returns its path or table name."""
+    writer = df.write.mode("overwrite").format(layout.fmt)
+    if layout.in_catalog:
+        df.sparkSession.sql(f"CREATE DATABASE IF NOT EXISTS {layout.database(layer)}")
+        name = layout.table_name(layer, table)
+        writer.saveAsTable(name)
+        return name
     path = layout.path(layer, table)
-    df.write.mode("overwrite").format(layout.fmt).save(path)
+    writer.save(path)
     return path
 
 
 def read_layer(spark: SparkSession, layout: Layout, layer: str, table: str) -> DataFrame:
+    if layout.in_catalog:
+        return spark.read.table(layout.table_name(layer, table))
     return spark.read.format(layout.fmt).load(layout.path(layer, table))
 
 

@@ -7,6 +7,7 @@ names and types; a source that differs is refused instead of coerced.
 from __future__ import annotations
 
 import os
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -62,3 +63,17 @@ def read_status_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Any other Parquet table of a data folder, as stored."""
     return spark.read.parquet(table_path(data_dir, name))
+
+
+def raw_orders_from_records(
+    spark: SparkSession, records: Iterable[Sequence | Mapping]
+) -> DataFrame:
+    """Raw orders from a small local collection under the explicit raw schema.
+
+    A record is a tuple in raw column order or a mapping by column name
+    (missing names are NULL). Meant for hand-made inputs such as fixes and
+    examples; landed files and tables are read with ``read_raw_orders``.
+    """
+    names = [f.name for f in RAW_ORDERS.fields]
+    rows = [tuple(r.get(n) for n in names) if isinstance(r, Mapping) else tuple(r) for r in records]
+    return spark.createDataFrame(rows, RAW_ORDERS)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from orderlake.schemas import RAW_ORDERS
+from orderlake.sources.tables import raw_orders_from_records
 
 ARRIVAL = dt.datetime(2024, 4, 1, 12, 0, 0)
 
@@ -17,11 +17,7 @@ def raw_frame(spark, rows):
         "payment_method": "Card", "email": "a@x.io", "phone": "+910000000001",
         "delivery_date": None, "ingested_at": ARRIVAL,
     }
-    tuples = []
-    for r in rows:
-        full = {**defaults, **r}
-        tuples.append(tuple(full[f.name] for f in RAW_ORDERS.fields))
-    return spark.createDataFrame(tuples, RAW_ORDERS)
+    return raw_orders_from_records(spark, [{**defaults, **r} for r in rows])
 
 
 # Hand-written raw rows covering each cleansing rule once.

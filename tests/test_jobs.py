@@ -93,3 +93,24 @@ def test_status_merge_job_is_repeatable(spark, data_root, tmp_path):
     expected = updates.apply_status_updates(clean, ups).drop("processed_timestamp")
     assert sorted(map(tuple, expected.collect()), key=repr) == merged
     assert first.unmatched_updates == updates.unmatched_status_updates(clean, ups).count()
+
+
+def test_catalog_tables_hold_the_same_layers(spark, data_root, tmp_path):
+    raw = read_raw_orders(spark, os.path.join(data_root, "odd"))
+    in_folders = Layout(str(tmp_path / "lake"))
+    in_catalog = Layout(database_prefix="orderlake_test_")
+    by_path = {r["table_name"]: r["row_count"] for r in jobs.refresh_all_layers(spark, raw, in_folders).collect()}
+    by_name = {r["table_name"]: r["row_count"] for r in jobs.refresh_all_layers(spark, raw, in_catalog).collect()}
+    assert by_path == by_name
+    assert spark.catalog.tableExists("orderlake_test_marts.daily_sales")
+    report = jobs.merge_status_updates(spark, read_status_updates(spark, os.path.join(data_root, "odd")), in_catalog)
+    assert report.rows == by_name["orders"]
+
+
+def test_layout_needs_one_place():
+    for bad in (dict(), dict(root="/x", database_prefix="p_")):
+        try:
+            Layout(**bad)
+        except ValueError:
+            continue
+        raise AssertionError(f"accepted {bad}")
