@@ -7,15 +7,21 @@ with plain Spark writes under one folder:
 * ``changes/batch=<n>`` holds, for every raw key whose latest copy arrived in
   batch ``n``, either its cleaned row or a deletion marker when that copy
   fails validation;
-* ``commits/batch=<n>`` holds one row with the batch's arrival-time bounds.
+* ``commits/batch=<n>`` holds one row with the batch's arrival-time bounds;
+* ``snapshots/upto=<n>`` holds the merged table as of batch ``n`` and
+  ``snapshot_commits/upto=<n>`` marks it complete.
 
 A batch takes the raw rows that arrived after the last committed bound, up
 to an optional time span. Its change set is written first and its commit
 last; a retried batch overwrites its own folder, so a run that stops midway
 loses nothing and applies nothing twice. Reading the table keeps, per raw
 key, the change with the latest arrival among committed batches: a later
-copy replaces the earlier row, and a later invalid copy removes it. Where
-Delta Lake is available the same merge is a ``MERGE INTO`` on the raw key.
+copy replaces the earlier row, and a later invalid copy removes it.
+``compact`` folds the committed change sets into a snapshot, after which a
+read combines the latest complete snapshot with the later change sets only
+(earlier folders are pruned by their partition value, never scanned), so
+reads stay bounded by the table size plus recent changes. Where Delta Lake is
+available the same merge is a ``MERGE INTO`` on the raw key.
 """
 
 from __future__ import annotations
@@ -43,6 +49,8 @@ class IncrementalCleaner:
         self.rules = rules
         self.changes = os.path.join(root, "changes")
         self.commits = os.path.join(root, "commits")
+        self.snapshots = os.path.join(root, "snapshots")
+        self.snapshot_commits = os.path.join(root, "snapshot_commits")
         ensure_checkpoint_dir(spark)
 
     def _committed(self) -> tuple[int, _dt.datetime | None]:
@@ -73,13 +81,55 @@ class IncrementalCleaner:
         commit.drop("batch").write.mode("overwrite").parquet(os.path.join(self.commits, f"batch={batch_id}"))
         return rows
 
-    def run_all(self, raw: DataFrame, span: _dt.timedelta | None = None, max_runs: int = 10_000) -> int:
-        """Run batches until nothing is new; returns the number of batches run."""
+    def run_all(
+        self,
+        raw: DataFrame,
+        span: _dt.timedelta | None = None,
+        max_runs: int = 10_000,
+        compact_every: int | None = None,
+    ) -> int:
+        """Run batches until nothing is new, compacting after every
+        ``compact_every`` batches when given; returns the number of batches run."""
         runs = 0
         while runs < max_runs and self.run(raw, span) > 0:
             runs += 1
+            if compact_every and runs % compact_every == 0:
+                self.compact()
         return runs
 
+    def _snapshot(self) -> int:
+        """Batch number of the latest complete snapshot (0 when none)."""
+        try:
+            marks = self.spark.read.parquet(self.snapshot_commits)
+        except AnalysisException:
+            return 0
+        return marks.agg(F.max("upto")).first()[0] or 0
+
+    def compact(self) -> int:
+        """Write the merged table as of the last committed batch as a snapshot;
+        returns that batch number. The snapshot is marked complete only after
+        it is written, so a stopped compaction is ignored by readers and
+        redone by the next one."""
+        last_batch, _ = self._committed()
+        if last_batch == 0 or self._snapshot() == last_batch:
+            return last_batch
+        current = self._merged(last_batch).filter(~F.col("_deleted"))
+        current.write.mode("overwrite").parquet(os.path.join(self.snapshots, f"upto={last_batch}"))
+        mark = self.spark.createDataFrame([(last_batch,)], "batch int")
+        mark.write.mode("overwrite").parquet(os.path.join(self.snapshot_commits, f"upto={last_batch}"))
+        return last_batch
+
+    def _merged(self, last_batch: int) -> DataFrame:
+        """Latest change per raw key among the latest snapshot and the change
+        sets committed after it, up to ``last_batch``; deletions still marked."""
+        base = self._snapshot()
+        changes = self.spark.read.option("basePath", self.changes).parquet(self.changes)
+        recent = changes.filter((F.col("batch") > base) & (F.col("batch") <= last_batch)).drop("batch")
+        if base:
+            path = os.path.join(self.snapshots, f"upto={base}")
+            recent = self.spark.read.parquet(path).unionByName(recent)
+        return cleanse.deduplicate(recent, keys=list(KEY_COLUMNS), order_by="_ingested_at")
+
     def _change_set(self, batch: DataFrame) -> DataFrame:
         """Latest copy per raw key in the batch, cleaned, or marked deleted."""
         survivors = cleanse.dedupe_raw(batch, self.rules).withColumns(
@@ -106,9 +156,4 @@ class IncrementalCleaner:
     def read(self) -> DataFrame:
         """The cleaned table as of the last committed batch."""
         last_batch, _ = self._committed()
-        changes = self.spark.read.option("basePath", self.changes).parquet(self.changes)
-        committed = changes.filter(F.col("batch") <= last_batch)
-        latest = cleanse.deduplicate(
-            committed.drop("batch"), keys=list(KEY_COLUMNS), order_by="_ingested_at"
-        )
-        return latest.filter(~F.col("_deleted")).select(*CLEAN_COLUMNS)
+        return self._merged(last_batch).filter(~F.col("_deleted")).select(*CLEAN_COLUMNS)

@@ -363,12 +363,14 @@ def layer_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Arrival-time span of one incremental batch when replaying a whole table.
 INCREMENTAL_SPAN = _dt.timedelta(days=90)
+# Batches between compactions of the incremental table.
+INCREMENTAL_COMPACT_EVERY = 4
 
 
 def incremental_clean_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay raw orders through the incremental cleaner batch by batch."""
     cleaner = IncrementalCleaner(spark, new_run_dir(spark, "incremental_clean_orders"))
-    cleaner.run_all(_raw(spark, data_dir), INCREMENTAL_SPAN)
+    cleaner.run_all(_raw(spark, data_dir), INCREMENTAL_SPAN, compact_every=INCREMENTAL_COMPACT_EVERY)
     return cleaner.read()
 
 

@@ -49,3 +49,32 @@ def test_later_invalid_copy_removes_key_and_stop_is_recovered(spark, tmp_path):
     cleaner.run_all(raw, dt.timedelta(days=30))
     got = {(r["order_id"], r["status"]) for r in cleaner.read().collect()}
     assert got == {("a", "Delivered")}
+
+
+def test_compaction_keeps_the_table_and_ignores_unfinished_snapshots(spark, data_root, tmp_path):
+    raw = read_raw_orders(spark, os.path.join(data_root, "odd"))
+    plain = IncrementalCleaner(spark, str(tmp_path / "plain"))
+    plain.run_all(raw, dt.timedelta(days=120))
+    compacted = IncrementalCleaner(spark, str(tmp_path / "compacted"))
+    runs = compacted.run_all(raw, dt.timedelta(days=120), compact_every=2)
+    assert compacted._snapshot() == runs - runs % 2 and compacted._snapshot() > 0
+    expected = spark_rows(without_time(plain.read()))
+    assert_same_rows(spark_rows(without_time(compacted.read())), expected)
+    assert compacted.compact() == runs
+    assert_same_rows(spark_rows(without_time(compacted.read())), expected)
+    # A compaction that stopped before marking its snapshot complete is not read.
+    spark.createDataFrame([], plain.read().schema).write.mode("overwrite").parquet(
+        os.path.join(plain.snapshots, f"upto={runs}")
+    )
+    assert_same_rows(spark_rows(without_time(plain.read())), expected)
+
+
+def test_snapshot_then_later_deletion(spark, tmp_path):
+    t1, t2 = dt.datetime(2024, 1, 1), dt.datetime(2024, 3, 1)
+    first = [dict(order_id="a", customer_id="c", order_date="2024-01-01", ingested_at=t1)]
+    later = [dict(order_id="a", customer_id="c", order_date="2024-01-01", email="broken", ingested_at=t2)]
+    cleaner = IncrementalCleaner(spark, str(tmp_path / "table"))
+    cleaner.run(raw_frame(spark, first))
+    assert cleaner.compact() == 1
+    cleaner.run(raw_frame(spark, first + later))
+    assert cleaner.read().count() == 0
