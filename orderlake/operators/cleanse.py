@@ -27,6 +27,10 @@ from orderlake.functions.dates import ORDER_DATE_FORMATS, parse_mixed_date
 from orderlake.functions.text import normalize_label_expr
 from orderlake.schemas import CLEAN_COLUMNS, RAW_KEY
 
+
+def _as_col(c: str | Column) -> Column:
+    return F.col(c) if isinstance(c, str) else c
+
 REJECT_MISSING_ORDER_ID = "missing_order_id"
 REJECT_UNPARSED_ORDER_DATE = "unparsed_order_date"
 REJECT_INVALID_EMAIL = "invalid_email"
@@ -117,23 +121,37 @@ def parse_delivery_dates(df: DataFrame, rules: CleansingRules = DEFAULT_RULES) -
 # --- value repair -----------------------------------------------------------
 
 
+def positive_or(column: str | Column, default: int) -> Column:
+    """The value when above 0; zero, negative and NULL give ``default``."""
+    c = _as_col(column)
+    return F.when(c > 0, c).otherwise(F.lit(default))
+
+
+def is_negative(column: str | Column) -> Column:
+    """True below 0, false otherwise (NULL too)."""
+    return F.coalesce(_as_col(column) < 0, F.lit(False))
+
+
+def magnitude_or(column: str | Column, default: int) -> Column:
+    """The absolute value; NULL gives ``default``."""
+    return F.coalesce(F.abs(_as_col(column)), F.lit(default))
+
+
 def repair_non_positive(df: DataFrame, column: str = "quantity", default: int = 1) -> DataFrame:
     """Keep values above 0; zero, negative and NULL become ``default``."""
-    c = F.col(column)
-    return df.withColumn(column, F.when(c > 0, c).otherwise(F.lit(default)))
+    return df.withColumn(column, positive_or(column, default))
 
 
 def flag_negative(df: DataFrame, column: str = "amount", flag: str = "is_refund") -> DataFrame:
     """``flag`` is true when ``column`` is below 0, false otherwise (NULL too)."""
-    return df.withColumn(flag, F.coalesce(F.col(column) < 0, F.lit(False)))
+    return df.withColumn(flag, is_negative(column))
 
 
 def normalize_amount(
     df: DataFrame, column: str = "amount", flag: str = "is_refund", default: int = 0
 ) -> DataFrame:
     """Flag negative amounts, then replace the amount by its magnitude (NULL -> default)."""
-    flagged = flag_negative(df, column, flag)
-    return flagged.withColumn(column, F.coalesce(F.abs(F.col(column)), F.lit(default)))
+    return df.withColumns({flag: is_negative(column), column: magnitude_or(column, default)})
 
 
 def normalize_label(
@@ -159,15 +177,24 @@ def normalize_payment_method(df: DataFrame, missing: str = "Unknown") -> DataFra
 # --- validation ---------------------------------------------------------------
 
 
+def email_ok(column: str | Column = "email") -> Column:
+    """True when the email contains '@'; false otherwise (NULL too)."""
+    return F.coalesce(email_is_plausible(_as_col(column)), F.lit(False))
+
+
+def phone_ok(column: str | Column = "phone", digits: int = 12) -> Column:
+    """True when the phone holds exactly ``digits`` ASCII digits; false otherwise (NULL too)."""
+    return F.coalesce(phone_is_valid(_as_col(column), digits), F.lit(False))
+
+
 def validate_email(df: DataFrame, column: str = "email", on_invalid: str = "drop") -> DataFrame:
     """Keep rows whose email contains '@', lower-cased and trimmed.
 
     ``on_invalid="null"`` keeps other rows with a NULL email instead.
     """
-    c = F.col(column)
-    valid = F.coalesce(email_is_plausible(c), F.lit(False))
-    out = df.withColumn(column, F.when(valid, normalized_email(c)))
-    return out.filter(valid) if on_invalid == "drop" else out
+    valid = email_ok(column)
+    kept = df.filter(valid) if on_invalid == "drop" else df
+    return kept.withColumn(column, F.when(valid, normalized_email(column)))
 
 
 def validate_phone(
@@ -182,25 +209,32 @@ def validate_phone(
     ``on_invalid="drop"`` drops other rows; ``"null"`` blanks their phone and
     keeps them. ``flag`` is true exactly when the phone is present afterwards.
     """
-    c = F.col(column)
-    valid = F.coalesce(phone_is_valid(c, digits), F.lit(False))
+    _check_on_invalid(on_invalid)
+    valid = phone_ok(column, digits)
     if on_invalid == "drop":
-        out = df.filter(valid)
-    elif on_invalid == "null":
-        out = df.withColumn(column, F.when(valid, c))
-    else:
+        return df.filter(valid).withColumn(flag, F.col(column).isNotNull())
+    kept = F.when(valid, F.col(column))
+    return df.withColumns({column: kept, flag: kept.isNotNull()})
+
+
+def _check_on_invalid(on_invalid: str) -> None:
+    if on_invalid not in ("drop", "null"):
         raise ValueError("on_invalid must be 'drop' or 'null'")
-    return out.withColumn(flag, F.col(column).isNotNull())
 
 
 # --- delivery dates and lineage ---------------------------------------------
 
 
+def is_before(column: str | Column, other: str | Column) -> Column:
+    """True when both values exist and ``column`` is strictly earlier."""
+    return F.coalesce(_as_col(column) < _as_col(other), F.lit(False))
+
+
 def flag_before(
     df: DataFrame, column: str, reference: str, flag: str = "delivery_before_order"
 ) -> DataFrame:
     """``flag`` is true when both dates exist and ``column`` is strictly earlier."""
-    return df.withColumn(flag, F.coalesce(F.col(column) < F.col(reference), F.lit(False)))
+    return df.withColumn(flag, is_before(column, reference))
 
 
 def fill_from(df: DataFrame, column: str, source: str) -> DataFrame:
@@ -213,12 +247,16 @@ def check_delivery_dates(df: DataFrame) -> DataFrame:
     return fill_from(flag_before(df, "delivery_date", "order_date"), "delivery_date", "order_date")
 
 
+def run_time(at: _dt.datetime | None = None) -> Column:
+    """``at`` as a timestamp, or the query's start time (one value per query)."""
+    return F.lit(at).cast("timestamp") if at is not None else F.current_timestamp()
+
+
 def add_lineage(
     df: DataFrame, source: str = "ecommerce_orders", at: _dt.datetime | None = None
 ) -> DataFrame:
     """Stamp rows with ``processed_timestamp`` (one value per run) and ``data_source``."""
-    ts: Column = F.lit(at).cast("timestamp") if at is not None else F.current_timestamp()
-    return df.withColumns({"processed_timestamp": ts, "data_source": F.lit(source)})
+    return df.withColumns({"processed_timestamp": run_time(at), "data_source": F.lit(source)})
 
 
 def conform(df: DataFrame, columns: Sequence[str] = CLEAN_COLUMNS) -> DataFrame:
@@ -240,22 +278,43 @@ def cleanse_deduplicated(
     deduped: DataFrame, rules: CleansingRules = DEFAULT_RULES, keep: Sequence[str] = ()
 ) -> DataFrame:
     """Every rule after deduplication, in order; returns the cleaned columns
-    (and the ``keep`` columns, carried through unchanged)."""
-    return (
-        deduped.transform(require, "order_id")
-        .transform(parse_order_dates, rules)
-        .transform(require, "order_date")
-        .transform(parse_delivery_dates, rules)
-        .transform(repair_non_positive, "quantity", rules.quantity_default)
-        .transform(normalize_amount, "amount", "is_refund", rules.amount_default)
-        .transform(normalize_status, rules.missing_label)
-        .transform(normalize_city, rules.missing_label)
-        .transform(validate_email, "email")
-        .transform(validate_phone, "phone", rules.phone_digits, rules.invalid_phone)
-        .transform(normalize_payment_method, rules.missing_label)
-        .transform(check_delivery_dates)
-        .transform(add_lineage, rules.source, rules.processed_at)
-        .transform(conform, tuple(CLEAN_COLUMNS) + tuple(keep))
+    (and the ``keep`` columns, carried through unchanged).
+
+    The rules are the single-rule functions above, fused: the dropping rules
+    (order id, order date, email and, by default, phone) become one filter
+    on the raw values and every rewrite one projection, which is the plan the
+    optimizer would make of the chain, without building a DataFrame per rule.
+    """
+    _check_on_invalid(rules.invalid_phone)
+    order_date = parse_mixed_date("order_date", rules.order_date_formats, rules.lenient_order_dates)
+    delivery = parse_mixed_date("delivery_date", rules.delivery_date_formats, False)
+    keep_row = F.col("order_id").isNotNull() & order_date.isNotNull() & email_ok("email")
+    if rules.invalid_phone == "drop":
+        keep_row = keep_row & phone_ok("phone", rules.phone_digits)
+        phone = F.col("phone")
+    else:
+        phone = F.when(phone_ok("phone", rules.phone_digits), F.col("phone"))
+    columns = {
+        "order_id": F.col("order_id"),
+        "customer_id": F.col("customer_id"),
+        "order_date": order_date,
+        "product_name": F.col("product_name"),
+        "quantity": positive_or("quantity", rules.quantity_default),
+        "amount": magnitude_or("amount", rules.amount_default),
+        "status": normalize_label_expr("status", False, rules.missing_label),
+        "city": normalize_label_expr("city", True, rules.missing_label),
+        "payment_method": normalize_label_expr("payment_method", True, rules.missing_label),
+        "is_refund": is_negative("amount"),
+        "is_valid_phone": phone.isNotNull(),
+        "email": normalized_email("email"),
+        "phone": phone,
+        "delivery_date": F.coalesce(delivery, order_date),
+        "delivery_before_order": is_before(delivery, order_date),
+        "processed_timestamp": run_time(rules.processed_at),
+        "data_source": F.lit(rules.source),
+    }
+    return deduped.filter(keep_row).select(
+        *[columns[c].alias(c) for c in CLEAN_COLUMNS], *[F.col(c) for c in keep]
     )
 
 
@@ -270,13 +329,10 @@ def classify_deduplicated(deduped: DataFrame, rules: CleansingRules = DEFAULT_RU
     reason = (
         F.when(F.col("order_id").isNull(), F.lit(REJECT_MISSING_ORDER_ID))
         .when(parsed.isNull(), F.lit(REJECT_UNPARSED_ORDER_DATE))
-        .when(~F.coalesce(email_is_plausible("email"), F.lit(False)), F.lit(REJECT_INVALID_EMAIL))
+        .when(~email_ok("email"), F.lit(REJECT_INVALID_EMAIL))
     )
     if rules.invalid_phone == "drop":
-        reason = reason.when(
-            ~F.coalesce(phone_is_valid("phone", rules.phone_digits), F.lit(False)),
-            F.lit(REJECT_INVALID_PHONE),
-        )
+        reason = reason.when(~phone_ok("phone", rules.phone_digits), F.lit(REJECT_INVALID_PHONE))
     return deduped.withColumn("reject_reason", reason)
 
 
