@@ -37,6 +37,9 @@ def main(argv: list[str] | None = None) -> None:
         p.add_argument("--input", required=True, help=f"folder holding {table}.parquet")
         layer_options(p)
     layer_options(sub.add_parser("marts"))
+    sub.choices["refresh"].add_argument(
+        "--with-feed", action="store_true", help="also land order_feed.parquet and clean its valid messages"
+    )
     p = sub.add_parser("generate")
     p.add_argument("--input", required=True, help="folder holding orders.parquet")
     p.add_argument("--output", required=True)
@@ -52,7 +55,8 @@ def main(argv: list[str] | None = None) -> None:
         return
     layout = Layout(args.target, args.format, args.database_prefix)
     if args.command == "refresh":
-        counts = jobs.refresh_all_layers(spark, read_raw_orders(spark, args.input), layout)
+        feed = read_order_feed(spark, args.input) if args.with_feed else None
+        counts = jobs.refresh_all_layers(spark, read_raw_orders(spark, args.input), layout, feed=feed)
         print(json.dumps({r["table_name"]: r["row_count"] for r in counts.collect()}))
     elif args.command == "clean":
         jobs.land_raw_orders(spark, read_raw_orders(spark, args.input), layout)

@@ -78,3 +78,12 @@ def parse_order_feed(feed: DataFrame) -> DataFrame:
 def feed_quarantine(feed: DataFrame) -> DataFrame:
     """Invalid feed messages with the reason they failed."""
     return quarantined_messages(classify_feed(feed))
+
+
+def feed_rows_as_raw(feed_rows: DataFrame) -> DataFrame:
+    """Parsed feed rows in the raw-orders layout, the arrival time as
+    ``ingested_at``, so they are cleaned with the landed raw orders. A message
+    sent twice gives two copies of one raw key; deduplication keeps one."""
+    return feed_rows.select(
+        *[F.col(f.name) for f in RAW_ORDER_FIELDS.fields], F.col("received_at").alias("ingested_at")
+    )

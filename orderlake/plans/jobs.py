@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from orderlake.operators import cleanse, marts, updates
 from orderlake.operators.cleanse import DEFAULT_RULES, CleansingRules
-from orderlake.operators.feed import classify_feed, quarantined_messages, valid_messages
+from orderlake.operators.feed import classify_feed, feed_rows_as_raw, quarantined_messages, valid_messages
 from orderlake.operators.profile import funnel_counts
 from orderlake.sources.layers import CLEANED, MARTS, QUARANTINE, RAW, Layout, ensure_checkpoint_dir, read_layer, write_layer
 from orderlake.sources.tables import check_schema
@@ -158,12 +158,24 @@ def build_mart_tables(spark: SparkSession, layout: Layout) -> list[str]:
 
 
 def refresh_all_layers(
-    spark: SparkSession, source: DataFrame, layout: Layout, rules: CleansingRules = DEFAULT_RULES
+    spark: SparkSession,
+    source: DataFrame,
+    layout: Layout,
+    rules: CleansingRules = DEFAULT_RULES,
+    feed: DataFrame | None = None,
 ) -> DataFrame:
     """Land raw orders, clean them and rebuild the marts, each replacing its
-    table; returns the row count of every written table."""
+    table; returns the row count of the raw, cleaned and mart tables.
+
+    With ``feed`` (order feed messages), the feed is landed too and its valid
+    messages are cleaned together with the raw orders.
+    """
     land_raw_orders(spark, source, layout)
-    run_cleansing(spark, read_layer(spark, layout, RAW, RAW_TABLE), layout, rules)
+    landed = read_layer(spark, layout, RAW, RAW_TABLE)
+    if feed is not None:
+        ingest_order_feed(spark, feed, layout)
+        landed = landed.unionByName(feed_rows_as_raw(read_layer(spark, layout, RAW, FEED_TABLE)))
+    run_cleansing(spark, landed, layout, rules)
     build_mart_tables(spark, layout)
     return layer_row_counts(spark, layout)
 

@@ -114,6 +114,12 @@ def clean_orders_keep_invalid_phones(spark: SparkSession, data_dir: str) -> Data
     return _clean(spark, data_dir, KEEP_INVALID_PHONES)
 
 
+def clean_all_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned orders from the landed raw orders and the valid JSON feed messages together."""
+    feed_rows = feed.feed_rows_as_raw(feed.parse_order_feed(read_order_feed(spark, data_dir)))
+    return cleanse.clean_orders(_raw(spark, data_dir).unionByName(feed_rows))
+
+
 def rejected_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleanse.rejected_orders(_raw(spark, data_dir))
 

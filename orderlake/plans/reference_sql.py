@@ -72,14 +72,18 @@ _SURVIVOR_ORDER = (
     "delivery_date DESC NULLS LAST"
 )
 
-# One raw row per raw key: the latest-ingested copy, ties to the greatest other columns.
-DEDUPLICATED_ORDERS_SQL = f"""
+def _deduplicated(source: str = "raw_orders") -> str:
+    # One raw row per raw key: the latest-ingested copy, ties to the greatest other columns.
+    return f"""
 SELECT * EXCLUDE (rn) FROM (
   SELECT *, row_number() OVER (PARTITION BY order_id, customer_id, order_date
                                ORDER BY {_SURVIVOR_ORDER}) AS rn
-  FROM raw_orders) WHERE rn = 1
+  FROM {source}) WHERE rn = 1
 """
 
+
+DEDUPLICATED_ORDERS_SQL = _deduplicated()
+
 # The cleaned table without its processing time.
 _CLEAN_TEMPLATE = """
 SELECT order_id, customer_id, od AS order_date, product_name,
@@ -102,13 +106,13 @@ WHERE order_id IS NOT NULL AND od IS NOT NULL AND contains(email, '@')
 """
 
 
-def _clean_body(keep_invalid_phones: bool = False) -> str:
+def _clean_body(keep_invalid_phones: bool = False, source: str = "raw_orders") -> str:
     valid = f"{_digits('phone')} = 12"
     return _CLEAN_TEMPLATE.format(
         phone=f"(CASE WHEN {valid} THEN phone END)" if keep_invalid_phones else "phone",
         od=_order_date("order_date"),
         dd=_iso("delivery_date"),
-        dedup=DEDUPLICATED_ORDERS_SQL,
+        dedup=_deduplicated(source),
         status=_title("status"),
         city=_title("trim(city, ' ')"),
         payment=_title("trim(payment_method, ' ')"),
@@ -537,6 +541,13 @@ REFERENCE_SQL.update({"ingest_order_feed": INGEST_ORDER_FEED_SQL, "feed_quaranti
 
 CLEAN_ORDERS_SQL = _CLEAN_BODY
 CLEAN_ORDERS_KEEP_INVALID_PHONES_SQL = _clean_body(keep_invalid_phones=True)
+
+# Raw orders from the landing files and the valid feed messages, arrival time as ingested_at.
+_LANDED_AND_FEED_ORDERS = (
+    f"(SELECT * FROM raw_orders UNION ALL SELECT {', '.join(_FEED_FIELDS)}, received_at AS ingested_at "
+    f"FROM ({INGEST_ORDER_FEED_SQL}))"
+)
+CLEAN_ALL_ORDERS_SQL = _clean_body(source=_LANDED_AND_FEED_ORDERS)
 COMPLETED_SALES_SQL = _with_clean(f"SELECT * FROM clean WHERE {_COMPLETED}")
 VALID_DELIVERIES_SQL = _with_clean(
     "SELECT * FROM clean WHERE status = 'Delivered' AND NOT delivery_before_order AND delivery_date IS NOT NULL"
@@ -564,6 +575,7 @@ WITHOUT_RUN_TIME_SQL = {
     "clean_orders": CLEAN_ORDERS_SQL,
     "clean_orders_latest_survivor": CLEAN_ORDERS_SQL,
     "clean_orders_keep_invalid_phones": CLEAN_ORDERS_KEEP_INVALID_PHONES_SQL,
+    "clean_all_orders": CLEAN_ALL_ORDERS_SQL,
     "completed_sales": COMPLETED_SALES_SQL,
     "valid_deliveries": VALID_DELIVERIES_SQL,
     "delivered_orders": DELIVERED_ORDERS_SQL,

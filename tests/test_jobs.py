@@ -2,12 +2,13 @@
 reconcile with each other, the feed lands each message once, and status
 merges are repeatable."""
 
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
 
 from orderlake.operators import audit, cleanse, updates
-from orderlake.plans import jobs
+from orderlake.plans import jobs, queries
 from orderlake.schemas import FEED_ORDERS
 from orderlake.sources.layers import CLEANED, QUARANTINE, RAW, Layout, read_layer
 from orderlake.sources.tables import SchemaMismatch, read_order_feed, read_raw_orders, read_status_updates
@@ -114,3 +115,21 @@ def test_layout_needs_one_place():
         except ValueError:
             continue
         raise AssertionError(f"accepted {bad}")
+
+
+def test_cleaning_does_not_depend_on_partitioning(spark, data_root):
+    raw = read_raw_orders(spark, os.path.join(data_root, "odd"))
+    at = cleanse.CleansingRules(processed_at=dt.datetime(2025, 1, 1))
+    one = cleanse.clean_orders(raw, at)
+    many = cleanse.clean_orders(raw.repartition(7, "amount").sortWithinPartitions("email"), at)
+    assert sorted(map(tuple, one.collect()), key=repr) == sorted(map(tuple, many.collect()), key=repr)
+
+
+def test_refresh_with_feed_cleans_both_sources(spark, data_root, tmp_path):
+    data_dir = os.path.join(data_root, "odd")
+    raw, feed_rows = read_raw_orders(spark, data_dir), read_order_feed(spark, data_dir)
+    layout = Layout(str(tmp_path / "lake"))
+    counts = {r["table_name"]: r["row_count"] for r in jobs.refresh_all_layers(spark, raw, layout, feed=feed_rows).collect()}
+    assert counts["raw_orders"] == raw.count()
+    assert counts["orders"] == queries.clean_all_orders(spark, data_dir).count()
+    assert counts["orders"] > cleanse.clean_orders(raw).count()
