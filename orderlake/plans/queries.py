@@ -50,51 +50,64 @@ def deduplicate_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def require_order_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw rows with an order id (empty ids pass), copies kept."""
     return cleanse.require(_raw(spark, data_dir), "order_id")
 
 
 def parse_order_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw rows with the order date text parsed by the mixed-format rule (NULL when it fails)."""
     return cleanse.parse_order_dates(_raw(spark, data_dir))
 
 
 def parse_delivery_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw rows with the delivery date parsed as strict yyyy-MM-dd (NULL otherwise)."""
     return cleanse.parse_delivery_dates(_raw(spark, data_dir))
 
 
 def repair_quantity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw rows with zero, negative and missing quantities replaced by 1."""
     return cleanse.repair_non_positive(_raw(spark, data_dir), "quantity", 1)
 
 
 def normalize_amount(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw rows with refunds flagged and amounts made non-negative (missing as 0)."""
     return cleanse.normalize_amount(_raw(spark, data_dir))
 
 
 def normalize_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw rows with status title-cased, padding kept, missing as 'Unknown'."""
     return cleanse.normalize_status(_raw(spark, data_dir))
 
 
 def normalize_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw rows with city trimmed of spaces and title-cased, missing as 'Unknown'."""
     return cleanse.normalize_city(_raw(spark, data_dir))
 
 
 def normalize_payment_method(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw rows with payment method trimmed of spaces and title-cased, missing as 'Unknown'."""
     return cleanse.normalize_payment_method(_raw(spark, data_dir))
 
 
 def validate_email(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw rows whose email contains '@', the email lower-cased and trimmed."""
     return cleanse.validate_email(_raw(spark, data_dir))
 
 
 def validate_phone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw rows whose phone holds exactly 12 digits, flagged valid, text unchanged."""
     return cleanse.validate_phone(_raw(spark, data_dir))
 
 
 def check_delivery_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw rows with both dates parsed, early deliveries flagged and missing
+    delivery dates filled with the order date."""
     parsed = cleanse.parse_delivery_dates(cleanse.parse_order_dates(_raw(spark, data_dir)))
     return cleanse.check_delivery_dates(parsed)
 
 
 def add_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw rows stamped with the run time and the source tag."""
     return cleanse.add_lineage(_raw(spark, data_dir))
 
 
@@ -102,6 +115,7 @@ def add_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned order table: every cleansing rule, in order, over the raw orders."""
     return _clean(spark, data_dir)
 
 
@@ -111,6 +125,7 @@ def clean_orders_latest_survivor(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def clean_orders_keep_invalid_phones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned table, with bad phones blanked and flagged instead of dropping the row."""
     return _clean(spark, data_dir, KEEP_INVALID_PHONES)
 
 
@@ -121,6 +136,7 @@ def clean_all_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rejected_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deduplicated raw rows that cleansing drops, with the first rule each fails."""
     return cleanse.rejected_orders(_raw(spark, data_dir))
 
 
@@ -128,14 +144,17 @@ def rejected_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def completed_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned rows that count as completed sales: exactly 'Delivered' and not a refund."""
     return predicates.completed_sales(_clean(spark, data_dir))
 
 
 def valid_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered cleaned rows (refunds included) whose delivery date is usable for delivery times."""
     return predicates.valid_deliveries(_clean(spark, data_dir))
 
 
 def delivered_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned rows with status exactly 'Delivered', refunds included."""
     return predicates.delivered(_clean(spark, data_dir))
 
 
@@ -143,62 +162,77 @@ def delivered_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Completed sales per order day: orders, revenue, mean amount, customers, units."""
     return marts.daily_sales(_clean(spark, data_dir))
 
 
 def customer_clv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lifetime value, tenure, segment and order frequency per customer from completed sales."""
     return marts.customer_clv(_clean(spark, data_dir))
 
 
 def customer_segment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers and their summed lifetime value per value segment."""
     return marts.customer_segment_counts(marts.customer_clv(_clean(spark, data_dir)))
 
 
 def product_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue, units, revenue per unit and (within-product) rank per product."""
     return marts.product_performance(_clean(spark, data_dir))
 
 
 def product_performance_global_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product performance ranked by revenue across all products."""
     return marts.product_performance(_clean(spark, data_dir), rank_scope="global")
 
 
 def city_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue, customers and product range per city from completed sales."""
     return marts.city_performance(_clean(spark, data_dir))
 
 
 def payment_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Volume and refund figures per payment method from completed sales."""
     return marts.payment_analysis(_clean(spark, data_dir))
 
 
 def payment_analysis_with_refunds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payment method figures over all delivered rows, so refund counts and rates are meaningful."""
     return marts.payment_analysis(_clean(spark, data_dir), include_refunds=True)
 
 
 def monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly completed sales with growth over the previous month that had sales."""
     return marts.monthly_trend(_clean(spark, data_dir))
 
 
 def status_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders, amount and share of all cleaned orders per exact status label."""
     return marts.status_summary(_clean(spark, data_dir))
 
 
 def delivery_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean, extremes and approximate median delivery days per city."""
     return marts.delivery_performance(_clean(spark, data_dir))
 
 
 def delivery_performance_exact_median(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivery days per city with the exact lower median."""
     return marts.delivery_performance(_clean(spark, data_dir), exact=True)
 
 
 def customer_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First delivered order date and cohort month per customer."""
     return marts.customer_cohorts(_clean(spark, data_dir))
 
 
 def cohort_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Active customers and revenue per acquisition month and order month."""
     return marts.cohort_analysis(_clean(spark, data_dir))
 
 
 def quality_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row of data quality counters over the cleaned table."""
     return marts.quality_dashboard(_clean(spark, data_dir))
 
 
@@ -211,10 +245,12 @@ def ingest_raw_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_order_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid JSON feed messages as raw order rows with their offset, arrival and channel."""
     return feed.parse_order_feed(read_order_feed(spark, data_dir))
 
 
 def feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Invalid JSON feed messages with the reason each fails."""
     return feed.feed_quarantine(read_order_feed(spark, data_dir))
 
 
@@ -222,11 +258,13 @@ def feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def apply_status_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned orders with the latest status change of each order applied."""
     clean = _clean(spark, data_dir, CleansingRules(survivor_order="ingested_at"))
     return updates.apply_status_updates(clean, read_status_updates(spark, data_dir))
 
 
 def orphan_status_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Status updates without an order id, or naming no raw order."""
     return updates.orphan_status_updates(read_status_updates(spark, data_dir), _raw(spark, data_dir))
 
 
@@ -234,38 +272,47 @@ def orphan_status_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cleansing_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows left after each dropping rule of the cleansing job."""
     return profile.cleansing_funnel(_raw(spark, data_dir))
 
 
 def quantity_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deduplicated rows with a parsed order date whose quantity is zero or negative before repair."""
     return profile.quantity_violations(_raw(spark, data_dir))
 
 
 def distinct_payment_methods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct raw payment method labels as they reach normalization."""
     return profile.distinct_payment_methods(_raw(spark, data_dir))
 
 
 def raw_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing and blank values per raw column."""
     return profile.null_profile(_raw(spark, data_dir))
 
 
 def raw_label_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw status, city and payment labels with their counts and normalized form."""
     return profile.raw_label_profile(_raw(spark, data_dir))
 
 
 def order_date_format_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw order dates counted by the format that parses them."""
     return profile.order_date_format_profile(_raw(spark, data_dir))
 
 
 def duplicate_order_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw keys held by several rows, with copies, differing versions and arrival span."""
     return audit.duplicate_order_keys(_raw(spark, data_dir))
 
 
 def latest_order_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest received raw row of each order id, with how many rows carry the id."""
     return audit.latest_order_versions(_raw(spark, data_dir))
 
 
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw rows that arrived more than two days after their order date."""
     return audit.late_arrivals(_raw(spark, data_dir))
 
 
@@ -290,51 +337,63 @@ def _base(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def synthesize_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean generated base orders, one per shared orders row."""
     return _base(spark, data_dir)
 
 
 def inject_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Generated orders with ids, amounts, emails and phones blanked by divisibility."""
     return synth.inject_nulls(_base(spark, data_dir))
 
 
 def mix_date_formats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Generated orders with the order day written in three formats."""
     return synth.mix_date_formats(_base(spark, data_dir))
 
 
 def inject_bad_quantities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Generated orders with quantities redrawn from -1 to 5 on every thirtieth row."""
     return synth.inject_bad_quantities(_base(spark, data_dir), GENERATOR_SEED)
 
 
 def inject_refunds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Generated orders with refunds on every fortieth row."""
     return synth.inject_refunds(_base(spark, data_dir), GENERATOR_SEED)
 
 
 def assign_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Generated orders with status, city and payment labels, NULL and case variants included."""
     return synth.assign_labels(_base(spark, data_dir), GENERATOR_SEED)
 
 
 def inject_padding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Generated orders with lower-cased, padded cities on every tenth row."""
     return synth.inject_padding(synth.assign_labels(_base(spark, data_dir), GENERATOR_SEED))
 
 
 def inject_bad_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Generated orders with broken emails and short phones by divisibility."""
     return synth.inject_bad_contacts(_base(spark, data_dir), GENERATOR_SEED)
 
 
 def assign_delivery_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Generated orders with delivery dates for delivered-looking statuses."""
     labelled = synth.assign_labels(_base(spark, data_dir), GENERATOR_SEED)
     return synth.assign_delivery_dates(labelled, GENERATOR_SEED)
 
 
 def inject_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Generated orders with every fiftieth row emitted twice."""
     return synth.inject_duplicates(_base(spark, data_dir))
 
 
 def generate_dirty_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Generated dirty raw orders: every defect rule in order, twelve raw columns."""
     return synth.generate_dirty_orders(read_table(spark, data_dir, "orders"), GENERATOR_SEED, GENERATOR_AS_OF)
 
 
 def dirty_orders_from_shared_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dirty raw orders built from the shared orders, part and nation tables by integer rules."""
     return synth.dirty_orders_from_shared(
         read_table(spark, data_dir, "orders"),
         read_table(spark, data_dir, "part"),
@@ -362,6 +421,7 @@ def refresh_all_layers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def layer_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run a full refresh and return the row count of every written table."""
     layout = Layout(new_run_dir(spark, "layer_row_counts"))
     jobs.refresh_all_layers(spark, _raw(spark, data_dir), layout)
     return jobs.layer_row_counts(spark, layout)
@@ -389,6 +449,7 @@ def _await(*started) -> None:
 
 
 def streaming_ingest_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land raw order files as a stream into the raw layer; returns the landed table."""
     root = new_run_dir(spark, "streaming_ingest_orders")
     table = os.path.join(root, "raw_orders")
     _await(
@@ -400,6 +461,7 @@ def streaming_ingest_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def streaming_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parse the order feed as a stream into raw rows and a quarantine; returns the valid rows."""
     root = new_run_dir(spark, "streaming_feed_ingest")
     valid, quarantine = os.path.join(root, "feed_orders"), os.path.join(root, "feed_quarantine")
     _await(
@@ -423,6 +485,7 @@ def _stream_cleaned(spark: SparkSession, data_dir: str, root: str) -> str:
 
 
 def streaming_clean_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean raw orders as a stream, one row per raw key across batches; returns the table."""
     root = new_run_dir(spark, "streaming_clean_orders")
     return spark.read.parquet(_stream_cleaned(spark, data_dir, root))
 
@@ -437,16 +500,19 @@ def _stream_mart(spark: SparkSession, data_dir: str, purpose: str, start, read)
 
 
 def streaming_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily sales kept current by a stream over the streamed cleaned orders."""
     return _stream_mart(spark, data_dir, "streaming_daily_sales", stream_marts.start_daily_sales, stream_marts.read_daily_sales)
 
 
 def streaming_status_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The status summary kept current by a stream over the streamed cleaned orders."""
     return _stream_mart(
         spark, data_dir, "streaming_status_summary", stream_marts.start_status_summary, stream_marts.read_status_summary
     )
 
 
 def streaming_quality_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality counters kept current by a stream over the streamed cleaned orders."""
     return _stream_mart(
         spark, data_dir, "streaming_quality_dashboard",
         stream_marts.start_quality_dashboard, stream_marts.read_quality_dashboard,
