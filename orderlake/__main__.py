@@ -41,7 +41,9 @@ def main(argv: list[str] | None = None) -> None:
         "--with-feed", action="store_true", help="also land order_feed.parquet and clean its valid messages"
     )
     p = sub.add_parser("generate")
-    p.add_argument("--input", required=True, help="folder holding orders.parquet")
+    source = p.add_mutually_exclusive_group(required=True)
+    source.add_argument("--input", help="folder holding orders.parquet (one order per row)")
+    source.add_argument("--rows", type=int, help="number of orders to generate without an input table")
     p.add_argument("--output", required=True)
     p.add_argument("--seed", type=int, default=42)
     p.add_argument("--as-of", default=dt.date.today().isoformat())
@@ -49,8 +51,11 @@ def main(argv: list[str] | None = None) -> None:
 
     spark = SparkSession.builder.appName(f"orderlake-{args.command}").getOrCreate()
     if args.command == "generate":
-        orders = read_table(spark, args.input, "orders")
-        dirty = synth.generate_dirty_orders(orders, args.seed, dt.date.fromisoformat(args.as_of))
+        as_of = dt.date.fromisoformat(args.as_of)
+        if args.rows is not None:
+            dirty = synth.build_raw(spark, args.rows, args.seed, as_of)
+        else:
+            dirty = synth.generate_dirty_orders(read_table(spark, args.input, "orders"), args.seed, as_of)
         dirty.write.mode("overwrite").parquet(args.output)
         return
     layout = Layout(args.target, args.format, args.database_prefix)

@@ -164,6 +164,14 @@ def generate_dirty_orders(orders: DataFrame, seed: int, as_of: _dt.date) -> Data
     return dirty.select(*[f.name for f in RAW_ORDER_FIELDS.fields])
 
 
+def build_raw(spark, n: int, seed: int, as_of: _dt.date) -> DataFrame:
+    """``n`` generated orders plus their copies, without an input table: the
+    order keys 1..n come from ``spark.range``, which Spark splits across
+    tasks, so any ``n`` is generated in parallel."""
+    keys = spark.range(1, n + 1).select(F.col("id").alias("o_orderkey"))
+    return generate_dirty_orders(keys, seed, as_of)
+
+
 # --- dirty orders by fixed integer rules over the shared tables -------------------------
 
 # Status labels indexed by o_orderkey % 10.

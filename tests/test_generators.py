@@ -57,3 +57,11 @@ def test_shared_table_orders_counts(spark, data_root):
     assert predicates.completed_sales(clean).count() == 355
     seg = {r[0]: r[1] for r in marts.customer_segment_counts(marts.customer_clv(clean)).collect()}
     assert seg == {"VIP": 25, "Premium": 42, "Regular": 44, "New": 23}
+
+
+def test_build_raw_without_input_table(spark):
+    built = synth.build_raw(spark, 5000, seed=3, as_of=AS_OF)
+    assert built.count() == 5100
+    assert cleanse.clean_orders(built).count() == 4056
+    from_table = synth.generate_dirty_orders(orders(spark, 5000, 3), seed=3, as_of=AS_OF)
+    assert built.exceptAll(from_table).count() == 0 and from_table.exceptAll(built).count() == 0
