@@ -123,7 +123,7 @@ def product_performance(clean: DataFrame, rank_scope: str = "product") -> DataFr
             totals,
             [F.col("total_revenue").desc(), F.col("product_name").asc_nulls_last()],
             "revenue_rank",
-        )
+        ).withColumn("revenue_rank", F.col("revenue_rank").cast("int"))
     else:
         raise ValueError("rank_scope must be 'product' or 'global'")
     return ranked.orderBy(F.col("total_revenue").desc(), F.col("product_name").asc_nulls_last())

@@ -50,9 +50,7 @@ def _every(n: int) -> Column:
 
 def synthesize_orders(orders: DataFrame, seed: int, as_of: _dt.date, key: str = "o_orderkey") -> DataFrame:
     """Clean base rows, one per row of ``orders``."""
-    numbered = global_row_number(orders.select(key), [F.col(key).asc()], "i").withColumn(
-        "i", F.col("i").cast("bigint")
-    )
+    numbered = global_row_number(orders.select(key), [F.col(key).asc()], "i")
 
     def d(field: str, m: int) -> Column:
         return draw(seed, field, "i", m)

@@ -21,18 +21,24 @@ def rank_within(df: DataFrame, measure: str, within: str, name: str = "revenue_r
 
 
 def global_row_number(df: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
-    """Gap-free 1-based position of each row in the total order ``order``.
-
-    Numbering is distributed: rows are range-partitioned on the sort key,
-    numbered inside each range, and shifted by the row counts of the earlier
-    ranges (a table with one row per partition). No single task sees all rows,
-    unlike an unpartitioned window. ``order`` must be a total order.
+    """Gap-free 1-based position (bigint) of each row in the total order ``order``.
+
+    Numbering is distributed with a single shuffle: rows are range-partitioned
+    on the sort key and sorted inside each range; a row's position inside its
+    range comes from ``monotonically_increasing_id`` (partition index in the
+    upper bits, position in the partition in the lower 33 bits), and is
+    shifted by the row counts of the earlier ranges (a table with one row per
+    partition, broadcast). No single task sees all rows, unlike an
+    unpartitioned window. ``order`` must be a total order.
     """
-    ranged = df.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
-    local = ranged.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_range").orderBy(*order))
+    ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    numbered = ranged.select(
+        "*",
+        F.spark_partition_id().alias("_range"),
+        F.monotonically_increasing_id().alias("_id"),
     )
-    sizes = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_size"))
+    local = F.col("_id") - F.shiftleft(F.col("_range").cast("bigint"), 33)
+    sizes = numbered.groupBy("_range").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.withColumn(
         "_offset",
         F.coalesce(
@@ -43,10 +49,8 @@ def global_row_number(df: DataFrame, order: Sequence[Column], name: str) -> Data
         ),
     ).select("_range", "_offset")
     # One row per partition of the range shuffle: bounded by the partition count.
-    out = local.join(F.broadcast(offsets), "_range")
-    return out.withColumn(name, (F.col("_offset") + F.col("_local")).cast("int")).drop(
-        "_range", "_local", "_offset"
-    )
+    out = numbered.join(F.broadcast(offsets), "_range")
+    return out.withColumn(name, F.col("_offset") + local + F.lit(1)).drop("_range", "_id", "_offset")
 
 
 def period_growth(
