@@ -82,7 +82,10 @@ def deduplicate(
     aggs = [F.max(F.struct(*ordered)).alias("_survivor")]
     if copies_col:
         aggs.append(F.count(F.lit(1)).alias(copies_col))
-    out = df.groupBy(*keys).agg(*aggs)
+    # A 64-bit hash of the key leads the grouping, so the sorts of the
+    # sort-based aggregation compare a well-spread 8-byte prefix rather than
+    # key text whose first bytes are alike in every row (ids share a prefix).
+    out = df.groupBy(F.xxhash64(*keys).alias("_key_hash"), *keys).agg(*aggs)
     cols = [F.col(c) if c in keys else F.col(f"_survivor.{c}").alias(c) for c in df.columns]
     if copies_col:
         cols.append(F.col(copies_col))
