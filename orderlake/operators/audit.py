@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.functions.dates import parse_mixed_date, utc_date
-from orderlake.functions.numbers import percent
+from orderlake.functions.numbers import count_where, percent
 from orderlake.operators import marts
 from orderlake.operators.cleanse import DEFAULT_RULES, CleansingRules, classify_deduplicated, deduplicate, dedupe_raw
 from orderlake.operators.predicates import completed_sales
@@ -89,6 +89,35 @@ def rejection_trend(raw: DataFrame, rules: CleansingRules = DEFAULT_RULES) -> Da
     )
 
 
+def sales_arrival_lag(clean_with_arrival: DataFrame, late_after_days: int = 2) -> DataFrame:
+    """Completed sales per order day, split by how late they reached the landing zone.
+
+    ``clean_with_arrival`` is the cleaned table carrying each surviving copy's
+    ``ingested_at``. A sale is late when its UTC arrival date is more than
+    ``late_after_days`` after its order date; ``late_revenue_pct`` is the late
+    share of the day's revenue and ``max_days_late`` the longest lag, so a
+    reader sees how long a day's figures keep moving. One aggregation by
+    order day, combined map-side.
+    """
+    days_late = F.datediff(utc_date("ingested_at"), F.col("order_date"))
+    rows = completed_sales(clean_with_arrival).select(
+        "order_date", "order_id", "amount", days_late.alias("days_late")
+    )
+    late = F.col("days_late") > F.lit(late_after_days)
+    return (
+        rows.groupBy("order_date")
+        .agg(
+            F.count("order_id").alias("total_orders"),
+            F.sum("amount").alias("total_revenue"),
+            count_where(late).cast("bigint").alias("late_orders"),
+            F.sum(F.when(late, F.col("amount")).otherwise(F.lit(0))).cast("bigint").alias("late_revenue"),
+            F.max("days_late").alias("max_days_late"),
+        )
+        .withColumn("late_revenue_pct", percent("late_revenue", "total_revenue"))
+        .orderBy("order_date")
+    )
+
+
 # Mart -> (its order-count column, its money column), checked against completed sales.
 RECONCILED_MARTS = (
     ("daily_sales", "total_orders", "total_revenue"),

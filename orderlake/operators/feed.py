@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderlake.functions.numbers import count_where, percent
 from orderlake.functions.payload import (
     all_fields_valid,
     field_value,
@@ -21,6 +22,9 @@ from orderlake.functions.payload import (
 )
 from orderlake.schemas import RAW_ORDER_FIELDS
 
+# Reasons a feed message is quarantined, in the order they are checked.
+FEED_REASONS = ("empty", "malformed", "wrong_type")
+
 
 def classify_feed(feed: DataFrame) -> DataFrame:
     """Feed rows with ``reason`` (NULL when valid) and ``fields``, a struct of the
@@ -87,3 +91,29 @@ def feed_rows_as_raw(feed_rows: DataFrame) -> DataFrame:
     return feed_rows.select(
         *[F.col(f.name) for f in RAW_ORDER_FIELDS.fields], F.col("received_at").alias("ingested_at")
     )
+
+
+def feed_channel_quality(feed: DataFrame) -> DataFrame:
+    """Messages per channel, how many parsed and how many failed for each reason.
+
+    ``invalid_rate_pct`` is the failed share of the channel's messages, to
+    point at the sender whose messages break. Messages sent twice count
+    twice, as they were received. One aggregation by channel, combined
+    map-side, over the one classification of each message.
+    """
+    reason = F.col("reason")
+    per_reason = [
+        count_where(reason == F.lit(r)).cast("bigint").alias(f"{r}_messages") for r in FEED_REASONS
+    ]
+    return (
+        classify_feed(feed)
+        .select("channel", "reason")
+        .groupBy("channel")
+        .agg(
+            F.count(F.lit(1)).alias("messages"),
+            count_where(reason.isNull()).cast("bigint").alias("valid_messages"),
+            *per_reason,
+        )
+        .withColumn("invalid_rate_pct", percent(F.col("messages") - F.col("valid_messages"), "messages"))
+        .orderBy(F.col("channel").asc_nulls_last())
+    )

@@ -254,6 +254,11 @@ def feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.feed_quarantine(read_order_feed(spark, data_dir))
 
 
+def feed_channel_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed messages per channel, parsed and failed by reason, with the failed share."""
+    return feed.feed_channel_quality(read_order_feed(spark, data_dir))
+
+
 # --- status updates ----------------------------------------------------------------------
 
 
@@ -321,6 +326,13 @@ def rejected_orders_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.rejection_trend(_raw(spark, data_dir))
 
 
+def sales_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Completed sales per order day with the orders and revenue that arrived
+    more than two days late, to show when a day's figures settle."""
+    clean = cleanse.cleanse_deduplicated(cleanse.dedupe_raw(_raw(spark, data_dir)), keep=("ingested_at",))
+    return audit.sales_arrival_lag(clean)
+
+
 def mart_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The marts cross-checked; the cleaned table is checkpointed once so the
     marts and the expected figures all read the same rows."""

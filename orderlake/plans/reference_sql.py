@@ -98,7 +98,7 @@ SELECT order_id, customer_id, od AS order_date, product_name,
        {phone} AS phone,
        coalesce(dd, od) AS delivery_date,
        coalesce(dd < od, false) AS delivery_before_order,
-       'ecommerce_orders' AS data_source
+       'ecommerce_orders' AS data_source{extra}
 FROM (SELECT *, {od} AS od, {dd} AS dd
       FROM ({dedup}) d) p
 WHERE order_id IS NOT NULL AND od IS NOT NULL AND contains(email, '@')
@@ -106,7 +106,7 @@ WHERE order_id IS NOT NULL AND od IS NOT NULL AND contains(email, '@')
 """
 
 
-def _clean_body(keep_invalid_phones: bool = False, source: str = "raw_orders") -> str:
+def _clean_body(keep_invalid_phones: bool = False, source: str = "raw_orders", extra: str = "") -> str:
     valid = f"{_digits('phone')} = 12"
     return _CLEAN_TEMPLATE.format(
         phone=f"(CASE WHEN {valid} THEN phone END)" if keep_invalid_phones else "phone",
@@ -117,6 +117,7 @@ def _clean_body(keep_invalid_phones: bool = False, source: str = "raw_orders") -
         city=_title("trim(city, ' ')"),
         payment=_title("trim(payment_method, ' ')"),
         phone_filter="" if keep_invalid_phones else f"AND {valid}",
+        extra=extra,
     )
 
 
@@ -532,7 +533,40 @@ FEED_QUARANTINE_SQL = (
     f"SELECT feed_offset, received_at, payload, reason FROM ({_FEED_CLASSIFIED}) WHERE reason IS NOT NULL"
 )
 
-REFERENCE_SQL.update({"ingest_order_feed": INGEST_ORDER_FEED_SQL, "feed_quarantine": FEED_QUARANTINE_SQL})
+# Feed messages per channel: parsed, failed by reason, and the failed share.
+FEED_CHANNEL_QUALITY_SQL = f"""
+SELECT channel, count(*)::BIGINT AS messages,
+       count(*) FILTER (WHERE reason IS NULL)::BIGINT AS valid_messages,
+       count(*) FILTER (WHERE reason = 'empty')::BIGINT AS empty_messages,
+       count(*) FILTER (WHERE reason = 'malformed')::BIGINT AS malformed_messages,
+       count(*) FILTER (WHERE reason = 'wrong_type')::BIGINT AS wrong_type_messages,
+       {_r2(_safe_div('count(*) FILTER (WHERE reason IS NOT NULL)', 'count(*)') + ' * 100')} AS invalid_rate_pct
+FROM ({_FEED_CLASSIFIED}) GROUP BY channel ORDER BY channel NULLS LAST
+"""
+
+REFERENCE_SQL.update(
+    {
+        "ingest_order_feed": INGEST_ORDER_FEED_SQL,
+        "feed_quarantine": FEED_QUARANTINE_SQL,
+        "feed_channel_quality": FEED_CHANNEL_QUALITY_SQL,
+    }
+)
+
+# Completed sales per order day with the part that arrived more than two days late.
+SALES_ARRIVAL_LAG_SQL = f"""
+WITH clean AS ({_clean_body(extra=", ingested_at")})
+SELECT order_date, count(order_id)::BIGINT AS total_orders, sum(amount)::BIGINT AS total_revenue,
+       sum(CASE WHEN days_late > 2 THEN 1 ELSE 0 END)::BIGINT AS late_orders,
+       sum(CASE WHEN days_late > 2 THEN amount ELSE 0 END)::BIGINT AS late_revenue,
+       max(days_late)::INTEGER AS max_days_late,
+       {_r2(_safe_div('sum(CASE WHEN days_late > 2 THEN amount ELSE 0 END)', 'sum(amount)') + ' * 100')}
+         AS late_revenue_pct
+FROM (SELECT *, date_diff('day', order_date, (ingested_at AT TIME ZONE 'UTC')::DATE) AS days_late
+      FROM clean WHERE {_COMPLETED})
+GROUP BY order_date ORDER BY order_date
+"""
+
+REFERENCE_SQL["sales_arrival_lag"] = SALES_ARRIVAL_LAG_SQL
 
 
 # --- queries whose rows include the run's processing time ------------------------------

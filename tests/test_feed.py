@@ -88,3 +88,23 @@ def test_feed_tables(spark, data_root, dataset):
     expected = {r["feed_offset"]: brute_force_reason(r["payload"]) for r in rows}
     got = {r["feed_offset"]: r["reason"] for r in feed.classify_feed(df).select("feed_offset", "reason").collect()}
     assert got == expected
+
+
+def test_channel_quality_counts_each_reason(spark):
+    now = dt.datetime(2025, 1, 1)
+    # Made-up messages: two channels and a NULL channel, each failure reason once.
+    messages = [
+        (1, now, "web", json.dumps(FULL)),
+        (2, now, "web", json.dumps(FULL)),
+        (3, now, "web", "not json"),
+        (4, now, "app", '{"quantity": "two"}'),
+        (5, now, "app", None),
+        (6, now, None, json.dumps(FULL)),
+    ]
+    df = spark.createDataFrame(messages, ORDER_FEED)
+    got = [tuple(r) for r in feed.feed_channel_quality(df).collect()]
+    assert got == [
+        ("app", 2, 0, 1, 0, 1, 100.0),
+        ("web", 3, 2, 0, 1, 0, 33.33),
+        (None, 1, 1, 0, 0, 0, 0.0),
+    ]

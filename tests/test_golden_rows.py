@@ -166,3 +166,32 @@ def test_rejection_trend_by_arrival_day(spark):
         ],
         key=repr,
     )
+
+
+def test_sales_arrival_lag_splits_late_revenue(spark):
+    order_day = "2024-03-01"
+    raw = raw_frame(
+        spark,
+        [
+            # Arrives two days after the order date: on time.
+            dict(order_id="a", customer_id="c", order_date=order_day, amount=100,
+                 ingested_at=dt.datetime(2024, 3, 3, 23, 59, 59)),
+            # Three days after: late.
+            dict(order_id="b", customer_id="c", order_date=order_day, amount=300,
+                 ingested_at=dt.datetime(2024, 3, 4, 0, 0, 0)),
+            # A refund is not a completed sale.
+            dict(order_id="r", customer_id="c", order_date=order_day, amount=-50,
+                 ingested_at=dt.datetime(2024, 4, 1)),
+            # The later copy of a raw key survives, so its arrival counts.
+            dict(order_id="d", customer_id="c", order_date="2024-03-02", amount=200,
+                 ingested_at=dt.datetime(2024, 3, 2)),
+            dict(order_id="d", customer_id="c", order_date="2024-03-02", amount=200,
+                 ingested_at=dt.datetime(2024, 3, 12)),
+        ],
+    )
+    kept = cleanse.cleanse_deduplicated(cleanse.dedupe_raw(raw), keep=("ingested_at",))
+    got = rows(audit.sales_arrival_lag(kept))
+    assert got == [
+        (D(2024, 3, 1), 2, 400, 1, 300, 3, 75.0),
+        (D(2024, 3, 2), 1, 200, 1, 200, 10, 100.0),
+    ]
