@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.functions.dates import year_month
@@ -280,6 +280,59 @@ def cohort_analysis(clean: DataFrame) -> DataFrame:
     return cohort_cells(customer_months(clean))
 
 
+def _month_index(year_month_text: Column) -> Column:
+    """Months since year 0 of ``yyyy-MM`` text, so month gaps are differences."""
+    year = F.substring(year_month_text, 1, 4).cast("int")
+    month = F.substring(year_month_text, 6, 2).cast("int")
+    return year * F.lit(12) + month
+
+
+def cohort_retention(cells: DataFrame) -> DataFrame:
+    """Share of each acquisition cohort active in each later month.
+
+    ``cells`` are the rows of ``cohort_analysis``. Every customer is active in
+    its own cohort month, so a cohort's size is that cell's customer count;
+    the window runs over one cohort's cells (at most one per month), never
+    over orders.
+    """
+    size = F.max(
+        F.when(F.col("order_month") == F.col("cohort_month"), F.col("active_customers"))
+    ).over(Window.partitionBy("cohort_month"))
+    return (
+        cells.select(
+            "cohort_month",
+            "order_month",
+            (_month_index(F.col("order_month")) - _month_index(F.col("cohort_month"))).alias("months_since_first"),
+            "active_customers",
+            size.alias("cohort_customers"),
+        )
+        .withColumn("retention_pct", percent("active_customers", "cohort_customers"))
+        .orderBy("cohort_month", "order_month")
+    )
+
+
+def product_refund_rates(clean: DataFrame) -> DataFrame:
+    """Refunds per product over every delivered row, refunds included.
+
+    ``refund_amount`` is the refunded money (amounts are magnitudes after
+    cleansing) and ``refund_rate_pct`` the refunded share of the product's
+    delivered orders. One aggregation by product, combined map-side.
+    """
+    refund = F.col("is_refund")
+    return (
+        delivered(clean)
+        .groupBy("product_name")
+        .agg(
+            F.count("order_id").alias("delivered_orders"),
+            count_where(refund).cast("bigint").alias("refund_orders"),
+            F.sum(F.when(refund, F.col("amount")).otherwise(F.lit(0))).cast("bigint").alias("refund_amount"),
+            F.sum(F.when(~refund, F.col("amount")).otherwise(F.lit(0))).cast("bigint").alias("sold_amount"),
+        )
+        .withColumn("refund_rate_pct", percent("refund_orders", "delivered_orders"))
+        .orderBy(F.col("refund_amount").desc(), F.col("product_name").asc_nulls_last())
+    )
+
+
 def quality_dashboard(clean: DataFrame) -> DataFrame:
     """One row of quality counters over the cleaned table.
 

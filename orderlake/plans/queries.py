@@ -231,6 +231,16 @@ def cohort_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.cohort_analysis(_clean(spark, data_dir))
 
 
+def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each acquisition cohort's customers active in each later month."""
+    return marts.cohort_retention(marts.cohort_analysis(_clean(spark, data_dir)))
+
+
+def product_refund_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refunded orders, refunded money and refund rate per product over delivered rows."""
+    return marts.product_refund_rates(_clean(spark, data_dir))
+
+
 def quality_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row of data quality counters over the cleaned table."""
     return marts.quality_dashboard(_clean(spark, data_dir))

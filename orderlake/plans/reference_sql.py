@@ -302,6 +302,35 @@ WHERE o.status = 'Delivered'
 GROUP BY 1, 2 ORDER BY 1, 2
 """)
 
+
+
+def _month_index(ym: str) -> str:
+    return f"(substr({ym}, 1, 4)::INTEGER * 12 + substr({ym}, 6, 2)::INTEGER)"
+
+
+# Each cohort's customers active per later month, against the cohort's size.
+COHORT_RETENTION_SQL = f"""
+SELECT *, {_r2(_safe_div('active_customers', 'cohort_customers') + ' * 100')} AS retention_pct FROM (
+  SELECT cohort_month, order_month,
+         ({_month_index('order_month')} - {_month_index('cohort_month')})::INTEGER AS months_since_first,
+         active_customers,
+         max(CASE WHEN order_month = cohort_month THEN active_customers END)
+           OVER (PARTITION BY cohort_month) AS cohort_customers
+  FROM ({COHORT_ANALYSIS_SQL}) cells)
+ORDER BY cohort_month, order_month
+"""
+
+# Refunds per product over delivered rows, refunds included.
+PRODUCT_REFUND_RATES_SQL = _with_clean(f"""
+SELECT *, {_r2(_safe_div('refund_orders', 'delivered_orders') + ' * 100')} AS refund_rate_pct FROM (
+  SELECT product_name, count(order_id)::BIGINT AS delivered_orders,
+         sum(CASE WHEN is_refund THEN 1 ELSE 0 END)::BIGINT AS refund_orders,
+         sum(CASE WHEN is_refund THEN amount ELSE 0 END)::BIGINT AS refund_amount,
+         sum(CASE WHEN NOT is_refund THEN amount ELSE 0 END)::BIGINT AS sold_amount
+  FROM clean WHERE status = 'Delivered' GROUP BY product_name)
+ORDER BY refund_amount DESC, product_name NULLS LAST
+""")
+
 QUALITY_DASHBOARD_SQL = _with_clean(f"""
 SELECT *, {_r2(_safe_div('refund_records', 'total_records') + ' * 100')} AS refund_rate_pct FROM (
   SELECT count(*)::BIGINT AS total_records,
@@ -342,6 +371,8 @@ REFERENCE_SQL = {
     "delivery_performance_exact_median": DELIVERY_PERFORMANCE_EXACT_MEDIAN_SQL,
     "customer_cohorts": CUSTOMER_COHORTS_SQL,
     "cohort_analysis": COHORT_ANALYSIS_SQL,
+    "cohort_retention": COHORT_RETENTION_SQL,
+    "product_refund_rates": PRODUCT_REFUND_RATES_SQL,
     "quality_dashboard": QUALITY_DASHBOARD_SQL,
 }
 

@@ -195,3 +195,47 @@ def test_sales_arrival_lag_splits_late_revenue(spark):
         (D(2024, 3, 1), 2, 400, 1, 300, 3, 75.0),
         (D(2024, 3, 2), 1, 200, 1, 200, 10, 100.0),
     ]
+
+
+def test_cohort_retention_against_cohort_sizes(spark):
+    def order(i, customer, day, **kw):
+        return dict(order_id=f"c{i}", customer_id=customer, order_date=day, **kw)
+
+    raw = raw_frame(
+        spark,
+        [
+            order(1, "u1", "2024-01-05"),
+            order(2, "u1", "2024-02-05"),
+            order(3, "u1", "2024-04-05"),
+            order(4, "u2", "2024-01-20"),
+            order(5, "u3", "2024-02-01"),
+            order(6, "u3", "2024-03-01", amount=-10),
+            # Not delivered: neither a cohort nor an active month.
+            order(7, "u2", "2024-03-01", status="Pending"),
+            # Without a customer: left out of the cells.
+            order(8, None, "2024-01-01"),
+        ],
+    )
+    got = rows(marts.cohort_retention(marts.cohort_analysis(cleanse.clean_orders(raw))))
+    assert got == [
+        ("2024-01", "2024-01", 0, 2, 2, 100.0),
+        ("2024-01", "2024-02", 1, 1, 2, 50.0),
+        ("2024-01", "2024-04", 3, 1, 2, 50.0),
+        ("2024-02", "2024-02", 0, 1, 1, 100.0),
+        ("2024-02", "2024-03", 1, 1, 1, 100.0),
+    ]
+
+
+def test_product_refund_rates_include_refunds(spark):
+    raw = raw_frame(
+        spark,
+        [
+            dict(order_id="p1", customer_id="c", order_date="2024-01-05", product_name="Pen", amount=100),
+            dict(order_id="p2", customer_id="c", order_date="2024-01-06", product_name="Pen", amount=-50),
+            dict(order_id="p3", customer_id="c", order_date="2024-01-07", product_name="Ink", amount=200),
+            dict(order_id="p4", customer_id="c", order_date="2024-01-08", product_name="Ink", amount=-70,
+                 status="Pending"),
+        ],
+    )
+    got = [tuple(r) for r in marts.product_refund_rates(cleanse.clean_orders(raw)).collect()]
+    assert got == [("Pen", 2, 1, 50, 100, 50.0), ("Ink", 1, 0, 0, 200, 0.0)]
