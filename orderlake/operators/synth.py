@@ -49,8 +49,13 @@ def _every(n: int) -> Column:
 
 
 def synthesize_orders(orders: DataFrame, seed: int, as_of: _dt.date, key: str = "o_orderkey") -> DataFrame:
-    """Clean base rows, one per row of ``orders``."""
-    numbered = global_row_number(orders.select(key), [F.col(key).asc()], "i")
+    """Clean base rows, one per row of ``orders``.
+
+    ``orders`` is a table read or a range, which yields the same rows in the
+    same order on every evaluation, so its numbering needs no materialized
+    copy.
+    """
+    numbered = global_row_number(orders.select(key), [F.col(key).asc()], "i", materialize=False)
 
     def d(field: str, m: int) -> Column:
         return draw(seed, field, "i", m)

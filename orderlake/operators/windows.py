@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.functions.numbers import percent
+from orderlake.sources.layers import ensure_checkpoint_dir
 
 
 def rank_within(df: DataFrame, measure: str, within: str, name: str = "revenue_rank") -> DataFrame:
@@ -20,7 +21,9 @@ def rank_within(df: DataFrame, measure: str, within: str, name: str = "revenue_r
     return df.withColumn(name, F.row_number().over(w))
 
 
-def global_row_number(df: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
+def global_row_number(
+    df: DataFrame, order: Sequence[Column], name: str, materialize: bool = True
+) -> DataFrame:
     """Gap-free 1-based position (bigint) of each row in the total order ``order``.
 
     Numbering is distributed with a single shuffle: rows are range-partitioned
@@ -30,6 +33,14 @@ def global_row_number(df: DataFrame, order: Sequence[Column], name: str) -> Data
     shifted by the row counts of the earlier ranges (a table with one row per
     partition, broadcast). No single task sees all rows, unlike an
     unpartitioned window. ``order`` must be a total order.
+
+    The range bounds are sampled from the input, so the counts and the
+    positions must come from one evaluation of it: the numbered ranges are
+    checkpointed into the session's checkpoint folder, and both read that
+    copy. ``materialize=False`` skips the copy for an input that is read the
+    same way every time (a table scan); an input made by a shuffle (an
+    aggregate) can hold its rows in another order on a second evaluation and
+    be split differently.
     """
     ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
     numbered = ranged.select(
@@ -37,6 +48,9 @@ def global_row_number(df: DataFrame, order: Sequence[Column], name: str) -> Data
         F.spark_partition_id().alias("_range"),
         F.monotonically_increasing_id().alias("_id"),
     )
+    if materialize:
+        ensure_checkpoint_dir(df.sparkSession)
+        numbered = numbered.checkpoint()
     local = F.col("_id") - F.shiftleft(F.col("_range").cast("bigint"), 33)
     sizes = numbered.groupBy("_range").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.withColumn(
