@@ -18,6 +18,26 @@ def test_global_row_number_matches_sorted_positions(spark):
     assert [ranks[t] for t in expected] == list(range(1, len(data) + 1))
 
 
+def test_global_row_number_over_an_aggregate(spark):
+    # An aggregate's rows arrive from a shuffle, in an order that can change
+    # between evaluations; the numbering must still be gap-free and sorted.
+    rng = random.Random(11)
+    data = [(f"k{rng.randint(0, 1999):04d}", rng.randint(1, 100)) for _ in range(20000)]
+    totals = (
+        spark.createDataFrame(data, "key string, amount int")
+        .repartition(8)
+        .groupBy("key")
+        .agg(F.sum("amount").alias("total"))
+    )
+    got = global_row_number(totals, [F.col("total").desc(), F.col("key").asc()], "pos")
+    positions = {r["key"]: r["pos"] for r in got.collect()}
+    sums = {}
+    for key, amount in data:
+        sums[key] = sums.get(key, 0) + amount
+    expected = sorted(sums, key=lambda k: (-sums[k], k))
+    assert [positions[k] for k in expected] == list(range(1, len(expected) + 1))
+
+
 def test_share_of_total(spark):
     df = spark.createDataFrame([("a", 1), ("b", 2), ("c", 3)], "k string, n long")
     got = {r["k"]: r["pct"] for r in share_of_total(df, "n", "pct").collect()}
