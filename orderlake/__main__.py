@@ -56,7 +56,8 @@ def main(argv: list[str] | None = None) -> None:
             dirty = synth.build_raw(spark, args.rows, args.seed, as_of)
         else:
             dirty = synth.generate_dirty_orders(read_table(spark, args.input, "orders"), args.seed, as_of)
-        dirty.write.mode("overwrite").parquet(args.output)
+        # A new folder: an existing output is refused rather than replaced.
+        dirty.write.parquet(args.output)
         return
     layout = Layout(args.target, args.format, args.database_prefix)
     if args.command == "refresh":

@@ -2,17 +2,30 @@
 
 A layer table lives either at ``<root>/<layer>/<table>`` (path mode) or in
 the session catalog as ``<prefix><layer>.<table>`` (catalog mode). Every write
-replaces the table as a whole. The default format is Parquet; pass
-``fmt="delta"`` where Delta Lake is installed to get atomic replacement.
+replaces the table as a whole.
+
+In path mode with Parquet a table is a series of versions: each write goes to
+a fresh folder ``<table>/data/run=<id>`` and is then committed by appending
+one row (version number, run id, time) to ``<table>/_commits``, partitioned
+by version. A reader takes the committed version with the highest number.
+So a write that stops midway is never seen, a replacement never touches the
+files a reader may be scanning, a job may read a table and replace it in one
+go, and nothing is deleted: earlier versions stay until an operator removes
+them. With ``fmt="delta"`` (where Delta Lake is installed) Delta's own
+versioned overwrite does the same.
 """
 
 from __future__ import annotations
 
+import datetime as _dt
 import os
 import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.utils import AnalysisException
 
 RAW = "raw"
 CLEANED = "cleaned"
@@ -54,23 +67,81 @@ class Layout:
         return f"{self.database(layer)}.{table}"
 
 
+COMMITS = "_commits"
+COMMIT_SCHEMA = T.StructType(
+    [
+        T.StructField("version", T.LongType(), False),
+        T.StructField("run", T.StringType(), False),
+        T.StructField("committed_at", T.TimestampType(), False),
+    ]
+)
+
+
+class TableNotFound(LookupError):
+    """A versioned table has no committed version."""
+
+
+def current_version(spark: SparkSession, base: str) -> tuple[int, str] | None:
+    """(version, run id) of the latest commit of the versioned table at
+    ``base``, or None before its first commit. A version committed twice (a
+    replayed write) resolves to its latest commit."""
+    try:
+        log = spark.read.schema(COMMIT_SCHEMA).parquet(os.path.join(base, COMMITS))
+    except AnalysisException:
+        return None
+    latest = log.orderBy(F.col("version").desc(), F.col("committed_at").desc(), F.col("run").desc()).first()
+    return None if latest is None else (latest["version"], latest["run"])
+
+
+def write_version(df: DataFrame, base: str, fmt: str = "parquet", version: int | None = None) -> str:
+    """Write ``df`` as a new version of the table at ``base`` and commit it.
+
+    The rows go to a fresh folder first; the commit row is appended after
+    they are complete. ``version`` defaults to one past the latest commit; a
+    stream passes its batch number so a replayed batch commits the same
+    version again. Returns the data folder.
+    """
+    spark = df.sparkSession
+    run = uuid.uuid4().hex
+    folder = os.path.join(base, "data", f"run={run}")
+    df.write.format(fmt).save(folder)
+    if version is None:
+        latest = current_version(spark, base)
+        version = 1 if latest is None else latest[0] + 1
+    commit = spark.createDataFrame([(version, run, _dt.datetime.now(_dt.timezone.utc))], COMMIT_SCHEMA)
+    commit.write.mode("append").partitionBy("version").parquet(os.path.join(base, COMMITS))
+    return folder
+
+
+def read_version(spark: SparkSession, base: str, fmt: str = "parquet") -> DataFrame:
+    """The latest committed version of the versioned table at ``base``."""
+    latest = current_version(spark, base)
+    if latest is None:
+        raise TableNotFound(f"no committed version at {base}")
+    return spark.read.format(fmt).load(os.path.join(base, "data", f"run={latest[1]}"))
+
+
 def write_layer(df: DataFrame, layout: Layout, layer: str, table: str) -> str:
-    """Create or fully replace a layer table; returns its path or table name."""
-    writer = df.write.mode("overwrite").format(layout.fmt)
+    """Create or fully replace a layer table; returns its data folder or table name."""
     if layout.in_catalog:
         df.sparkSession.sql(f"CREATE DATABASE IF NOT EXISTS {layout.database(layer)}")
         name = layout.table_name(layer, table)
-        writer.saveAsTable(name)
+        df.write.mode("overwrite").format(layout.fmt).saveAsTable(name)
         return name
     path = layout.path(layer, table)
-    writer.save(path)
-    return path
+    if layout.fmt == "delta":
+        df.write.mode("overwrite").format("delta").save(path)
+        return path
+    return write_version(df, path, layout.fmt)
 
 
 def read_layer(spark: SparkSession, layout: Layout, layer: str, table: str) -> DataFrame:
     if layout.in_catalog:
         return spark.read.table(layout.table_name(layer, table))
-    return spark.read.format(layout.fmt).load(layout.path(layer, table))
+    path = layout.path(layer, table)
+    if layout.fmt == "delta":
+        return spark.read.format("delta").load(path)
+    return read_version(spark, path, layout.fmt)
 
 
 def state_root(spark: SparkSession) -> str:
