@@ -125,20 +125,14 @@ def merge_status_updates(
     """Merge the latest status change of each order into the cleaned table and
     write the updates that matched no cleaned order to the quarantine.
 
-    In path mode the merged rows become a new version of the cleaned table,
-    committed only once they are complete, so the job reads the current
-    version while it writes the next one and a run that stops midway leaves
-    the current version in place. A catalog table is replaced in place, so
-    there the merged rows are first checkpointed to the shared checkpoint
-    folder and the replacement never reads the files it overwrites. Applying
-    the same updates again gives the same table.
+    The merged rows become a new version of the cleaned table, made current
+    only once they are complete, so the job reads the current version while
+    it writes the next one and a run that stops midway leaves the current
+    version in place. Applying the same updates again gives the same table.
     """
     checked = check_schema(status_updates, STATUS_UPDATES, "status updates")
     clean = read_layer(spark, layout, CLEANED, CLEANED_TABLE)
     merged = updates.apply_status_updates(clean, checked, missing)
-    if layout.in_catalog:
-        ensure_checkpoint_dir(spark)
-        merged = merged.checkpoint()
     unmatched = updates.unmatched_status_updates(clean, checked)
     write_layer(unmatched, layout, QUARANTINE, UNMATCHED_UPDATES_TABLE)
     write_layer(merged, layout, CLEANED, CLEANED_TABLE)

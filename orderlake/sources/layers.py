@@ -12,7 +12,9 @@ So a write that stops midway is never seen, a replacement never touches the
 files a reader may be scanning, a job may read a table and replace it in one
 go, and nothing is deleted: earlier versions stay until an operator removes
 them. With ``fmt="delta"`` (where Delta Lake is installed) Delta's own
-versioned overwrite does the same.
+versioned overwrite does the same. In catalog mode each write is a new table
+``<table>__<id>`` and ``<table>`` is a view switched to it in one catalog
+operation once the rows are complete.
 """
 
 from __future__ import annotations
@@ -124,9 +126,12 @@ def read_version(spark: SparkSession, base: str, fmt: str = "parquet") -> DataFr
 def write_layer(df: DataFrame, layout: Layout, layer: str, table: str) -> str:
     """Create or fully replace a layer table; returns its data folder or table name."""
     if layout.in_catalog:
-        df.sparkSession.sql(f"CREATE DATABASE IF NOT EXISTS {layout.database(layer)}")
+        spark = df.sparkSession
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {layout.database(layer)}")
         name = layout.table_name(layer, table)
-        df.write.mode("overwrite").format(layout.fmt).saveAsTable(name)
+        version = f"{name}__{uuid.uuid4().hex}"
+        df.write.format(layout.fmt).saveAsTable(version)
+        spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM {version}")
         return name
     path = layout.path(layer, table)
     if layout.fmt == "delta":
