@@ -4,23 +4,26 @@ order and merged into the cleaned table by raw key.
 The table is kept as per-batch change sets plus a commit log, both written
 with plain Spark writes under one folder:
 
-* ``changes/batch=<n>`` holds, for every raw key whose latest copy arrived in
-  batch ``n``, either its cleaned row or a deletion marker when that copy
-  fails validation;
-* ``commits/batch=<n>`` holds one row with the batch's arrival-time bounds;
-* ``snapshots/upto=<n>`` holds the merged table as of batch ``n`` and
-  ``snapshot_commits/upto=<n>`` marks it complete.
+* ``changes/batch=<n>/attempt=<id>`` holds, for every raw key whose latest
+  copy arrived in batch ``n``, either its cleaned row or a deletion marker
+  when that copy fails validation;
+* ``commits/batch=<n>`` holds one row per committed batch: the attempt that
+  wrote it and the batch's arrival-time bounds;
+* ``snapshots/upto=<n>/attempt=<id>`` holds the merged table as of batch
+  ``n`` and ``snapshot_commits/upto=<n>`` names the attempt that completed it.
 
 A batch takes the raw rows that arrived after the last committed bound, up
-to an optional time span. Its change set is written first and its commit
-last; a retried batch overwrites its own folder, so a run that stops midway
-loses nothing and applies nothing twice. Reading the table keeps, per raw
-key, the change with the latest arrival among committed batches: a later
-copy replaces the earlier row, and a later invalid copy removes it.
-``compact`` folds the committed change sets into a snapshot, after which a
-read combines the latest complete snapshot with the later change sets only
-(earlier folders are pruned by their partition value, never scanned), so
-reads stay bounded by the table size plus recent changes. Where Delta Lake is
+to an optional time span. Its change set is written first, into a fresh
+attempt folder, and its commit last; a retried batch writes a new attempt,
+and readers only read committed attempts, so a run that stops midway loses
+nothing, applies nothing twice and never deletes a file. Reading the table
+keeps, per raw key, the change with the latest arrival among committed
+batches: a later copy replaces the earlier row, and a later invalid copy
+removes it. ``compact`` folds the committed change sets into a snapshot,
+after which a read combines the latest complete snapshot with the later
+change sets only (earlier folders are pruned by their partition value, never
+scanned), so reads stay bounded by the table size plus recent changes. The
+commit logs hold one small row per batch or snapshot. Where Delta Lake is
 available the same merge is a ``MERGE INTO`` on the raw key.
 """
 
@@ -28,8 +31,9 @@ from __future__ import annotations
 
 import datetime as _dt
 import os
+import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -53,10 +57,18 @@ class IncrementalCleaner:
         self.snapshot_commits = os.path.join(root, "snapshot_commits")
         ensure_checkpoint_dir(spark)
 
-    def _committed(self) -> tuple[int, _dt.datetime | None]:
+    def _commit_log(self) -> DataFrame | None:
+        """One row per committed batch (its latest commit), or None before the first."""
         try:
             log = self.spark.read.parquet(self.commits)
         except AnalysisException:
+            return None
+        latest = Window.partitionBy("batch").orderBy(F.col("committed_at").desc(), F.col("attempt").desc())
+        return log.withColumn("_n", F.row_number().over(latest)).filter(F.col("_n") == 1).drop("_n")
+
+    def _committed(self) -> tuple[int, _dt.datetime | None]:
+        log = self._commit_log()
+        if log is None:
             return 0, None
         row = log.agg(F.max("batch").alias("batch"), F.max("high").alias("high")).first()
         return (row["batch"] or 0), row["high"]
@@ -72,13 +84,15 @@ class IncrementalCleaner:
         upper = bounds["hi"] if span is None else min(bounds["hi"], bounds["lo"] + span)
         batch = pending.filter(F.col("ingested_at") <= F.lit(upper))
         batch_id = last_batch + 1
-        changes = self._change_set(batch)
-        changes.write.mode("overwrite").parquet(os.path.join(self.changes, f"batch={batch_id}"))
-        rows = self.spark.read.parquet(os.path.join(self.changes, f"batch={batch_id}")).count()
+        attempt = uuid.uuid4().hex
+        folder = os.path.join(self.changes, f"batch={batch_id}", f"attempt={attempt}")
+        self._change_set(batch).write.parquet(folder)
+        rows = self.spark.read.parquet(folder).count()
         commit = self.spark.createDataFrame(
-            [(batch_id, bounds["lo"], upper, rows)], "batch int, low timestamp, high timestamp, changes long"
+            [(batch_id, attempt, bounds["lo"], upper, rows, _dt.datetime.now(_dt.timezone.utc))],
+            "batch int, attempt string, low timestamp, high timestamp, changes long, committed_at timestamp",
         )
-        commit.drop("batch").write.mode("overwrite").parquet(os.path.join(self.commits, f"batch={batch_id}"))
+        commit.write.mode("append").partitionBy("batch").parquet(self.commits)
         return rows
 
     def run_all(
@@ -97,36 +111,54 @@ class IncrementalCleaner:
                 self.compact()
         return runs
 
-    def _snapshot(self) -> int:
-        """Batch number of the latest complete snapshot (0 when none)."""
+    def _latest_snapshot(self) -> tuple[int, str | None]:
+        """(batch number, attempt) of the latest complete snapshot; (0, None) when none."""
         try:
             marks = self.spark.read.parquet(self.snapshot_commits)
         except AnalysisException:
-            return 0
-        return marks.agg(F.max("upto")).first()[0] or 0
+            return 0, None
+        row = marks.orderBy(F.col("upto").desc(), F.col("committed_at").desc()).select("upto", "attempt").first()
+        return (0, None) if row is None else (row["upto"], row["attempt"])
+
+    def _snapshot(self) -> int:
+        """Batch number of the latest complete snapshot (0 when none)."""
+        return self._latest_snapshot()[0]
 
     def compact(self) -> int:
         """Write the merged table as of the last committed batch as a snapshot;
         returns that batch number. The snapshot is marked complete only after
         it is written, so a stopped compaction is ignored by readers and
-        redone by the next one."""
+        redone by the next one in a new attempt folder."""
         last_batch, _ = self._committed()
         if last_batch == 0 or self._snapshot() == last_batch:
             return last_batch
         current = self._merged(last_batch).filter(~F.col("_deleted"))
-        current.write.mode("overwrite").parquet(os.path.join(self.snapshots, f"upto={last_batch}"))
-        mark = self.spark.createDataFrame([(last_batch,)], "batch int")
-        mark.write.mode("overwrite").parquet(os.path.join(self.snapshot_commits, f"upto={last_batch}"))
+        attempt = uuid.uuid4().hex
+        current.write.parquet(os.path.join(self.snapshots, f"upto={last_batch}", f"attempt={attempt}"))
+        mark = self.spark.createDataFrame(
+            [(last_batch, attempt, _dt.datetime.now(_dt.timezone.utc))],
+            "upto int, attempt string, committed_at timestamp",
+        )
+        mark.write.mode("append").partitionBy("upto").parquet(self.snapshot_commits)
         return last_batch
 
     def _merged(self, last_batch: int) -> DataFrame:
         """Latest change per raw key among the latest snapshot and the change
-        sets committed after it, up to ``last_batch``; deletions still marked."""
-        base = self._snapshot()
+        sets committed after it, up to ``last_batch``; deletions still marked.
+
+        Only the committed attempt of each batch is read: a semi-join with the
+        commit log (one row per batch), which Spark broadcasts while it is
+        small."""
+        base, base_attempt = self._latest_snapshot()
         changes = self.spark.read.option("basePath", self.changes).parquet(self.changes)
-        recent = changes.filter((F.col("batch") > base) & (F.col("batch") <= last_batch)).drop("batch")
+        committed = self._commit_log().select("batch", "attempt")
+        recent = (
+            changes.filter((F.col("batch") > base) & (F.col("batch") <= last_batch))
+            .join(committed, ["batch", "attempt"], "left_semi")
+            .drop("batch", "attempt")
+        )
         if base:
-            path = os.path.join(self.snapshots, f"upto={base}")
+            path = os.path.join(self.snapshots, f"upto={base}", f"attempt={base_attempt}")
             recent = self.spark.read.parquet(path).unionByName(recent)
         return cleanse.deduplicate(recent, keys=list(KEY_COLUMNS), order_by="_ingested_at")
 

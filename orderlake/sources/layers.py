@@ -24,7 +24,7 @@ import os
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
@@ -123,6 +123,47 @@ def read_version(spark: SparkSession, base: str, fmt: str = "parquet") -> DataFr
     return spark.read.format(fmt).load(os.path.join(base, "data", f"run={latest[1]}"))
 
 
+BATCH_COMMIT_SCHEMA = T.StructType(
+    [
+        T.StructField("batch", T.LongType(), False),
+        T.StructField("attempt", T.StringType(), False),
+        T.StructField("committed_at", T.TimestampType(), False),
+    ]
+)
+
+
+def write_batch_part(df: DataFrame, base: str, batch_id: int, fmt: str = "parquet") -> str:
+    """Write one micro-batch's rows as part ``batch=<id>`` of the table at
+    ``base``, in a fresh attempt folder, then append its commit row.
+
+    A replayed batch writes a new attempt and commits it again; readers take
+    each batch's latest committed attempt, so every batch counts once and no
+    earlier folder is removed. Returns the attempt folder.
+    """
+    attempt = uuid.uuid4().hex
+    folder = os.path.join(base, f"batch={batch_id}", f"attempt={attempt}")
+    df.write.format(fmt).save(folder)
+    commit = df.sparkSession.createDataFrame(
+        [(batch_id, attempt, _dt.datetime.now(_dt.timezone.utc))], BATCH_COMMIT_SCHEMA
+    )
+    commit.write.mode("append").parquet(os.path.join(base, COMMITS))
+    return folder
+
+
+def read_batch_parts(spark: SparkSession, base: str, fmt: str = "parquet") -> DataFrame:
+    """Rows of every committed batch of the table at ``base`` (its latest
+    committed attempt), with the ``batch`` number.
+
+    Attempts are matched by a semi-join with the commit log, one small row
+    per batch, which Spark broadcasts while it is small.
+    """
+    log = spark.read.schema(BATCH_COMMIT_SCHEMA).parquet(os.path.join(base, COMMITS))
+    latest = Window.partitionBy("batch").orderBy(F.col("committed_at").desc(), F.col("attempt").desc())
+    committed = log.withColumn("_n", F.row_number().over(latest)).filter(F.col("_n") == 1).select("batch", "attempt")
+    parts = spark.read.format(fmt).option("basePath", base).load(base)
+    return parts.join(committed, ["batch", "attempt"], "left_semi").drop("attempt")
+
+
 def write_layer(df: DataFrame, layout: Layout, layer: str, table: str) -> str:
     """Create or fully replace a layer table; returns its data folder or table name."""
     if layout.in_catalog:

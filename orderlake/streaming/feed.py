@@ -2,30 +2,26 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orderlake.operators.feed import classify_feed, quarantined_messages, valid_messages
 from orderlake.schemas import ORDER_FEED
+from orderlake.sources import layers
 from orderlake.streaming.landing import read_landing, trigger_kwargs
 
 
 def write_batch_parts(valid_path: str, quarantine_path: str):
     """A ``foreachBatch`` function writing a batch's valid rows and quarantined
-    messages under ``batch=<id>``; a replayed batch replaces its own folders."""
+    messages as committed parts ``batch=<id>``; a replayed batch commits a new
+    attempt, which readers take in place of the earlier one."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         classified = classify_feed(batch).persist()
         try:
-            valid_messages(classified).write.mode("overwrite").parquet(
-                os.path.join(valid_path, f"batch={batch_id}")
-            )
-            quarantined_messages(classified).write.mode("overwrite").parquet(
-                os.path.join(quarantine_path, f"batch={batch_id}")
-            )
+            layers.write_batch_part(valid_messages(classified), valid_path, batch_id)
+            layers.write_batch_part(quarantined_messages(classified), quarantine_path, batch_id)
         finally:
             classified.unpersist()
 
@@ -52,8 +48,8 @@ def start_feed_ingest(
 
 
 def read_batch_parts(spark: SparkSession, path: str) -> DataFrame:
-    """The rows of every batch folder, without the batch column."""
-    return spark.read.option("basePath", path).parquet(path).drop("batch")
+    """The rows of every committed batch, without the batch column."""
+    return layers.read_batch_parts(spark, path).drop("batch")
 
 
 def read_feed_rows(spark: SparkSession, valid_path: str) -> DataFrame:

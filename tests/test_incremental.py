@@ -42,8 +42,8 @@ def test_later_invalid_copy_removes_key_and_stop_is_recovered(spark, tmp_path):
     assert cleaner.run(raw_frame(spark, first)) == 2
     raw = raw_frame(spark, first + later)
     # A run that stops after writing its change set but before its commit.
-    cleaner._change_set(raw.filter("ingested_at > '2024-02-01'")).write.mode("overwrite").parquet(
-        os.path.join(cleaner.changes, "batch=2")
+    cleaner._change_set(raw.filter("ingested_at > '2024-02-01'")).write.parquet(
+        os.path.join(cleaner.changes, "batch=2", "attempt=stopped")
     )
     assert {r["order_id"] for r in cleaner.read().collect()} == {"a", "b"}
     cleaner.run_all(raw, dt.timedelta(days=30))
@@ -63,8 +63,8 @@ def test_compaction_keeps_the_table_and_ignores_unfinished_snapshots(spark, data
     assert compacted.compact() == runs
     assert_same_rows(spark_rows(without_time(compacted.read())), expected)
     # A compaction that stopped before marking its snapshot complete is not read.
-    spark.createDataFrame([], plain.read().schema).write.mode("overwrite").parquet(
-        os.path.join(plain.snapshots, f"upto={runs}")
+    spark.createDataFrame([], plain.read().schema).write.parquet(
+        os.path.join(plain.snapshots, f"upto={runs}", "attempt=stopped")
     )
     assert_same_rows(spark_rows(without_time(plain.read())), expected)
 

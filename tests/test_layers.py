@@ -10,8 +10,10 @@ from orderlake.sources.layers import (
     Layout,
     TableNotFound,
     current_version,
+    read_batch_parts,
     read_layer,
     read_version,
+    write_batch_part,
     write_layer,
     write_version,
 )
@@ -55,3 +57,15 @@ def test_table_can_be_read_and_replaced_in_one_job(spark, tmp_path):
     current = read_layer(spark, layout, RAW, "t")
     write_layer(current.selectExpr("v * 10 AS v"), layout, RAW, "t")
     assert _values(read_layer(spark, layout, RAW, "t")) == [10, 20]
+
+
+def test_batch_parts_count_each_batch_once(spark, tmp_path):
+    base = str(tmp_path / "parts")
+    write_batch_part(spark.createDataFrame([(1,), (2,)], "v int"), base, 0)
+    write_batch_part(spark.createDataFrame([(3,)], "v int"), base, 1)
+    # Batch 1 replayed after a restart: its new attempt replaces the first.
+    write_batch_part(spark.createDataFrame([(4,)], "v int"), base, 1)
+    # Rows of an attempt that stopped before its commit.
+    spark.createDataFrame([(9,)], "v int").write.parquet(os.path.join(base, "batch=2", "attempt=stopped"))
+    got = sorted((r["batch"], r["v"]) for r in read_batch_parts(spark, base).collect())
+    assert got == [(0, 1), (0, 2), (1, 4)]
