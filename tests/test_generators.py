@@ -65,3 +65,19 @@ def test_build_raw_without_input_table(spark):
     assert cleanse.clean_orders(built).count() == 4056
     from_table = synth.generate_dirty_orders(orders(spark, 5000, 3), seed=3, as_of=AS_OF)
     assert built.exceptAll(from_table).count() == 0 and from_table.exceptAll(built).count() == 0
+
+
+def test_generate_command_refuses_an_existing_output(spark, tmp_path):
+    from orderlake.__main__ import main
+
+    out = tmp_path / "dirty"
+    main(["generate", "--rows", "50", "--output", str(out), "--seed", "3", "--as-of", "2025-06-30"])
+    first = sorted(map(tuple, spark.read.parquet(str(out)).collect()), key=repr)
+    assert len(first) == 51
+    try:
+        main(["generate", "--rows", "10", "--output", str(out), "--seed", "3", "--as-of", "2025-06-30"])
+    except Exception as err:
+        assert "already exists" in str(err).lower() or "PATH_ALREADY_EXISTS" in str(err)
+    else:
+        raise AssertionError("an existing output folder was replaced")
+    assert sorted(map(tuple, spark.read.parquet(str(out)).collect()), key=repr) == first
