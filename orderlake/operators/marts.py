@@ -311,6 +311,28 @@ def cohort_retention(cells: DataFrame) -> DataFrame:
     )
 
 
+def new_and_returning_customers(cells: DataFrame) -> DataFrame:
+    """Active customers and revenue per order month, split into customers in
+    their first month (new) and customers acquired earlier (returning).
+
+    ``cells`` are the rows of ``cohort_analysis``; one aggregation by order
+    month over those few rows.
+    """
+    new = F.col("cohort_month") == F.col("order_month")
+    return (
+        cells.groupBy("order_month")
+        .agg(
+            F.sum("active_customers").alias("active_customers"),
+            F.sum(F.when(new, F.col("active_customers")).otherwise(F.lit(0))).alias("new_customers"),
+            F.sum(F.when(~new, F.col("active_customers")).otherwise(F.lit(0))).alias("returning_customers"),
+            F.sum(F.when(new, F.col("cohort_revenue")).otherwise(F.lit(0))).alias("new_revenue"),
+            F.sum(F.when(~new, F.col("cohort_revenue")).otherwise(F.lit(0))).alias("returning_revenue"),
+        )
+        .withColumn("returning_pct", percent("returning_customers", "active_customers"))
+        .orderBy("order_month")
+    )
+
+
 def product_refund_rates(clean: DataFrame) -> DataFrame:
     """Refunds per product over every delivered row, refunds included.
 

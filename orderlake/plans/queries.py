@@ -236,6 +236,11 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.cohort_retention(marts.cohort_analysis(_clean(spark, data_dir)))
 
 
+def new_and_returning_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Active customers and revenue per order month, new against returning."""
+    return marts.new_and_returning_customers(marts.cohort_analysis(_clean(spark, data_dir)))
+
+
 def product_refund_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refunded orders, refunded money and refund rate per product over delivered rows."""
     return marts.product_refund_rates(_clean(spark, data_dir))

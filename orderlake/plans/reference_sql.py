@@ -320,6 +320,18 @@ SELECT *, {_r2(_safe_div('active_customers', 'cohort_customers') + ' * 100')} AS
 ORDER BY cohort_month, order_month
 """
 
+# Active customers and revenue per order month, new (first month) against returning.
+NEW_AND_RETURNING_CUSTOMERS_SQL = f"""
+SELECT *, {_r2(_safe_div('returning_customers', 'active_customers') + ' * 100')} AS returning_pct FROM (
+  SELECT order_month, sum(active_customers)::BIGINT AS active_customers,
+         sum(CASE WHEN cohort_month = order_month THEN active_customers ELSE 0 END)::BIGINT AS new_customers,
+         sum(CASE WHEN cohort_month <> order_month THEN active_customers ELSE 0 END)::BIGINT AS returning_customers,
+         sum(CASE WHEN cohort_month = order_month THEN cohort_revenue ELSE 0 END)::BIGINT AS new_revenue,
+         sum(CASE WHEN cohort_month <> order_month THEN cohort_revenue ELSE 0 END)::BIGINT AS returning_revenue
+  FROM ({COHORT_ANALYSIS_SQL}) cells GROUP BY order_month)
+ORDER BY order_month
+"""
+
 # Refunds per product over delivered rows, refunds included.
 PRODUCT_REFUND_RATES_SQL = _with_clean(f"""
 SELECT *, {_r2(_safe_div('refund_orders', 'delivered_orders') + ' * 100')} AS refund_rate_pct FROM (
@@ -372,6 +384,7 @@ REFERENCE_SQL = {
     "customer_cohorts": CUSTOMER_COHORTS_SQL,
     "cohort_analysis": COHORT_ANALYSIS_SQL,
     "cohort_retention": COHORT_RETENTION_SQL,
+    "new_and_returning_customers": NEW_AND_RETURNING_CUSTOMERS_SQL,
     "product_refund_rates": PRODUCT_REFUND_RATES_SQL,
     "quality_dashboard": QUALITY_DASHBOARD_SQL,
 }

@@ -197,11 +197,11 @@ def test_sales_arrival_lag_splits_late_revenue(spark):
     ]
 
 
-def test_cohort_retention_against_cohort_sizes(spark):
+def _cohort_orders(spark):
     def order(i, customer, day, **kw):
         return dict(order_id=f"c{i}", customer_id=customer, order_date=day, **kw)
 
-    raw = raw_frame(
+    return raw_frame(
         spark,
         [
             order(1, "u1", "2024-01-05"),
@@ -216,7 +216,11 @@ def test_cohort_retention_against_cohort_sizes(spark):
             order(8, None, "2024-01-01"),
         ],
     )
-    got = rows(marts.cohort_retention(marts.cohort_analysis(cleanse.clean_orders(raw))))
+
+
+def test_cohort_retention_against_cohort_sizes(spark):
+    cells = marts.cohort_analysis(cleanse.clean_orders(_cohort_orders(spark)))
+    got = rows(marts.cohort_retention(cells))
     assert got == [
         ("2024-01", "2024-01", 0, 2, 2, 100.0),
         ("2024-01", "2024-02", 1, 1, 2, 50.0),
@@ -226,6 +230,17 @@ def test_cohort_retention_against_cohort_sizes(spark):
     ]
 
 
+def test_new_and_returning_customers_per_month(spark):
+    cells = marts.cohort_analysis(cleanse.clean_orders(_cohort_orders(spark)))
+    got = rows(marts.new_and_returning_customers(cells))
+    assert got == [
+        ("2024-01", 2, 2, 0, 200, 0, 0.0),
+        ("2024-02", 2, 1, 1, 100, 100, 50.0),
+        ("2024-03", 1, 0, 1, 0, 10, 100.0),
+        ("2024-04", 1, 0, 1, 0, 100, 100.0),
+    ]
+
+
 def test_product_refund_rates_include_refunds(spark):
     raw = raw_frame(
         spark,
