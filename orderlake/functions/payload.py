@@ -42,33 +42,9 @@ def is_single_object(wrapped: Column) -> Column:
     )
 
 
-def _field(obj: Column, name: str) -> Column:
-    return F.try_variant_get(obj, F.lit(f"$.{name}"), "variant")
-
-
-def _type_of(obj: Column, name: str) -> Column:
-    return F.schema_of_variant(_field(obj, name))
-
-
-def field_has_valid_type(obj: Column, name: str) -> Column:
-    """Missing or JSON null, or a string for text fields, or an integer that fits
-    in 32 bits for integer fields."""
-    t = _type_of(obj, name)
-    absent = t.isNull() | (t == F.lit("VOID"))
-    if name in INTEGER_FIELDS:
-        ok = t.isin("TINYINT", "SMALLINT", "INT", "BIGINT") & F.try_variant_get(
-            obj, F.lit(f"$.{name}"), "int"
-        ).isNotNull()
-    else:
-        ok = t == F.lit("STRING")
-    return absent | ok
-
-
-def all_fields_valid(obj: Column) -> Column:
-    cond = F.lit(True)
-    for f in RAW_ORDER_FIELDS.fields:
-        cond = cond & field_has_valid_type(obj, f.name)
-    return cond
+def field_type(obj: Column, name: str) -> Column:
+    """JSON type name of a field of the message object (NULL when missing)."""
+    return F.schema_of_variant(F.try_variant_get(obj, F.lit(f"$.{name}"), "variant"))
 
 
 def field_value(obj: Column, name: str) -> Column:
@@ -77,13 +53,13 @@ def field_value(obj: Column, name: str) -> Column:
     return F.try_variant_get(obj, F.lit(f"$.{name}"), target)
 
 
-def rejection_reason(payload: str | Column) -> Column:
-    """'empty', 'malformed', 'wrong_type' or NULL for a valid message."""
-    p = _as_col(payload)
-    w = wrapped_variant(p)
-    obj = message_object(w)
-    return (
-        F.when(p.isNull() | p.rlike(r"^\s*$"), F.lit("empty"))
-        .when(~F.coalesce(is_single_object(w), F.lit(False)), F.lit("malformed"))
-        .when(~all_fields_valid(obj), F.lit("wrong_type"))
-    )
+def field_type_ok(type_name: Column, value: Column, name: str) -> Column:
+    """Given a field's ``field_type`` and ``field_value``: missing or JSON null,
+    or a string for text fields, or an integer that fits in 32 bits for
+    integer fields."""
+    absent = type_name.isNull() | (type_name == F.lit("VOID"))
+    if name in INTEGER_FIELDS:
+        ok = type_name.isin("TINYINT", "SMALLINT", "INT", "BIGINT") & value.isNotNull()
+    else:
+        ok = type_name == F.lit("STRING")
+    return absent | ok

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.numbers import count_where, percent
 from orderlake.functions.payload import (
-    all_fields_valid,
+    field_type,
+    field_type_ok,
     field_value,
     is_single_object,
     message_object,
@@ -30,23 +31,35 @@ def classify_feed(feed: DataFrame) -> DataFrame:
     """Feed rows with ``reason`` (NULL when valid) and ``fields``, a struct of the
     twelve raw fields (NULL unless valid).
 
-    Each payload is parsed once; the checks and field reads work on that one
-    parsed value in later projections.
+    Each payload is parsed once, and each field's JSON type and value are
+    read once, in their own projection: the checks use them several times
+    inside a conditional, where Spark would not share a repeated expression.
     """
     p = F.col("payload")
+    names = [f.name for f in RAW_ORDER_FIELDS.fields]
     parsed = feed.withColumn("_msg", wrapped_variant(p))
     checked = parsed.select(
         *feed.columns,
         F.coalesce(is_single_object(F.col("_msg")), F.lit(False)).alias("_single"),
         message_object(F.col("_msg")).alias("_obj"),
     )
+    typed = checked.select(
+        *feed.columns,
+        "_single",
+        *[field_type(F.col("_obj"), n).alias(f"_t_{n}") for n in names],
+        *[field_value(F.col("_obj"), n).alias(f"_v_{n}") for n in names],
+    )
+    types_ok = F.lit(True)
+    for n in names:
+        types_ok = types_ok & field_type_ok(F.col(f"_t_{n}"), F.col(f"_v_{n}"), n)
     reason = (
         F.when(p.isNull() | p.rlike(r"^\s*$"), F.lit("empty"))
         .when(~F.col("_single"), F.lit("malformed"))
-        .when(~all_fields_valid(F.col("_obj")), F.lit("wrong_type"))
+        .when(~types_ok, F.lit("wrong_type"))
     )
-    with_reason = checked.select(*feed.columns, "_obj", reason.alias("reason"))
-    fields = F.struct(*[field_value(F.col("_obj"), f.name).alias(f.name) for f in RAW_ORDER_FIELDS.fields])
+    values = [f"_v_{n}" for n in names]
+    with_reason = typed.select(*feed.columns, reason.alias("reason"), *values)
+    fields = F.struct(*[F.col(f"_v_{n}").alias(n) for n in names])
     return with_reason.select(
         *feed.columns, "reason", F.when(F.col("reason").isNull(), fields).alias("fields")
     )
