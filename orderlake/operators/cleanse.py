@@ -297,6 +297,10 @@ def cleanse_deduplicated(
         phone = F.col("phone")
     else:
         phone = F.when(phone_ok("phone", rules.phone_digits), F.col("phone"))
+    # The parsed dates are used several times below; a projection of their
+    # own computes each once per row.
+    staged = deduped.filter(keep_row).withColumns({"_order_date": order_date, "_delivery": delivery})
+    order_date, delivery = F.col("_order_date"), F.col("_delivery")
     columns = {
         "order_id": F.col("order_id"),
         "customer_id": F.col("customer_id"),
@@ -316,9 +320,7 @@ def cleanse_deduplicated(
         "processed_timestamp": run_time(rules.processed_at),
         "data_source": F.lit(rules.source),
     }
-    return deduped.filter(keep_row).select(
-        *[columns[c].alias(c) for c in CLEAN_COLUMNS], *[F.col(c) for c in keep]
-    )
+    return staged.select(*[columns[c].alias(c) for c in CLEAN_COLUMNS], *[F.col(c) for c in keep])
 
 
 def clean_orders(raw: DataFrame, rules: CleansingRules = DEFAULT_RULES) -> DataFrame:
