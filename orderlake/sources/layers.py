@@ -115,6 +115,22 @@ def write_version(df: DataFrame, base: str, fmt: str = "parquet", version: int |
     return folder
 
 
+def superseded_versions(spark: SparkSession, base: str) -> DataFrame:
+    """Committed versions of the table at ``base`` other than the current one,
+    with their data folders, oldest first: what an operator may archive or
+    remove once no reader needs it. The library itself never removes them."""
+    latest = current_version(spark, base)
+    if latest is None:
+        raise TableNotFound(f"no committed version at {base}")
+    log = spark.read.schema(COMMIT_SCHEMA).parquet(os.path.join(base, COMMITS))
+    folder = F.concat(F.lit(os.path.join(base, "data", "run=")), F.col("run"))
+    return (
+        log.filter(F.col("run") != F.lit(latest[1]))
+        .select("version", "run", "committed_at", folder.alias("folder"))
+        .orderBy("version", "committed_at")
+    )
+
+
 def read_version(spark: SparkSession, base: str, fmt: str = "parquet") -> DataFrame:
     """The latest committed version of the versioned table at ``base``."""
     latest = current_version(spark, base)

@@ -13,6 +13,7 @@ from orderlake.sources.layers import (
     read_batch_parts,
     read_layer,
     read_version,
+    superseded_versions,
     write_batch_part,
     write_layer,
     write_version,
@@ -69,3 +70,11 @@ def test_batch_parts_count_each_batch_once(spark, tmp_path):
     spark.createDataFrame([(9,)], "v int").write.parquet(os.path.join(base, "batch=2", "attempt=stopped"))
     got = sorted((r["batch"], r["v"]) for r in read_batch_parts(spark, base).collect())
     assert got == [(0, 1), (0, 2), (1, 4)]
+
+
+def test_superseded_versions_list_every_earlier_write(spark, tmp_path):
+    base = str(tmp_path / "t")
+    folders = [write_version(spark.createDataFrame([(i,)], "v int"), base) for i in range(3)]
+    got = [(r["version"], r["folder"]) for r in superseded_versions(spark, base).collect()]
+    assert got == [(1, folders[0]), (2, folders[1])]
+    assert all(os.path.isdir(f) for f in folders)
