@@ -117,8 +117,10 @@ def write_version(df: DataFrame, base: str, fmt: str = "parquet", version: int |
 
 def superseded_versions(spark: SparkSession, base: str) -> DataFrame:
     """Committed versions of the table at ``base`` other than the current one,
-    with their data folders, oldest first: what an operator may archive or
-    remove once no reader needs it. The library itself never removes them."""
+    with their data and commit folders, oldest first: what an operator may
+    archive or remove (both folders together) once no reader needs them, so
+    that tables rewritten often, such as the live mart parts of a stream,
+    keep a short commit log. The library itself never removes them."""
     latest = current_version(spark, base)
     if latest is None:
         raise TableNotFound(f"no committed version at {base}")
@@ -126,7 +128,13 @@ def superseded_versions(spark: SparkSession, base: str) -> DataFrame:
     folder = F.concat(F.lit(os.path.join(base, "data", "run=")), F.col("run"))
     return (
         log.filter(F.col("run") != F.lit(latest[1]))
-        .select("version", "run", "committed_at", folder.alias("folder"))
+        .select(
+            "version",
+            "run",
+            "committed_at",
+            folder.alias("folder"),
+            F.concat(F.lit(os.path.join(base, COMMITS, "version=")), F.col("version")).alias("commit_folder"),
+        )
         .orderBy("version", "committed_at")
     )
 
