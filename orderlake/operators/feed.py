@@ -106,27 +106,37 @@ def feed_rows_as_raw(feed_rows: DataFrame) -> DataFrame:
     )
 
 
-def feed_channel_quality(feed: DataFrame) -> DataFrame:
-    """Messages per channel, how many parsed and how many failed for each reason.
-
-    ``invalid_rate_pct`` is the failed share of the channel's messages, to
-    point at the sender whose messages break. Messages sent twice count
-    twice, as they were received. One aggregation by channel, combined
-    map-side, over the one classification of each message.
-    """
+def channel_counts(classified: DataFrame) -> DataFrame:
+    """Messages per channel, parsed ones and failed ones by reason, from
+    ``classify_feed`` rows (a batch or a stream)."""
     reason = F.col("reason")
     per_reason = [
         count_where(reason == F.lit(r)).cast("bigint").alias(f"{r}_messages") for r in FEED_REASONS
     ]
     return (
-        classify_feed(feed)
-        .select("channel", "reason")
+        classified.select("channel", "reason")
         .groupBy("channel")
         .agg(
             F.count(F.lit(1)).alias("messages"),
             count_where(reason.isNull()).cast("bigint").alias("valid_messages"),
             *per_reason,
         )
-        .withColumn("invalid_rate_pct", percent(F.col("messages") - F.col("valid_messages"), "messages"))
-        .orderBy(F.col("channel").asc_nulls_last())
     )
+
+
+def with_invalid_rate(counts: DataFrame) -> DataFrame:
+    """``channel_counts`` with the failed share of messages, by channel."""
+    return counts.withColumn(
+        "invalid_rate_pct", percent(F.col("messages") - F.col("valid_messages"), "messages")
+    ).orderBy(F.col("channel").asc_nulls_last())
+
+
+def feed_channel_quality(feed: DataFrame) -> DataFrame:
+    """Messages per channel, how many parsed and how many failed for each reason.
+
+    ``invalid_rate_pct`` is the failed share of the channel's messages, to
+    point at the sender whose messages break. Messages sent twice count
+    twice, as they were received. One aggregation by channel, combined
+    map-side, over the one classification of each message.
+    """
+    return with_invalid_rate(channel_counts(classify_feed(feed)))

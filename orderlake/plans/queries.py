@@ -18,7 +18,7 @@ from orderlake.operators import audit, cleanse, feed, marts, predicates, profile
 from orderlake.operators.cleanse import DEFAULT_RULES, CleansingRules
 from orderlake.plans import jobs
 from orderlake.plans.incremental import IncrementalCleaner
-from orderlake.schemas import CLEAN_ORDERS
+from orderlake.schemas import CLEAN_ORDERS, ORDER_FEED
 from orderlake.sources.layers import Layout, ensure_checkpoint_dir, new_run_dir
 from orderlake.streaming import clean as stream_clean
 from orderlake.streaming import feed as stream_feed
@@ -552,3 +552,16 @@ def streaming_cohort_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, data_dir, "streaming_cohort_analysis",
         stream_marts.start_cohort_analysis, stream_marts.read_cohort_analysis,
     )
+
+
+def streaming_feed_channel_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed quality per channel kept current by a stream over the order feed."""
+    root = new_run_dir(spark, "streaming_feed_channel_quality")
+    feed_stream = landing.read_landing(spark, data_dir, ORDER_FEED, file_glob="order_feed.parquet")
+    out = os.path.join(root, "mart")
+    _await(
+        *stream_marts.start_feed_channel_quality(
+            feed_stream, out, os.path.join(root, "_checkpoint"), available_now=True
+        )
+    )
+    return stream_marts.read_feed_channel_quality(spark, out)

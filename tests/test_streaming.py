@@ -6,7 +6,7 @@ import os
 from pyspark.sql import functions as F
 
 from orderlake.operators import cleanse, feed, marts, synth
-from orderlake.schemas import CLEAN_ORDERS, RAW_ORDERS
+from orderlake.schemas import CLEAN_ORDERS, ORDER_FEED, RAW_ORDERS
 from orderlake.sources.tables import read_order_feed
 from orderlake.streaming import clean as stream_clean
 from orderlake.streaming import feed as stream_feed
@@ -80,6 +80,19 @@ def test_feed_stream_matches_batch(spark, data_root, tmp_path):
     assert stream_feed.read_batch_parts(spark, valid).count() == feed.parse_order_feed(feed_df).count()
 
 
+def test_feed_channel_quality_stream_matches_batch(spark, data_root, tmp_path):
+    feed_df = read_order_feed(spark, os.path.join(data_root, "odd"))
+    landing_dir = str(tmp_path / "landing")
+    feed_df.repartition(3).write.parquet(landing_dir)
+    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+    stream = landing.read_landing(spark, landing_dir, ORDER_FEED, max_files_per_trigger=1)
+    for q in stream_marts.start_feed_channel_quality(stream, out, ck, available_now=True):
+        run(q)
+    assert_same_rows(
+        spark_rows(stream_marts.read_feed_channel_quality(spark, out)), spark_rows(feed.feed_channel_quality(feed_df))
+    )
+
+
 def test_raw_ingest_counts_each_row_once(spark, data_root, tmp_path):
     data_dir = os.path.join(data_root, "sf0.001")
     table, ck = str(tmp_path / "raw"), str(tmp_path / "ck")
