@@ -1,191 +1,62 @@
-"""Incremental cleansing: raw orders are cleaned batch by batch in arrival
-order and merged into the cleaned table by raw key.
-
-The table is kept as per-batch change sets plus a commit log, both written
-with plain Spark writes under one folder:
-
-* ``changes/batch=<n>/attempt=<id>`` holds, for every raw key whose latest
-  copy arrived in batch ``n``, either its cleaned row or a deletion marker
-  when that copy fails validation;
-* ``commits/batch=<n>`` holds one row per committed batch: the attempt that
-  wrote it and the batch's arrival-time bounds;
-* ``snapshots/upto=<n>/attempt=<id>`` holds the merged table as of batch
-  ``n`` and ``snapshot_commits/upto=<n>`` names the attempt that completed it.
-
-A batch takes the raw rows that arrived after the last committed bound, up
-to an optional time span. Its change set is written first, into a fresh
-attempt folder, and its commit last; a retried batch writes a new attempt,
-and readers only read committed attempts, so a run that stops midway loses
-nothing, applies nothing twice and never deletes a file. Reading the table
-keeps, per raw key, the change with the latest arrival among committed
-batches: a later copy replaces the earlier row, and a later invalid copy
-removes it. ``compact`` folds the committed change sets into a snapshot,
-after which a read combines the latest complete snapshot with the later
-change sets only (earlier folders are pruned by their partition value, never
-scanned), so reads stay bounded by the table size plus recent changes. The
-commit logs hold one small row per batch or snapshot. Where Delta Lake is
-available the same merge is a ``MERGE INTO`` on the raw key.
+"""Incremental cleansing: raw orders are cleaned as their files land and merged
+into the cleaned table by raw key.
+
+A file stream reads what has landed since the last run. Its checkpoint records
+which files are done, so rows count once whatever their arrival time says, and
+a stopped run resumes where it was. Every raw row becomes a change: its cleaned
+row, or a deletion marker when it fails validation. Spark's file sink appends
+each batch of changes exactly once. Reading the table keeps, per raw key, the
+change of the latest raw copy, so a late older copy never replaces a newer one
+or brings a deleted key back.
 """
 
 from __future__ import annotations
 
-import datetime as _dt
 import os
-import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from orderlake.operators import cleanse
 from orderlake.operators.cleanse import DEFAULT_RULES, CleansingRules
 from orderlake.schemas import CLEAN_COLUMNS, CLEAN_ORDERS
-from orderlake.sources.layers import ensure_checkpoint_dir
+from orderlake.streaming.landing import read_landing, start_append
 
 KEY_COLUMNS = ("order_id", "customer_id", "_raw_order_date")
-HIDDEN_COLUMNS = ("_raw_order_date", "_ingested_at")
+#: The raw date text completes the key; the rest of the raw row decides which
+#: copy of a key is the latest, as it does when a whole table is cleaned.
+HIDDEN_COLUMNS = ("_raw_order_date", "_order")
 
 
 class IncrementalCleaner:
+    """The cleaned table under ``root``, brought up to date by ``run``."""
+
     def __init__(self, spark: SparkSession, root: str, rules: CleansingRules = DEFAULT_RULES):
         self.spark = spark
-        self.root = root
         self.rules = rules
         self.changes = os.path.join(root, "changes")
-        self.commits = os.path.join(root, "commits")
-        self.snapshots = os.path.join(root, "snapshots")
-        self.snapshot_commits = os.path.join(root, "snapshot_commits")
-        ensure_checkpoint_dir(spark)
-
-    def _commit_log(self) -> DataFrame | None:
-        """One row per committed batch (its latest commit), or None before the first."""
-        try:
-            log = self.spark.read.parquet(self.commits)
-        except AnalysisException:
-            return None
-        latest = Window.partitionBy("batch").orderBy(F.col("committed_at").desc(), F.col("attempt").desc())
-        return log.withColumn("_n", F.row_number().over(latest)).filter(F.col("_n") == 1).drop("_n")
-
-    def _committed(self) -> tuple[int, _dt.datetime | None]:
-        log = self._commit_log()
-        if log is None:
-            return 0, None
-        row = log.agg(F.max("batch").alias("batch"), F.max("high").alias("high")).first()
-        return (row["batch"] or 0), row["high"]
-
-    def run(self, raw: DataFrame, span: _dt.timedelta | None = None) -> int:
-        """Process the next batch of unprocessed raw rows; returns its row count
-        (0 when nothing is new, in which case nothing is written)."""
-        last_batch, high = self._committed()
-        pending = raw if high is None else raw.filter(F.col("ingested_at") > F.lit(high))
-        bounds = pending.agg(F.min("ingested_at").alias("lo"), F.max("ingested_at").alias("hi")).first()
-        if bounds["lo"] is None:
-            return 0
-        upper = bounds["hi"] if span is None else min(bounds["hi"], bounds["lo"] + span)
-        batch = pending.filter(F.col("ingested_at") <= F.lit(upper))
-        batch_id = last_batch + 1
-        attempt = uuid.uuid4().hex
-        folder = os.path.join(self.changes, f"batch={batch_id}", f"attempt={attempt}")
-        self._change_set(batch).write.parquet(folder)
-        rows = self.spark.read.parquet(folder).count()
-        commit = self.spark.createDataFrame(
-            [(batch_id, attempt, bounds["lo"], upper, rows, _dt.datetime.now(_dt.timezone.utc))],
-            "batch int, attempt string, low timestamp, high timestamp, changes long, committed_at timestamp",
-        )
-        commit.write.mode("append").partitionBy("batch").parquet(self.commits)
-        return rows
-
-    def run_all(
-        self,
-        raw: DataFrame,
-        span: _dt.timedelta | None = None,
-        max_runs: int = 10_000,
-        compact_every: int | None = None,
-    ) -> int:
-        """Run batches until nothing is new, compacting after every
-        ``compact_every`` batches when given; returns the number of batches run."""
-        runs = 0
-        while runs < max_runs and self.run(raw, span) > 0:
-            runs += 1
-            if compact_every and runs % compact_every == 0:
-                self.compact()
-        return runs
-
-    def _latest_snapshot(self) -> tuple[int, str | None]:
-        """(batch number, attempt) of the latest complete snapshot; (0, None) when none."""
-        try:
-            marks = self.spark.read.parquet(self.snapshot_commits)
-        except AnalysisException:
-            return 0, None
-        row = marks.orderBy(F.col("upto").desc(), F.col("committed_at").desc()).select("upto", "attempt").first()
-        return (0, None) if row is None else (row["upto"], row["attempt"])
-
-    def _snapshot(self) -> int:
-        """Batch number of the latest complete snapshot (0 when none)."""
-        return self._latest_snapshot()[0]
-
-    def compact(self) -> int:
-        """Write the merged table as of the last committed batch as a snapshot;
-        returns that batch number. The snapshot is marked complete only after
-        it is written, so a stopped compaction is ignored by readers and
-        redone by the next one in a new attempt folder."""
-        last_batch, _ = self._committed()
-        if last_batch == 0 or self._snapshot() == last_batch:
-            return last_batch
-        current = self._merged(last_batch).filter(~F.col("_deleted"))
-        attempt = uuid.uuid4().hex
-        current.write.parquet(os.path.join(self.snapshots, f"upto={last_batch}", f"attempt={attempt}"))
-        mark = self.spark.createDataFrame(
-            [(last_batch, attempt, _dt.datetime.now(_dt.timezone.utc))],
-            "upto int, attempt string, committed_at timestamp",
-        )
-        mark.write.mode("append").partitionBy("upto").parquet(self.snapshot_commits)
-        return last_batch
-
-    def _merged(self, last_batch: int) -> DataFrame:
-        """Latest change per raw key among the latest snapshot and the change
-        sets committed after it, up to ``last_batch``; deletions still marked.
-
-        Only the committed attempt of each batch is read: a semi-join with the
-        commit log (one row per batch), which Spark broadcasts while it is
-        small."""
-        base, base_attempt = self._latest_snapshot()
-        changes = self.spark.read.option("basePath", self.changes).parquet(self.changes)
-        committed = self._commit_log().select("batch", "attempt")
-        recent = (
-            changes.filter((F.col("batch") > base) & (F.col("batch") <= last_batch))
-            .join(committed, ["batch", "attempt"], "left_semi")
-            .drop("batch", "attempt")
-        )
-        if base:
-            path = os.path.join(self.snapshots, f"upto={base}", f"attempt={base_attempt}")
-            recent = self.spark.read.parquet(path).unionByName(recent)
-        return cleanse.deduplicate(recent, keys=list(KEY_COLUMNS), order_by="_ingested_at")
-
-    def _change_set(self, batch: DataFrame) -> DataFrame:
-        """Latest copy per raw key in the batch, cleaned, or marked deleted."""
-        survivors = cleanse.dedupe_raw(batch, self.rules).withColumns(
-            {"_raw_order_date": F.col("order_date"), "_ingested_at": F.col("ingested_at")}
-        )
-        classified = cleanse.classify_deduplicated(survivors, self.rules).checkpoint()
+        self.checkpoint = os.path.join(root, "checkpoint")
+
+    def run(self, landing_folder: str, file_glob: str | None = None, max_files_per_trigger: int | None = None) -> None:
+        """Process every raw order file that no earlier run has processed.
+        Without new files the table stays as it is."""
+        raw = read_landing(self.spark, landing_folder, file_glob=file_glob, max_files_per_trigger=max_files_per_trigger)
+        start_append(self._changes(raw), self.changes, self.checkpoint, available_now=True).awaitTermination()
+
+    def _changes(self, raw: DataFrame) -> DataFrame:
+        """Each raw row cleaned, or marked as a deletion."""
+        others = [c for c in raw.columns if c not in (*self.rules.key, "ingested_at")]
+        hidden = {"_raw_order_date": F.col("order_date"), "_order": F.struct("ingested_at", *others)}
+        classified = cleanse.classify_deduplicated(raw.withColumns(hidden), self.rules)
         kept = classified.filter(F.col("reject_reason").isNull()).drop("reject_reason")
-        cleaned = cleanse.cleanse_deduplicated(kept, self.rules, keep=HIDDEN_COLUMNS).withColumn(
-            "_deleted", F.lit(False)
-        )
-        deleted = classified.filter(F.col("reject_reason").isNotNull()).select(
-            *[
-                F.lit(None).cast(f.dataType).alias(f.name)
-                for f in CLEAN_ORDERS.fields
-                if f.name not in ("order_id", "customer_id")
-            ],
-            "order_id",
-            "customer_id",
-            *HIDDEN_COLUMNS,
-            F.lit(True).alias("_deleted"),
-        )
+        cleaned = cleanse.cleanse_deduplicated(kept, self.rules, keep=HIDDEN_COLUMNS).withColumn("_deleted", F.lit(False))
+        empty = [F.lit(None).cast(f.dataType).alias(f.name) for f in CLEAN_ORDERS.fields if f.name not in KEY_COLUMNS]
+        deleted = classified.filter(F.col("reject_reason").isNotNull())
+        deleted = deleted.select(*empty, *KEY_COLUMNS, "_order", F.lit(True).alias("_deleted"))
         return cleaned.unionByName(deleted)
 
     def read(self) -> DataFrame:
-        """The cleaned table as of the last committed batch."""
-        last_batch, _ = self._committed()
-        return self._merged(last_batch).filter(~F.col("_deleted")).select(*CLEAN_COLUMNS)
+        """The cleaned table as of the last run."""
+        changes = self.spark.read.parquet(self.changes)
+        latest = cleanse.deduplicate(changes, keys=list(KEY_COLUMNS), order_by="_order")
+        return latest.filter(~F.col("_deleted")).select(*CLEAN_COLUMNS)

@@ -454,16 +454,10 @@ def layer_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.layer_row_counts(spark, layout)
 
 
-# Arrival-time span of one incremental batch when replaying a whole table.
-INCREMENTAL_SPAN = _dt.timedelta(days=90)
-# Batches between compactions of the incremental table.
-INCREMENTAL_COMPACT_EVERY = 4
-
-
 def incremental_clean_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay raw orders through the incremental cleaner batch by batch."""
+    """Clean the raw order files that have landed and merge them into the cleaned table."""
     cleaner = IncrementalCleaner(spark, new_run_dir(spark, "incremental_clean_orders"))
-    cleaner.run_all(_raw(spark, data_dir), INCREMENTAL_SPAN, compact_every=INCREMENTAL_COMPACT_EVERY)
+    cleaner.run(data_dir, file_glob="raw_orders.parquet")
     return cleaner.read()
 
 

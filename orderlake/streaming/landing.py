@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -39,11 +41,12 @@ def read_landing(
 ) -> DataFrame:
     """Parquet files arriving in ``folder`` as a stream, under an explicit schema.
 
-    ``file_glob`` selects the files of one table when a folder holds several.
+    ``file_glob`` names one table when a folder holds several: a single file
+    or a folder of part files. Reading it as a pattern lets Spark take either.
     """
     reader = spark.readStream.schema(schema)
     if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
+        folder = os.path.join(folder, f"{file_glob[:-1]}[{file_glob[-1]}]")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder)

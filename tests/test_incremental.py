@@ -1,5 +1,5 @@
-"""Incremental cleansing ends equal to the latest-survivor cleansing, and
-survives stops without loss or double counting."""
+"""Incremental cleansing ends equal to cleansing the whole table at once,
+whatever the order in which files land, and processes every file once."""
 
 import datetime as dt
 import os
@@ -11,70 +11,46 @@ from orderlake.sources.tables import read_raw_orders
 from .helpers import assert_same_rows, spark_rows
 from .rows import raw_frame
 
+T1, T2, T3 = dt.datetime(2024, 1, 1), dt.datetime(2024, 3, 1), dt.datetime(2024, 5, 1)
+
+
+def order(order_id, at, **values):
+    return dict(order_id=order_id, customer_id="c", order_date="2024-01-01", ingested_at=at) | values
+
 
 def without_time(df):
     return df.drop("processed_timestamp")
 
 
-def test_batches_equal_whole_table(spark, data_root, tmp_path):
+def test_parts_landing_in_any_order_equal_the_whole_table(spark, data_root, tmp_path):
     raw = read_raw_orders(spark, os.path.join(data_root, "odd"))
+    landing = str(tmp_path / "landing")
     cleaner = IncrementalCleaner(spark, str(tmp_path / "table"))
-    runs = cleaner.run_all(raw, dt.timedelta(days=120))
-    assert runs > 3
-    expected = cleanse.clean_orders(raw)
-    assert_same_rows(spark_rows(without_time(cleaner.read())), spark_rows(without_time(expected)))
+    for part in (2, 0, 1):  # arrival times of later parts are equal, earlier and later
+        raw.where(f"pmod(xxhash64(phone, status), 3) = {part}").write.mode("append").parquet(landing)
+        cleaner.run(landing)
+    assert_same_rows(spark_rows(without_time(cleaner.read())), spark_rows(without_time(cleanse.clean_orders(raw))))
     before = spark_rows(cleaner.read())
-    assert cleaner.run(raw) == 0
+    cleaner.run(landing)
     assert spark_rows(cleaner.read()) == before
 
 
-def test_later_invalid_copy_removes_key_and_stop_is_recovered(spark, tmp_path):
-    t1, t2, t3 = dt.datetime(2024, 1, 1), dt.datetime(2024, 3, 1), dt.datetime(2024, 5, 1)
-    first = [
-        dict(order_id="a", customer_id="c", order_date="2024-01-01", status="Pending", ingested_at=t1),
-        dict(order_id="b", customer_id="c", order_date="2024-01-01", status="Pending", ingested_at=t1),
-    ]
-    later = [
-        dict(order_id="a", customer_id="c", order_date="2024-01-01", status="Delivered", ingested_at=t2),
-        dict(order_id="b", customer_id="c", order_date="2024-01-01", email="broken", ingested_at=t3),
-    ]
+def test_late_older_copies_change_nothing(spark, tmp_path):
+    landing = str(tmp_path / "landing")
     cleaner = IncrementalCleaner(spark, str(tmp_path / "table"))
-    assert cleaner.run(raw_frame(spark, first)) == 2
-    raw = raw_frame(spark, first + later)
-    # A run that stops after writing its change set but before its commit.
-    cleaner._change_set(raw.filter("ingested_at > '2024-02-01'")).write.parquet(
-        os.path.join(cleaner.changes, "batch=2", "attempt=stopped")
-    )
-    assert {r["order_id"] for r in cleaner.read().collect()} == {"a", "b"}
-    cleaner.run_all(raw, dt.timedelta(days=30))
-    got = {(r["order_id"], r["status"]) for r in cleaner.read().collect()}
-    assert got == {("a", "Delivered")}
-
-
-def test_compaction_keeps_the_table_and_ignores_unfinished_snapshots(spark, data_root, tmp_path):
-    raw = read_raw_orders(spark, os.path.join(data_root, "odd"))
-    plain = IncrementalCleaner(spark, str(tmp_path / "plain"))
-    plain.run_all(raw, dt.timedelta(days=120))
-    compacted = IncrementalCleaner(spark, str(tmp_path / "compacted"))
-    runs = compacted.run_all(raw, dt.timedelta(days=120), compact_every=2)
-    assert compacted._snapshot() == runs - runs % 2 and compacted._snapshot() > 0
-    expected = spark_rows(without_time(plain.read()))
-    assert_same_rows(spark_rows(without_time(compacted.read())), expected)
-    assert compacted.compact() == runs
-    assert_same_rows(spark_rows(without_time(compacted.read())), expected)
-    # A compaction that stopped before marking its snapshot complete is not read.
-    spark.createDataFrame([], plain.read().schema).write.parquet(
-        os.path.join(plain.snapshots, f"upto={runs}", "attempt=stopped")
-    )
-    assert_same_rows(spark_rows(without_time(plain.read())), expected)
+    raw_frame(spark, [order("a", T2, status="Delivered"), order("b", T3, email="broken")]).write.parquet(landing)
+    cleaner.run(landing)
+    late = [order("a", T1, status="Pending"), order("b", T1), order("c", T2), order("d", T1)]
+    raw_frame(spark, late).write.mode("append").parquet(landing)
+    cleaner.run(landing)
+    assert {(r.order_id, r.status) for r in cleaner.read().collect() if r.order_id in "ab"} == {("a", "Delivered")}
+    assert {r.order_id for r in cleaner.read().collect()} == {"a", "c", "d"}
 
 
-def test_snapshot_then_later_deletion(spark, tmp_path):
-    t1, t2 = dt.datetime(2024, 1, 1), dt.datetime(2024, 3, 1)
-    first = [dict(order_id="a", customer_id="c", order_date="2024-01-01", ingested_at=t1)]
-    later = [dict(order_id="a", customer_id="c", order_date="2024-01-01", email="broken", ingested_at=t2)]
+def test_later_invalid_copy_removes_the_key(spark, tmp_path):
+    landing = str(tmp_path / "landing")
     cleaner = IncrementalCleaner(spark, str(tmp_path / "table"))
-    cleaner.run(raw_frame(spark, first))
-    assert cleaner.compact() == 1
-    cleaner.run(raw_frame(spark, first + later))
+    for row in (order("a", T1), order("a", T2, email="broken")):
+        raw_frame(spark, [row]).write.mode("append").parquet(landing)
+        cleaner.run(landing)
     assert cleaner.read().count() == 0

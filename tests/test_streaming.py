@@ -5,6 +5,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from orderlake.plans import queries
 from orderlake.operators import cleanse, feed, marts, synth
 from orderlake.schemas import CLEAN_ORDERS, ORDER_FEED, RAW_ORDERS
 from orderlake.sources.tables import read_order_feed
@@ -135,3 +136,22 @@ def test_late_order_moves_cohort_earlier(spark, tmp_path):
     assert refresh() == [("2024-05", "2024-05", 1, 10)]
     march.write.parquet(str(table / "part-march"))
     assert refresh() == [("2024-03", "2024-03", 1, 5), ("2024-03", "2024-05", 1, 10)]
+
+
+def test_streams_read_tables_stored_as_folders(spark, data_root, tmp_path):
+    source = os.path.join(data_root, "sf0.001")
+    for name in ("raw_orders", "order_feed"):
+        spark.read.parquet(f"{source}/{name}.parquet").repartition(3).write.parquet(str(tmp_path / f"{name}.parquet"))
+    for stream in (
+        queries.streaming_ingest_orders,
+        queries.streaming_feed_ingest,
+        queries.streaming_clean_orders,
+        queries.streaming_daily_sales,
+        queries.streaming_status_summary,
+        queries.streaming_quality_dashboard,
+        queries.streaming_cohort_analysis,
+        queries.streaming_feed_channel_quality,
+    ):
+        assert stream(spark, str(tmp_path)).count() > 0
+    landed = queries.streaming_ingest_orders(spark, str(tmp_path)).count()
+    assert landed == spark.read.parquet(f"{source}/raw_orders.parquet").count()
