@@ -136,8 +136,10 @@ def is_negative(column: str | Column) -> Column:
 
 
 def magnitude_or(column: str | Column, default: int) -> Column:
-    """The absolute value; NULL gives ``default``."""
-    return F.coalesce(F.abs(_as_col(column)), F.lit(default))
+    """The absolute value; NULL, and the smallest value of the type, which has
+    no positive counterpart, give ``default``."""
+    c = _as_col(column)
+    return F.coalesce(F.when(c < 0, F.try_subtract(F.lit(0), c)).otherwise(c), F.lit(default))
 
 
 def repair_non_positive(df: DataFrame, column: str = "quantity", default: int = 1) -> DataFrame:

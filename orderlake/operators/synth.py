@@ -49,13 +49,8 @@ def _every(n: int) -> Column:
 
 
 def synthesize_orders(orders: DataFrame, seed: int, as_of: _dt.date, key: str = "o_orderkey") -> DataFrame:
-    """Clean base rows, one per row of ``orders``.
-
-    ``orders`` is a table read or a range, which yields the same rows in the
-    same order on every evaluation, so its numbering needs no materialized
-    copy.
-    """
-    numbered = global_row_number(orders.select(key), [F.col(key).asc()], "i", materialize=False)
+    """Clean base rows, one per row of ``orders``."""
+    numbered = global_row_number(orders.select(key), [F.col(key).asc()], "i")
 
     def d(field: str, m: int) -> Column:
         return draw(seed, field, "i", m)
@@ -181,8 +176,6 @@ def build_raw(spark, n: int, seed: int, as_of: _dt.date) -> DataFrame:
 SHARED_STATUSES = STATUSES
 # Payment methods indexed by o_orderkey % 7.
 SHARED_PAYMENT_METHODS = PAYMENT_METHODS
-# Part keys below this bound name the products (p_partkey = o_orderkey % 199).
-PRODUCT_KEYS = 199
 NATION_COUNT = 25
 
 
@@ -190,9 +183,9 @@ def dirty_orders_from_shared(orders: DataFrame, part: DataFrame, nation: DataFra
     """Dirty raw orders from the shared ``orders``, ``part`` and ``nation``
     tables by integer rules only, so any engine can build the same rows.
 
-    Products come from the 199 lowest part keys and cities from the 25
-    nations: both lookup sides are bounded by those constants, so they are
-    broadcast whatever the data size.
+    Order k takes the product of part k modulo the number of parts, so every
+    part is used, and the join is left to Spark's size checks. Cities come from
+    the 25 nations, which are broadcast whatever the data size.
     """
     k, c = F.col("o_orderkey"), F.col("o_custkey")
     d = F.to_date(F.col("o_orderdate"))
@@ -200,15 +193,15 @@ def dirty_orders_from_shared(orders: DataFrame, part: DataFrame, nation: DataFra
     def hit(n: int) -> Column:
         return k % n == 0
 
-    products = part.filter(F.col("p_partkey") < PRODUCT_KEYS).select(
+    products = part.select(
         F.col("p_partkey").alias("_pk"), F.col("p_name").alias("product_name")
     )
     cities = nation.select(F.col("n_nationkey").cast("bigint").alias("_nk"), F.col("n_name").alias("_city"))
     base = orders.select(
         k.alias("o_orderkey"), c.alias("o_custkey"), d.alias("_d"), F.col("o_totalprice"),
-        (k % PRODUCT_KEYS).alias("_pk"), ((k + c) % NATION_COUNT).alias("_nk"),
+        (k % part.select(F.count(F.lit(1))).scalar()).alias("_pk"), ((k + c) % NATION_COUNT).alias("_nk"),
     )
-    joined = base.join(F.broadcast(products), "_pk", "left").join(F.broadcast(cities), "_nk", "left")
+    joined = base.join(products, "_pk", "left").join(F.broadcast(cities), "_nk", "left")
     k, c, d = F.col("o_orderkey"), F.col("o_custkey"), F.col("_d")
     r3 = k % 3
     order_date = (

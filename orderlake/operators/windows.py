@@ -22,7 +22,7 @@ def rank_within(df: DataFrame, measure: str, within: str, name: str = "revenue_r
 
 
 def global_row_number(
-    df: DataFrame, order: Sequence[Column], name: str, materialize: bool = True
+    df: DataFrame, order: Sequence[Column], name: str
 ) -> DataFrame:
     """Gap-free 1-based position (bigint) of each row in the total order ``order``.
 
@@ -37,10 +37,7 @@ def global_row_number(
     The range bounds are sampled from the input, so the counts and the
     positions must come from one evaluation of it: the numbered ranges are
     checkpointed into the session's checkpoint folder, and both read that
-    copy. ``materialize=False`` skips the copy for an input that is read the
-    same way every time (a table scan); an input made by a shuffle (an
-    aggregate) can hold its rows in another order on a second evaluation and
-    be split differently.
+    copy. A second evaluation could split the rows differently.
     """
     ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
     numbered = ranged.select(
@@ -48,9 +45,8 @@ def global_row_number(
         F.spark_partition_id().alias("_range"),
         F.monotonically_increasing_id().alias("_id"),
     )
-    if materialize:
-        ensure_checkpoint_dir(df.sparkSession)
-        numbered = numbered.checkpoint()
+    ensure_checkpoint_dir(df.sparkSession)
+    numbered = numbered.checkpoint()
     local = F.col("_id") - F.shiftleft(F.col("_range").cast("bigint"), 33)
     sizes = numbered.groupBy("_range").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.withColumn(
@@ -84,19 +80,15 @@ def period_growth(
     w = Window.orderBy(F.col(period).asc())
     prev = F.lag(F.col(measure)).over(w)
     out = df.withColumn(prev_name, prev)
-    p = F.col(prev_name)
-    growth = F.when(
-        p.isNotNull() & (p != 0),
-        F.round((F.col(measure) - p) / p * F.lit(100), 2),
-    )
+    growth = percent(F.col(measure) - F.col(prev_name), F.col(prev_name))
     return out.withColumn(growth_name, growth)
 
 
 def share_of_total(df: DataFrame, measure: str, name: str = "percentage") -> DataFrame:
     """Each row's ``measure`` as a rounded percent of the column total.
 
-    The total is a scalar subquery over ``df``; Spark reuses the shuffle that
-    produced ``df`` and no window gathers all rows into one partition.
+    ``df`` is a small aggregate, such as one row per status label, so one
+    window over its rows gives the total without computing ``df`` twice.
     """
-    total = df.select(F.sum(measure)).scalar()
+    total = F.sum(measure).over(Window.partitionBy())
     return df.withColumn(name, percent(F.col(measure), total))

@@ -736,7 +736,8 @@ DIRTY_ORDERS_FROM_SHARED_TABLES_SQL = """
 WITH b AS (
   SELECT o.o_orderkey AS k, o.o_custkey AS c, o.o_orderdate::DATE AS d, o.o_totalprice, p.p_name, n.n_name
   FROM orders o
-  LEFT JOIN (SELECT * FROM part WHERE p_partkey < 199) p ON p.p_partkey = o.o_orderkey % 199
+  CROSS JOIN (SELECT count(*) AS parts FROM part) c
+  LEFT JOIN part p ON p.p_partkey = o.o_orderkey % c.parts
   LEFT JOIN nation n ON n.n_nationkey = (o.o_orderkey + o.o_custkey) % 25)
 SELECT CASE WHEN k % 19 = 0 THEN NULL ELSE printf('ORD%09d', k) END AS order_id,
        printf('CUST%07d', c) AS customer_id,

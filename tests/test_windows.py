@@ -4,6 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from orderlake.operators.cleanse import is_negative, magnitude_or
 from orderlake.operators.windows import global_row_number, share_of_total
 
 
@@ -42,3 +43,19 @@ def test_share_of_total(spark):
     df = spark.createDataFrame([("a", 1), ("b", 2), ("c", 3)], "k string, n long")
     got = {r["k"]: r["pct"] for r in share_of_total(df, "n", "pct").collect()}
     assert got == {"a": 16.67, "b": 33.33, "c": 50.0}
+
+
+def test_numbering_has_no_gaps_without_exchange_reuse(spark, data_root):
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        orders = spark.read.parquet(f"{data_root}/sf0.1/orders.parquet").select("o_orderkey")
+        row = global_row_number(orders, [F.col("o_orderkey").asc()], "i").agg(F.count("i"), F.countDistinct("i"), F.min("i"), F.max("i")).first()
+        assert row[0] == row[1] == row[3] and row[2] == 1
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
+
+
+def test_smallest_amount_is_a_refund_without_amount(spark):
+    df = spark.createDataFrame([(-(2**31),), (-5,), (7,), (None,)], "amount int")
+    rows = df.select(is_negative("amount"), magnitude_or("amount", 0)).collect()
+    assert [tuple(r) for r in rows] == [(True, 0), (True, 5), (False, 7), (False, 0)]
