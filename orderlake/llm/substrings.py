@@ -10,6 +10,7 @@ texts are counted window by window, which spreads them over all tasks.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -79,26 +80,26 @@ def repeated_windows(texts: DataFrame, length: int) -> DataFrame:
                         continue
                     if copies > 1:
                         sent.add(key)
-                    words = text.encode().split()
+                    words, same = text.encode().split(), defaultdict(list)
                     for p in parts:
                         at, many = p["at"], p["many"]
                         if not p["crowded"]:
-                            rows.append((key, at, p["minimiser"], 0, b" ".join(words[at : at + many + length - 1]), copies))
+                            rows.append((key, [at], p["minimiser"], 0, b" ".join(words[at : at + many + length - 1]), copies))
                             continue
                         for i in range(at, at + many):
-                            digest = xxhash.xxh3_128_digest(b" ".join(words[i : i + length]))
-                            halves = np.frombuffer(digest, dtype=np.int64).tolist()
-                            rows.append((key, i, *halves, None, copies))
+                            same[xxhash.xxh3_128_digest(b" ".join(words[i : i + length]))].append(i)
+                    for digest, places in same.items():
+                        rows.append((key, places, *np.frombuffer(digest, dtype=np.int64).tolist(), None, copies * len(places)))
                 columns = list(zip(*rows)) or [()] * 6
-                types = (pa.binary(), pa.int32(), pa.int64(), pa.int64(), pa.binary(), pa.int64())
+                types = (pa.binary(), pa.list_(pa.int32()), pa.int64(), pa.int64(), pa.binary(), pa.int64())
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=["key", "at", "bucket", "rest", "packed", "copies"])
 
     packed = texts.join(wanted, "key").select("key", "text", "parts", "copies")
-    packed = saved(packed.mapInArrow(pack, "key binary, at int, bucket long, rest long, packed binary, copies long"), "packed-windows")
+    packed = saved(packed.mapInArrow(pack, "key binary, at array<int>, bucket long, rest long, packed binary, copies long"), "packed-windows")
 
     single = packed.where("packed is null")
     often = single.groupBy("bucket", "rest").agg(F.sum("copies").alias("n")).where("n > 1").select("bucket", "rest")
-    crowded = single.join(often, ["bucket", "rest"]).select("key", "at")
+    crowded = single.join(often, ["bucket", "rest"]).select("key", F.explode("at").alias("at"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, held = None, []
@@ -112,7 +113,7 @@ def repeated_windows(texts: DataFrame, length: int) -> DataFrame:
             yield _places(found)
         yield _places(_counted(held, length))
 
-    buckets = packed.where("packed is not null").select("bucket", "key", "at", "packed", "copies")
+    buckets = packed.where("packed is not null").select("bucket", "key", F.col("at")[0].alias("at"), "packed", "copies")
     buckets = buckets.repartition("bucket").sortWithinPartitions("bucket")
     return buckets.mapInArrow(count, "key binary, at int").unionByName(crowded)
 
