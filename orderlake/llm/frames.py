@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from orderlake.sources.layers import new_run_dir
 
-SLICE_BYTES = 4_000_000
+SLICE_BYTES = 500_000
 #: Unicode white space, which separates words for the tokenizers library.
 #: Python's ``str.split`` also splits at the four characters of NOT_WHITE.
 RUN = regex.compile(r"[^\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")

@@ -43,8 +43,8 @@ def line_prints(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray,
     powers[0] = 1
     hashes = mixed(np.add.reduceat(value * np.cumprod(powers, dtype=np.uint64)[place], first))
     prints = np.empty(len(first), dtype=np.int64)
-    for a in range(0, len(first), 20_000):
-        b = min(len(first), a + 20_000)
+    for a in range(0, len(first), 2_000):
+        b = min(len(first), a + 2_000)
         stop = first[b] if b < len(first) else len(value)
         bits = np.unpackbits(value[first[a] : stop].view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
         sums = np.add.reduceat(bits, first[a:b] - first[a], axis=0, dtype=np.int32)

@@ -23,7 +23,7 @@ from orderlake.llm.frames import map_texts, split_runs
 
 CHUNK, OVERLAP = 20_000, 100
 #: Runs of text whose token counts a worker remembers.
-REMEMBERED = 1_000_000
+REMEMBERED = 600_000
 
 
 def token_starts(tokenizer: Tokenizer, text: str, chunk: int = CHUNK, overlap: int = OVERLAP) -> np.ndarray:

@@ -10,7 +10,7 @@ import numpy as np
 WHITE = bytes([9, 10, 11, 12, 13, 32])
 BASE = np.uint64(0x9E3779B97F4A7C15)
 INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
-CHUNK = 1 << 20
+CHUNK = 1 << 18
 _POWERS = np.concatenate([[np.uint64(1)], np.full(CHUNK - 1, BASE)]).cumprod(dtype=np.uint64)
 _INVERSES = np.concatenate([[np.uint64(1)], np.full(CHUNK - 1, INVERSE)]).cumprod(dtype=np.uint64)
 
