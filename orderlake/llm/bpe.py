@@ -23,7 +23,7 @@ from orderlake.llm.frames import map_texts, split_runs
 
 NONE = np.iinfo(np.int64).max
 #: Runs of text whose tokens a worker remembers.
-REMEMBERED = 300_000
+REMEMBERED = 120_000
 #: Below this character every Unicode version agrees on case and letters.
 PLAIN = "ɐ"
 
