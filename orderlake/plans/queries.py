@@ -296,6 +296,11 @@ def cleansing_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.cleansing_funnel(_raw(spark, data_dir))
 
 
+def preview_raw_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Twenty raw orders as they were received, for a first look before cleansing."""
+    return profile.preview(_raw(spark, data_dir), 20)
+
+
 def quantity_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deduplicated rows with a parsed order date whose quantity is zero or negative before repair."""
     return profile.quantity_violations(_raw(spark, data_dir))
