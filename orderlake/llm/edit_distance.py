@@ -45,7 +45,18 @@ def within_edits(a: Sequence, b: Sequence, most: int) -> bool:
 
 def similar(a: str, b: str, least: float, long: int = 20_000) -> bool:
     """Whether 1 - edits / longer length is ``least`` or more. Texts of over
-    ``long`` characters are compared by words instead of characters."""
+    ``long`` characters are compared by words instead of characters.
+
+    Texts with as many words as each other are first compared word by word:
+    replacing the words that differ is one way to edit, so few enough of its
+    edits settle the matter without the distance table."""
     if max(len(a), len(b)) > long:
         a, b = a.split(), b.split()
-    return within_edits(a, b, int((1 - least) * max(len(a), len(b)) + 1e-9))
+        return within_edits(a, b, int((1 - least) * max(len(a), len(b)) + 1e-9))
+    most = int((1 - least) * max(len(a), len(b)) + 1e-9)
+    if abs(len(a) - len(b)) > most:
+        return False
+    left, right = a.split(" "), b.split(" ")
+    if len(left) == len(right) and sum(max(len(x), len(y)) for x, y in zip(left, right) if x != y) <= most:
+        return True
+    return within_edits(a, b, most)

@@ -125,7 +125,11 @@ def _picked(text: pd.Series, lines: pd.Series) -> pd.Series:
     def normal(line: str) -> str:
         return " ".join(line.lower().split())
 
-    return pd.Series([[normal(split[i]) for i in n.tolist()] for split, n in zip(text.str.split("\n"), lines)], dtype=object)
+    def chosen(t: str, numbers: np.ndarray) -> list[str]:
+        split = t.split("\n")
+        return [normal(split[i]) for i in numbers.tolist()]
+
+    return pd.Series([chosen(t, n) for t, n in zip(text, lines)], dtype=object)
 
 
 def repeated_lines(df: DataFrame, bits: int = 3, least: float = 0.8) -> DataFrame:

@@ -136,6 +136,16 @@ def test_edit_distance_equals_the_full_table():
         assert edit_distance.within_edits(a, b, most) == (row[-1] <= most)
 
 
+def test_similarity_of_texts_is_that_of_the_distance_table():
+    draw = random.Random(8)
+    for _ in range(500):
+        a = words(draw, draw.randint(1, 12), 50).split(" ")
+        b = [draw.choice(a) if draw.random() < 0.2 else x for x in a][draw.random() < 0.3 :]
+        a, b = " ".join(a), " ".join(b)
+        most = int(0.2 * max(len(a), len(b)) + 1e-9)
+        assert edit_distance.similar(a, b, 0.8) == edit_distance.within_edits(a, b, most)
+
+
 def test_repeated_lines_keep_their_first_occurrence(spark, odd):
     draw = random.Random(4)
     a, b, c, d = (words(draw, 300, 5000) for _ in range(4))
