@@ -75,40 +75,40 @@ def _verified(rows: DataFrame, bits: int, least: float) -> DataFrame:
 
     references = pivots()
 
-    def links(held: list[tuple[int, int, str]]) -> Iterator[tuple[int, int]]:
-        root = list(range(len(held)))
+    def links(held: list[pa.RecordBatch]) -> pa.RecordBatch:
+        names, prints, line = (np.concatenate([b.column(i).to_numpy() for b in held]) for i in range(3))
+        text = [t for b in held for t in b.column(3).to_pylist()]
+        group = np.cumsum(np.r_[False, names[1:] != names[:-1]])
+        root, found = list(range(len(text))), []
 
         def top(i: int) -> int:
             while root[i] != i:
                 root[i] = i = root[root[i]]
             return i
 
-        prints = np.array([h[0] for h in held], dtype=np.int64).view(np.uint64)
-        for a, b in zip(*(x.tolist() for x in close_pairs(prints, np.zeros(len(held), np.int64), bits, references))):
-            if top(a) != top(b) and similar(held[a][2], held[b][2], least):
+        for a, b in zip(*(x.tolist() for x in close_pairs(prints.view(np.uint64), group, bits, references))):
+            if top(a) != top(b) and similar(text[a], text[b], least):
                 root[top(a)] = top(b)
-                yield held[a][1], held[b][1]
+                found.append((a, b))
+        ends = np.array(found, dtype=np.int64).reshape(-1, 2)
+        return pa.RecordBatch.from_arrays([pa.array(line[ends[:, i]]) for i in (0, 1)], names=["a", "b"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, held = None, []
+        held = []
         for batch in batches:
-            found = []
-            for name, *row in zip(*(c.to_pylist() for c in batch.columns)):
-                if name != current:
-                    found += links(held)
-                    current, held = name, []
-                held.append(row)
-            yield _pairs(found)
-        yield _pairs(list(links(held)))
+            names = batch.column(0).to_numpy()
+            last = int(np.searchsorted(names, names[-1])) if len(names) else 0
+            if last:  # all groups but the last are complete
+                yield links([*held, batch.slice(0, last)])
+                held = []
+            held.append(batch.slice(last))
+        if held:
+            yield links(held)
 
     ordered = rows.select("grp", "fp", "line", "text").repartition("grp").sortWithinPartitions("grp")
     return ordered.mapInArrow(run, "a long, b long")
 
 
-def _pairs(found: list[tuple[int, int]]) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array([x[i] for x in found], pa.int64()) for i in (0, 1)], names=["a", "b"])
-
-
 @F.pandas_udf(T.StringType())
 def _without(text: pd.Series, gone: pd.Series) -> pd.Series:
     def kept(t: str | None, g: np.ndarray | None) -> str | None:
