@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.functions.numbers import percent
-from orderlake.sources.layers import ensure_checkpoint_dir
+from orderlake.sources.layers import saved
 
 
 def rank_within(df: DataFrame, measure: str, within: str, name: str = "revenue_rank") -> DataFrame:
@@ -36,7 +36,7 @@ def global_row_number(
 
     The range bounds are sampled from the input, so the counts and the
     positions must come from one evaluation of it: the numbered ranges are
-    checkpointed into the session's checkpoint folder, and both read that
+    saved in the session's checkpoint folder, and both read that
     copy. A second evaluation could split the rows differently.
     """
     ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
@@ -45,8 +45,7 @@ def global_row_number(
         F.spark_partition_id().alias("_range"),
         F.monotonically_increasing_id().alias("_id"),
     )
-    ensure_checkpoint_dir(df.sparkSession)
-    numbered = numbered.checkpoint()
+    numbered = saved(numbered, "numbered_rows")
     local = F.col("_id") - F.shiftleft(F.col("_range").cast("bigint"), 33)
     sizes = numbered.groupBy("_range").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.withColumn(

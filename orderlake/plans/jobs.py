@@ -6,7 +6,7 @@ the cleaned table.
 Every table is replaced as a whole, and each stage reads only the complete
 output of the stage before it, so a refresh stopped midway is made whole by
 running it again. The cleansing job deduplicates and classifies the raw rows
-once, checkpoints that result to the shared checkpoint folder, and derives the
+once, saves that result in the shared checkpoint folder, and derives the
 cleaned table, the rejected rows and the funnel counts from it.
 """
 
@@ -22,7 +22,7 @@ from orderlake.operators import cleanse, marts, updates
 from orderlake.operators.cleanse import DEFAULT_RULES, CleansingRules
 from orderlake.operators.feed import classify_feed, feed_rows_as_raw, quarantined_messages, valid_messages
 from orderlake.operators.profile import funnel_counts
-from orderlake.sources.layers import CLEANED, MARTS, QUARANTINE, RAW, Layout, ensure_checkpoint_dir, read_layer, write_layer
+from orderlake.sources.layers import CLEANED, MARTS, QUARANTINE, RAW, Layout, read_layer, saved, write_layer
 from orderlake.sources.tables import check_schema
 from orderlake.schemas import ORDER_FEED, RAW_ORDERS, STATUS_UPDATES
 
@@ -82,10 +82,8 @@ def run_cleansing(
     spark: SparkSession, raw: DataFrame, layout: Layout, rules: CleansingRules = DEFAULT_RULES
 ) -> CleansingReport:
     """Write the cleaned table, the rejected rows and the funnel; return the funnel."""
-    ensure_checkpoint_dir(spark)
-    classified = cleanse.classify_deduplicated(
-        cleanse.dedupe_raw(raw, rules, copies_col="_copies"), rules
-    ).checkpoint()
+    deduplicated = cleanse.dedupe_raw(raw, rules, copies_col="_copies")
+    classified = saved(cleanse.classify_deduplicated(deduplicated, rules), "classified_orders")
     kept = classified.filter(F.col("reject_reason").isNull()).drop("reject_reason", "_copies")
     write_layer(cleanse.cleanse_deduplicated(kept, rules), layout, CLEANED, CLEANED_TABLE)
     rejected = classified.filter(F.col("reject_reason").isNotNull()).drop("_copies")
@@ -103,13 +101,11 @@ def ingest_order_feed(spark: SparkSession, feed: DataFrame, layout: Layout) -> F
     the raw layer as raw order rows (with their offset, arrival and channel),
     invalid ones to the quarantine with their reason.
 
-    Each payload is parsed once; the classified messages are checkpointed to
-    the shared checkpoint folder and both tables are written from them. Both
+    Each payload is parsed once; the classified messages are saved in the shared checkpoint folder and both tables are written from them. Both
     tables are replaced as a whole, so a rerun after a stop is safe.
     """
-    ensure_checkpoint_dir(spark)
     checked = check_schema(feed, ORDER_FEED, "order feed")
-    classified = classify_feed(checked).checkpoint()
+    classified = saved(classify_feed(checked), "classified_feed")
     write_layer(valid_messages(classified), layout, RAW, FEED_TABLE)
     write_layer(quarantined_messages(classified), layout, QUARANTINE, FEED_QUARANTINE_TABLE)
     valid = read_layer(spark, layout, RAW, FEED_TABLE).count()

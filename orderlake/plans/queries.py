@@ -1,8 +1,8 @@
 """Named queries over a data folder holding ``raw_orders.parquet``,
 ``order_feed.parquet``, ``status_updates.parquet`` and the shared tables.
 
-Every function takes ``(spark, data_dir)`` and returns a lazy DataFrame over
-the whole input; nothing is collected. Marts are computed from the cleaned
+Every function takes ``(spark, data_dir)`` and returns a DataFrame over the
+whole input. Jobs write their tables first and return what they wrote. Marts are computed from the cleaned
 table that ``clean_orders`` makes, so all of them see the same survivors.
 """
 
@@ -19,7 +19,7 @@ from orderlake.operators.cleanse import DEFAULT_RULES, CleansingRules
 from orderlake.plans import jobs
 from orderlake.plans.incremental import IncrementalCleaner
 from orderlake.schemas import CLEAN_ORDERS, ORDER_FEED
-from orderlake.sources.layers import Layout, ensure_checkpoint_dir, new_run_dir
+from orderlake.sources.layers import CLEANED, QUARANTINE, RAW, Layout, new_run_dir, read_layer, saved
 from orderlake.streaming import clean as stream_clean
 from orderlake.streaming import feed as stream_feed
 from orderlake.streaming import landing
@@ -115,8 +115,11 @@ def add_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleaned order table: every cleansing rule, in order, over the raw orders."""
-    return _clean(spark, data_dir)
+    """The cleaned order table, written by the cleansing job together with the
+    rejected rows and the row counts after each dropping rule."""
+    layout = Layout(new_run_dir(spark, "clean_orders"))
+    jobs.run_cleansing(spark, _raw(spark, data_dir), layout)
+    return read_layer(spark, layout, CLEANED, jobs.CLEANED_TABLE)
 
 
 def clean_orders_latest_survivor(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,8 +139,11 @@ def clean_all_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rejected_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Deduplicated raw rows that cleansing drops, with the first rule each fails."""
-    return cleanse.rejected_orders(_raw(spark, data_dir))
+    """The quarantine table of the cleansing job: deduplicated raw rows that it
+    drops, with the first rule each fails."""
+    layout = Layout(new_run_dir(spark, "rejected_orders"))
+    jobs.run_cleansing(spark, _raw(spark, data_dir), layout)
+    return read_layer(spark, layout, QUARANTINE, jobs.REJECTED_TABLE)
 
 
 # --- row selections ------------------------------------------------------------------
@@ -255,13 +261,18 @@ def quality_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_raw_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw orders under the enforced raw schema, unchanged."""
-    return _raw(spark, data_dir)
+    """The raw layer table, written from the raw orders under the enforced schema."""
+    layout = Layout(new_run_dir(spark, "ingest_raw_orders"))
+    jobs.land_raw_orders(spark, _raw(spark, data_dir), layout)
+    return read_layer(spark, layout, RAW, jobs.RAW_TABLE)
 
 
 def ingest_order_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid JSON feed messages as raw order rows with their offset, arrival and channel."""
-    return feed.parse_order_feed(read_order_feed(spark, data_dir))
+    """The raw layer table of the feed: valid JSON messages as raw order rows
+    with their offset, arrival and channel. Invalid ones go to a quarantine table."""
+    layout = Layout(new_run_dir(spark, "ingest_order_feed"))
+    jobs.ingest_order_feed(spark, read_order_feed(spark, data_dir), layout)
+    return read_layer(spark, layout, RAW, jobs.FEED_TABLE)
 
 
 def feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -278,9 +289,12 @@ def feed_channel_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def apply_status_updates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleaned orders with the latest status change of each order applied."""
-    clean = _clean(spark, data_dir, CleansingRules(survivor_order="ingested_at"))
-    return updates.apply_status_updates(clean, read_status_updates(spark, data_dir))
+    """The cleaned table after the latest status change of each order was merged
+    into it. Updates that match no order go to a quarantine table."""
+    layout = Layout(new_run_dir(spark, "apply_status_updates"))
+    jobs.run_cleansing(spark, _raw(spark, data_dir), layout, CleansingRules(survivor_order="ingested_at"))
+    jobs.merge_status_updates(spark, read_status_updates(spark, data_dir), layout)
+    return read_layer(spark, layout, CLEANED, jobs.CLEANED_TABLE)
 
 
 def orphan_status_updates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -354,11 +368,9 @@ def sales_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mart_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The marts cross-checked; the cleaned table is checkpointed once so the
+    """The marts cross-checked; the cleaned table is saved once so the
     marts and the expected figures all read the same rows."""
-    ensure_checkpoint_dir(spark)
-    clean = _clean(spark, data_dir).checkpoint()
-    return audit.mart_reconciliation(clean)
+    return audit.mart_reconciliation(saved(_clean(spark, data_dir), "reconciled_orders"))
 
 
 # --- generated dirty orders ----------------------------------------------------------------

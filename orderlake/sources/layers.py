@@ -231,13 +231,15 @@ def state_root(spark: SparkSession) -> str:
     return os.path.join(warehouse, "_orderlake_state")
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make ``DataFrame.checkpoint()`` usable, keeping a configured directory."""
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(os.path.join(state_root(spark), "rdd-checkpoints"))
-    return spark.sparkContext.getCheckpointDir()
-
-
 def new_run_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the state root for one run of one job."""
     return os.path.join(state_root(spark), purpose, uuid.uuid4().hex)
+
+
+def saved(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written once as Parquet under the state root and read back:
+    later steps read only the columns they need, and a lost executor costs no
+    recomputation."""
+    path = new_run_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -8,6 +8,7 @@ import os
 from pyspark.sql import functions as F
 
 from orderlake.operators import audit, cleanse, updates
+from orderlake.operators.feed import parse_order_feed
 from orderlake.plans import jobs, queries
 from orderlake.schemas import FEED_ORDERS
 from orderlake.sources.layers import CLEANED, QUARANTINE, RAW, Layout, read_layer
@@ -133,3 +134,24 @@ def test_refresh_with_feed_cleans_both_sources(spark, data_root, tmp_path):
     assert counts["raw_orders"] == raw.count()
     assert counts["orders"] == queries.clean_all_orders(spark, data_dir).count()
     assert counts["orders"] > cleanse.clean_orders(raw).count()
+
+
+def test_queries_that_load_a_layer_write_it(spark, data_root):
+    folder = os.path.join(data_root, "odd")
+    raw = read_raw_orders(spark, folder)
+    expected = {
+        queries.ingest_raw_orders: raw,
+        queries.clean_orders: cleanse.clean_orders(raw),
+        queries.rejected_orders: cleanse.rejected_orders(raw),
+        queries.ingest_order_feed: parse_order_feed(read_order_feed(spark, folder)),
+        queries.apply_status_updates: updates.apply_status_updates(
+            cleanse.clean_orders(raw), read_status_updates(spark, folder)
+        ),
+    }
+    for query, rows in expected.items():
+        written = query(spark, folder)
+        assert all(f"/{query.__name__}/" in f for f in written.inputFiles())
+        columns = [c for c in rows.columns if c != "processed_timestamp"]
+        assert written.columns == rows.columns
+        assert written.select(columns).exceptAll(rows.select(columns)).isEmpty()
+        assert written.count() == rows.count()
