@@ -67,6 +67,7 @@ def repeated_windows(texts: DataFrame, length: int) -> DataFrame:
     found = found.groupBy("key", "at", "many", "minimiser").agg(F.count(F.lit(1)).alias("copies"))
     found = saved(found, "super-k-mers")
     shared = found.groupBy("minimiser").agg(F.sum("copies").alias("n"), F.count(F.lit(1)).alias("texts")).where("n > 1")
+    shared = saved(shared, "shared-minimisers")  # Spark divides a hot key only where both sides of a join come from plain shuffles
     part = F.struct("at", "many", "minimiser", (F.col("texts") > CROWDED).alias("crowded"))
     wanted = found.join(shared, "minimiser").groupBy("key").agg(F.collect_list(part).alias("parts"), F.max("copies").alias("copies"))
 
@@ -99,7 +100,7 @@ def repeated_windows(texts: DataFrame, length: int) -> DataFrame:
 
     single = packed.where("packed is null")
     often = single.groupBy("bucket", "rest").agg(F.sum("copies").alias("n")).where("n > 1").select("bucket", "rest")
-    crowded = single.join(often, ["bucket", "rest"]).select("key", F.explode("at").alias("at"))
+    crowded = single.join(saved(often, "repeated-windows"), ["bucket", "rest"], "left_semi").select("key", F.explode("at").alias("at"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, held = None, []
