@@ -30,6 +30,8 @@ CROWDED = 500
 def _super_kmers(texts: list[bytes], length: int) -> tuple[np.ndarray, ...]:
     """Text, first window, number of windows and minimiser of each super-k-mer."""
     words = find_words(texts)
+    if len(words.starts) < length:
+        return tuple(np.empty(0, np.int64) for _ in range(4))
     gram = min(GRAM, length)
     grams = windows(words.hashes(), gram)
     reach = length - gram + 1

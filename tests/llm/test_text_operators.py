@@ -227,6 +227,12 @@ def test_repeated_passages_are_removed_as_by_brute_force(spark, monkeypatch, cro
         assert (got[i].n_words, got[i].n_removed, got[i].kept) == (len(w), len(gone), kept)
 
 
+def test_single_short_texts_have_windows_only_from_the_full_length_on():
+    for count in range(38):
+        owner, at, many, _ = substrings._super_kmers([words(random.Random(count), count).encode()], 35)
+        assert many.sum() == max(0, count - 34) and len(owner) == len(at) == len(many)
+
+
 def test_quality_is_learned_from_labels_that_are_not_held_out(spark, odd):
     draw = random.Random(9)
     texts = [words(draw, 150) if i % 3 else words(draw, 150).upper().replace(" ", "!! ") for i in range(240)]
