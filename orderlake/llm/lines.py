@@ -1,10 +1,10 @@
 """Removal of lines that occur more than once, also with small changes.
 
-Lines are normalised to their lower-cased words. Equal lines are combined
-first. The SimHash fingerprints of the rest meet in groups that agree on
-blocks of bits; lines whose fingerprints differ in few bits are then compared
-by edit similarity, and similar lines form classes. The first line of each
-class stays where it is and all others go.
+Lines are normalised to their lower-cased words, and each gets a set of MinHash
+keys, which two lines share with a likelihood that grows with their common
+words. Long words weigh more than short ones, as they do in the edit distance.
+Lines that share a key are compared by edit similarity, and similar lines form
+classes. The first line of each class stays where it is and all others go.
 """
 
 from __future__ import annotations
@@ -14,24 +14,35 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orderlake.llm.decontaminate import BETWEEN
 from orderlake.llm.edit_distance import similar
 from orderlake.llm.frames import components, saved, slices
-from orderlake.llm.near_bits import candidate_groups, close_pairs, flattened, joined, pivots
-from orderlake.llm.words import BASE, INVERSE, find_words, mixed
+from orderlake.llm.words import BASE, find_words, mixed
 
 _LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], dtype=np.uint8)
 
 
-def line_prints(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Text, line number, hash and SimHash of every line that has a word."""
+#: Smallest hashes of a line, in 4 rows of 11. A key is made of one from each
+#: row: those of a column, or of a diagonal, so two keys share one at most.
+#: Where a fifth of a line's letters is in other words, two thirds of the hashes
+#: agree, and with them one of the 22 keys in 98 of 100 cases or more.
+ROWS, COLUMNS = 4, 11
+_SEEDS = np.random.default_rng(11).integers(0, 1 << 63, ROWS * COLUMNS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_KEYS = np.array([[r * COLUMNS + (c + r * shift) % COLUMNS for r in range(ROWS)] for shift in (0, 1) for c in range(COLUMNS)])
+#: Lines compared in one task at a time. A larger group is cut into parts, and
+#: every two parts are compared.
+MOST = 4096
+
+
+def line_keys(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Text, line number, hash and MinHash keys of every line that has a word."""
     words = find_words(texts, BETWEEN)
     if not len(words.starts):
-        return tuple(np.empty(0, t) for t in (np.int64, np.int64, np.int64, np.int64))
+        return *(np.empty(0, np.int64) for _ in range(3)), np.empty((0, len(_KEYS)), np.int32)
     owner, value = words.owner(), words.hashes(_LOWER[words.data])
     breaks = np.flatnonzero(words.data == 10)
     begins = np.cumsum([1, *(len(t) + 1 for t in texts)])[:-1]
@@ -42,54 +53,61 @@ def line_prints(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray,
     powers = np.full(int(size.max()), BASE)
     powers[0] = 1
     hashes = mixed(np.add.reduceat(value * np.cumprod(powers, dtype=np.uint64)[place], first))
-    prints = np.empty(len(first), dtype=np.int64)
-    for a in range(0, len(first), 2_000):
-        b = min(len(first), a + 2_000)
+    share = 1 / (words.ends - words.starts)
+    keys = np.empty((len(first), len(_KEYS)), dtype=np.int32)
+    for a in range(0, len(first), 500):
+        b = min(len(first), a + 500)
         stop = first[b] if b < len(first) else len(value)
-        bits = np.unpackbits(value[first[a] : stop].view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
-        sums = np.add.reduceat(bits, first[a:b] - first[a], axis=0, dtype=np.int32)
-        prints[a:b] = np.packbits(2 * sums > size[a:b, None], axis=1, bitorder="little").view(np.int64)[:, 0]
-    return owner[first], number[first], hashes.view(np.int64), prints
-
-
-def _close_members(groups: DataFrame, bits: int) -> DataFrame:
-    """``grp`` and ``fp`` of the fingerprints that have a close one in their group."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        references = pivots()
-        for batch in batches:
-            values, group = flattened(batch.column(0))
-            root = joined(len(values), *close_pairs(values.view(np.uint64), group, bits, references))
-            names = np.zeros(len(values), dtype=np.uint64)
-            np.add.at(names, root, mixed(values.view(np.uint64)))
-            shared = np.bincount(root, minlength=len(root))[root] > 1
-            yield pa.RecordBatch.from_arrays([pa.array(names[root][shared].view(np.int64)), pa.array(values[shared])], names=["grp", "fp"])
-
-    return groups.mapInArrow(run, "grp long, fp long").distinct()
-
-
-def _verified(rows: DataFrame, bits: int, least: float) -> DataFrame:
-    """Links between the lines of each group (grp, fp, line, text) whose
-    fingerprints are close and whose texts are similar. Lines that are linked
-    already, directly or in steps, are not compared again."""
-
-    references = pivots()
+        part, weight, at = value[first[a] : stop], share[first[a] : stop], first[a:b] - first[a]
+        least = np.array([np.minimum.reduceat(part * seed * weight, at) for seed in _SEEDS]).view(np.uint64)
+        total = np.zeros((len(_KEYS), b - a), dtype=np.uint64)
+        for row in _KEYS.T:
+            total = total * BASE + mixed(least)[row]
+        keys[a:b] = (mixed(total) >> np.uint64(32)).astype(np.uint32).view(np.int32).T
+    return owner[first], number[first], hashes.view(np.int64), keys
+
+
+def _candidates(lines: DataFrame) -> DataFrame:
+    """``grp`` and ``line`` of the different lines that share a key. Keys with
+    the same lines make one group."""
+    keyed = lines.select("line", F.posexplode("keys").alias("place", "key"))
+    groups = keyed.groupBy("place", "key").agg(F.collect_set("line").alias("members")).where(F.size("members") > 1)
+    groups = groups.select(F.array_sort("members").alias("members")).distinct()
+    half = MOST // 2
+    parts = F.ceil(F.size("members") / half).cast("int")
+
+    def part(i: Column) -> Column:
+        return F.slice("members", (i - 1) * half + 1, half)
+
+    pairs = F.flatten(F.transform(F.sequence(F.lit(1), parts - 1), lambda i: F.transform(F.sequence(i + 1, parts), lambda j: F.concat(part(i), part(j)))))
+    members = F.explode(F.when(F.size("members") > MOST, pairs).otherwise(F.array("members")))
+    return groups.select(members.alias("members")).select(F.xxhash64("members").alias("grp"), F.explode("members").alias("line"))
+
+
+def _linked(texts: list[str], least: float) -> Iterator[tuple[int, int]]:
+    """Links that join all texts that are similar, directly or in steps. A
+    text is compared with a class only until one of its members is similar."""
+    classes: list[list[int]] = []
+    for i, text in enumerate(texts):
+        own, others = [i], []
+        for members in classes:
+            near = next((j for j in members if similar(texts[j], text, least)), None)
+            if near is None:
+                others.append(members)
+            else:
+                yield near, i
+                own = members + own if len(members) > len(own) else own + members
+        classes = [own, *others]
+
+
+def _verified(rows: DataFrame, least: float) -> DataFrame:
+    """Links between the similar lines of each group (grp, line, text)."""
 
     def links(held: list[pa.RecordBatch]) -> pa.RecordBatch:
-        names, prints, line = (np.concatenate([b.column(i).to_numpy() for b in held]) for i in range(3))
-        text = [t for b in held for t in b.column(3).to_pylist()]
-        group = np.cumsum(np.r_[False, names[1:] != names[:-1]])
-        root, found = list(range(len(text))), []
-
-        def top(i: int) -> int:
-            while root[i] != i:
-                root[i] = i = root[root[i]]
-            return i
-
-        for a, b in zip(*(x.tolist() for x in close_pairs(prints.view(np.uint64), group, bits, references))):
-            if top(a) != top(b) and similar(text[a], text[b], least):
-                root[top(a)] = top(b)
-                found.append((a, b))
+        names, line = (np.concatenate([b.column(i).to_numpy() for b in held]) for i in range(2))
+        text = [t for b in held for t in b.column(2).to_pylist()]
+        edges = np.flatnonzero(np.r_[True, names[1:] != names[:-1], True]).tolist()
+        found = [(a + i, a + j) for a, b in zip(edges, edges[1:]) for i, j in _linked(text[a:b], least)]
         ends = np.array(found, dtype=np.int64).reshape(-1, 2)
         return pa.RecordBatch.from_arrays([pa.array(line[ends[:, i]]) for i in (0, 1)], names=["a", "b"])
 
@@ -105,7 +123,7 @@ def _verified(rows: DataFrame, bits: int, least: float) -> DataFrame:
         if held:
             yield links(held)
 
-    ordered = rows.select("grp", "fp", "line", "text").repartition("grp").sortWithinPartitions("grp")
+    ordered = rows.select("grp", "line", "text").repartition("grp").sortWithinPartitions("grp")
     return ordered.mapInArrow(run, "a long, b long")
 
 
@@ -132,30 +150,28 @@ def _picked(text: pd.Series, lines: pd.Series) -> pd.Series:
     return pd.Series([chosen(t, n) for t, n in zip(text, lines)], dtype=object)
 
 
-def repeated_lines(df: DataFrame, bits: int = 3, least: float = 0.8) -> DataFrame:
+def repeated_lines(df: DataFrame, least: float = 0.8) -> DataFrame:
     """``doc_id`` and ``gone``, the numbers of the lines (from 0) that repeat
     an earlier line of this or another document."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, 1):
-                owner, number, line, prints = line_prints(part.column(1).cast(pa.binary()).fill_null(b"").to_pylist())
-                yield pa.RecordBatch.from_arrays([part.column(0).take(pa.array(owner)), *map(pa.array, (number, line, prints))], names=["id", "no", "line", "fp"])
+                owner, number, line, keys = line_keys(part.column(1).cast(pa.binary()).fill_null(b"").to_pylist())
+                listed = pa.ListArray.from_arrays(pa.array(np.arange(len(keys) + 1, dtype=np.int32) * keys.shape[1]), pa.array(keys.ravel()))
+                yield pa.RecordBatch.from_arrays([part.column(0).take(pa.array(owner)), pa.array(number), pa.array(line), listed], names=["id", "no", "line", "keys"])
 
     texts = df.select(F.col("doc_id").alias("id"), "text")
-    lines = saved(texts.mapInArrow(run, f"id {texts.schema['id'].dataType.simpleString()}, no long, line long, fp long"), "lines")
-    first = lines.groupBy("line").agg(F.min(F.struct("id", "no")).alias("first"), F.min("fp").alias("fp"), F.count(F.lit(1)).alias("n"))
+    lines = saved(texts.mapInArrow(run, f"id {texts.schema['id'].dataType.simpleString()}, no long, line long, keys array<int>"), "lines")
+    first = lines.groupBy("line").agg(F.min(F.struct("id", "no")).alias("first"), F.count(F.lit(1)).alias("n"))
     first = saved(first, "distinct-lines")
 
-    prints = first.groupBy("fp").agg(F.count(F.lit(1)).alias("n"))
-    close = _close_members(candidate_groups(prints.select("fp"), bits), bits)
-    alike = prints.where("n > 1").select(F.col("fp").alias("grp"), "fp")
-    close = saved(close.unionByName(alike), "close-lines")
-    wanted = first.join(close.select("fp").distinct(), "fp", "left_semi").select("first.id", "first.no", "line", "fp")
-    by_text = wanted.groupBy("id").agg(F.collect_list(F.struct("no", "line", "fp")).alias("wanted"))
+    close = saved(_candidates(lines), "close-lines")
+    wanted = first.join(close.select("line").distinct(), "line", "left_semi").select("first.id", "first.no", "line")
+    by_text = wanted.groupBy("id").agg(F.collect_list(F.struct("no", "line")).alias("wanted"))
     spelled = texts.join(by_text, "id").select("wanted", _picked("text", F.col("wanted.no")).alias("lines"))
-    spelled = spelled.select(F.explode(F.arrays_zip("wanted", "lines")).alias("x")).select("x.wanted.line", "x.wanted.fp", F.col("x.lines").alias("text"))
-    links = _verified(close.join(spelled, "fp"), bits, least)
+    spelled = spelled.select(F.explode(F.arrays_zip("wanted", "lines")).alias("x")).select("x.wanted.line", F.col("x.lines").alias("text"))
+    links = _verified(close.join(spelled, "line"), least)
 
     classes = components(links).select(F.col("node").alias("line"), "component")
     known = first.join(classes, "line", "left").withColumn("component", F.coalesce("component", "line"))
@@ -165,20 +181,20 @@ def repeated_lines(df: DataFrame, bits: int = 3, least: float = 0.8) -> DataFram
     return extra.groupBy("id").agg(F.collect_set("no").alias("gone")).withColumnRenamed("id", "doc_id")
 
 
-def without_repeated_lines(df: DataFrame, bits: int = 3, least: float = 0.8) -> DataFrame:
+def without_repeated_lines(df: DataFrame, least: float = 0.8) -> DataFrame:
     """The documents with every repeated line removed but its first occurrence
     (smallest ``doc_id``, then line). All columns stay as they are but
     ``text`` and, where there is one, ``n_chars``, the text's length.
 
     Lines are compared by their words, without case and punctuation; lines
-    without a word are never repeats. Two lines belong to one class if their
-    SimHash differs in ``bits`` places or fewer and their edit similarity is
-    ``least`` or more, directly or in steps. A document all of whose lines
+    without a word are never repeats. Two lines belong to one class if they
+    share a MinHash key and their edit similarity is ``least`` or more,
+    directly or in steps. A document all of whose lines
     repeat earlier ones has nothing of its own left and goes. Null and empty
     texts, and rows with a null ``doc_id``, stay as they are; rows that repeat
     a ``doc_id`` count as one document.
     """
-    gone = repeated_lines(df.where("doc_id is not null"), bits, least)
+    gone = repeated_lines(df.where("doc_id is not null"), least)
     joined_rows = df.join(gone.withColumnRenamed("gone", "_gone"), "doc_id", "left")
     text = F.when(F.col("_gone").isNull(), F.col("text")).otherwise(_without(F.when(F.col("_gone").isNotNull(), F.col("text")), "_gone"))
     changed = joined_rows.withColumn("text", text).where(F.col("_gone").isNull() | F.col("text").rlike("\\S"))

@@ -156,6 +156,26 @@ def test_repeated_lines_keep_their_first_occurrence(spark, odd):
     assert lines.without_repeated_lines(odd).columns == odd.columns
 
 
+def test_lines_with_one_or_two_other_words_are_repeats(spark):
+    draw = random.Random(12)
+    texts = []
+    for i in range(120):
+        line = [f"w{draw.randrange(1000, 9999)}" for _ in range((10, 17, 32, 60)[i % 4])]
+        texts.append(" ".join(line))
+        for place in draw.sample(range(len(line)), 1 + i // 4 % 2):
+            line[place] = "other"
+        texts.append(" ".join(line))
+    kept = {r.doc_id for r in lines.without_repeated_lines(docs(spark, texts)).collect()}
+    assert kept >= set(range(0, 240, 2)) and len(kept) <= 122
+
+
+def test_groups_of_many_lines_are_compared_in_parts(spark, monkeypatch):
+    monkeypatch.setattr(lines, "MOST", 4)
+    line = words(random.Random(13), 40, 5000)
+    rows = docs(spark, [f"{line} end{i}" for i in range(15)])
+    assert [r.doc_id for r in lines.without_repeated_lines(rows).collect()] == [0]
+
+
 def _plain(text):
     patterns = (
         r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
