@@ -4,11 +4,13 @@ Texts are read as templates: numbers, names and units become placeholders of
 their type, other words are lower-cased, punctuation goes. Windows of template
 words are hash-joined with those of the benchmark. A match counts only if its
 slots are consistent: where the question repeats a value, the document repeats
-one too, and where its values differ, the document's differ.
+one too, and where its values differ, the document's differ. Windows that are
+mostly slots say little as templates and are matched by their own values.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,6 +24,8 @@ from orderlake.llm.words import WHITE, Words, find_words, windows
 
 #: Everything in ASCII but letters and digits separates template words.
 BETWEEN = bytes(b for b in range(128) if not chr(b).isalnum())
+#: Separators inside a number: of thousands, and of decimals.
+THOUSANDS, POINT = r"(?<![0-9]{4})(?<=[0-9]),(?=[0-9]{3}(?![0-9]))", r"(?<=[0-9])\.(?=[0-9])"
 #: Units that become placeholders behind a number.
 UNITS = "mm cm m km in ft yd mi mg g kg t oz lb ml cl l gal s min h hr hrs kmh mph kph pa bar w kw v a hz c f usd eur gbp percent"
 NUMBER, NAME, UNIT = 1, 2, 3
@@ -30,13 +34,17 @@ PASS = 1_000_000
 LEAST_WORDS = 5
 
 _LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], dtype=np.uint8)
+_THOUSANDS, _POINT = re.compile(THOUSANDS.encode()), re.compile(POINT.encode())
+#: Tells hashes of values from those of templates.
+_LITERAL = np.uint64(0x5851F42D4C957F2D)
 _PLACEHOLDER = np.array([0, 11, 13, 17], dtype=np.uint64)
 
 
 def templates(texts: list[bytes]) -> tuple[Words, np.ndarray, np.ndarray, np.ndarray]:
     """Words of the texts, the hash of each word's value, its slot type (0:
     none) and its hash as a template word."""
-    words = find_words(texts, BETWEEN)
+    # the byte 255 is in no text, so it keeps 3.5 one word that differs from 35
+    words = find_words([_POINT.sub(b"\xff", _THOUSANDS.sub(b"", t)) for t in texts], BETWEEN)
     value = words.hashes(_LOWER[words.data])
     start = words.data[words.starts]
     number = (start >= 48) & (start <= 57)
@@ -60,23 +68,27 @@ def pattern(value: np.ndarray, slot: np.ndarray) -> int:
 
 
 def _windows(texts: list[bytes], length: int, within: np.ndarray | None) -> Iterator[tuple[int, int, int]]:
-    """Text, template hash and slot pattern of the windows of ``length`` words
-    at least half of which are no slots; only those ``within``, if given."""
+    """Text, hash and slot pattern of the windows of ``length`` words; only
+    those ``within``, if given. Windows more than half of which are slots have
+    the hash of their values and the pattern 0. With ``within``, all windows
+    are also looked up by their values, as a name at the start of a sentence
+    is no slot there."""
     words, value, slot, template = templates(texts)
     if len(value) < length:
         return
-    hashes = windows(template, length)
     filled = np.cumsum(np.r_[0, slot > 0])
-    good = 2 * (filled[length:] - filled[:-length]) <= length
+    worded = 2 * (filled[length:] - filled[:-length]) <= length
     owner = words.owner()
-    good &= owner[: len(hashes)] == owner[length - 1 :]
-    if within is not None:
-        good &= np.isin(hashes >> np.uint64(42), within >> np.uint64(42), kind="table")
-    at = np.flatnonzero(good)
-    if within is not None:
-        at = at[np.isin(hashes[at], within)]
-    for i in at.tolist():
-        yield int(owner[i]), int(hashes[i].view(np.int64)), pattern(value[i : i + length], slot[i : i + length])
+    whole = owner[: len(worded)] == owner[length - 1 :]
+    literal = whole if within is not None else whole & ~worded
+    for hashes, good, slots in ((windows(template, length), whole & worded, True), (windows(value, length) ^ _LITERAL, literal, False)):
+        if within is not None:
+            good = good & np.isin(hashes >> np.uint64(42), within >> np.uint64(42), kind="table")
+        at = np.flatnonzero(good)
+        if within is not None:
+            at = at[np.isin(hashes[at], within)]
+        for i in at.tolist():
+            yield int(owner[i]), int(hashes[i].view(np.int64)), pattern(value[i : i + length], slot[i : i + length]) if slots else 0
 
 
 def _search(texts: DataFrame, length: int, within: np.ndarray | None = None) -> DataFrame:
@@ -108,7 +120,7 @@ def contaminated(
     """
     texts = df.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     items = benchmark.select(F.col(item_col).alias("id"), F.col(text_col).alias("text"))
-    count = F.size(F.filter(F.split("text", f"[{''.join(f'\\x{b:02x}' for b in BETWEEN)}]+"), lambda w: w != ""))
+    count = F.size(F.filter(F.split(F.regexp_replace("text", f"{THOUSANDS}|{POINT}", ""), f"[{''.join(f'\\x{b:02x}' for b in BETWEEN)}]+"), lambda w: w != ""))
     items = items.where(F.col("text").isNotNull()).withColumn("words", F.least(count, F.lit(length))).where(F.col("words") >= LEAST_WORDS)
     found = None
     for (size,) in sorted(items.select("words").distinct().collect()):
