@@ -5,7 +5,7 @@ contiguous region. The weights come from labelled pages, those that mark their
 own content with a single ``article`` or ``main`` element: tags that occur
 inside content cost little, tags that occur around it cost much. Parts that a
 page declares to be something else (menus, forms, adverts, comments and so on)
-never belong to the text.
+never belong to the text, unless they are wrapped around the page's content.
 """
 
 from __future__ import annotations
@@ -37,6 +37,8 @@ HINTS = (
     "newsletter subscribe subscription signup login share sharing social related recommended recommendations widget pagination pager toolbar "
     "search contentinfo complementary masthead copyright disclaimer"
 )
+#: Share of a page's words from which an element is a wrapper of the page.
+WRAPPER = 2 / 3
 #: Elements that run on within a line of text.
 INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr br".split())
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
@@ -72,11 +74,15 @@ def _hinted(attributes: str) -> bool:
 
 def left_out(found: list[tuple[str, str, str]]) -> tuple[np.ndarray, np.ndarray]:
     """Whether each piece lies in an element that is not part of the main
-    text, and whether it lies in one that marks the content."""
+    text, and whether it lies in one that marks the content.
+
+    An element around the longest ``article`` or ``main``, or around most of
+    the page's words, is a wrapper and stays, whatever its name says."""
     open_at: dict[str, list[int]] = {}
     out, content = np.zeros(len(found) + 1, np.int32), np.zeros(len(found) + 1, np.int32)
     inside = 0
     skip: dict[int, bool] = {}
+    skipped, marked = [], []
     for i, (tag, attributes, _) in enumerate(found):
         if not tag or tag in VOID:
             continue
@@ -87,11 +93,19 @@ def left_out(found: list[tuple[str, str, str]]) -> tuple[np.ndarray, np.ndarray]
             inside += tag in CONTENT
         elif open_at.get(tag[1:]):
             start = open_at[tag[1:]].pop()
-            marks = out if skip[start] else content if tag[1:] in CONTENT else None
             inside -= tag[1:] in CONTENT
-            if marks is not None:
-                marks[start] += 1
-                marks[i + 1] -= 1
+            if skip[start]:
+                skipped.append((start, i))
+            elif tag[1:] in CONTENT:
+                marked.append((start, i))
+    if skipped:
+        words = np.cumsum([0, *(len(text.split()) for _, _, text in found)])
+        first, last = max(marked, key=lambda span: words[span[1]] - words[span[0]], default=(-1, -1))
+        skipped = [(a, b) for a, b in skipped if not (a < first and last < b or words[b] - words[a] > WRAPPER * words[-1])]
+    for marks, spans in ((out, skipped), (content, marked)):
+        for a, b in spans:
+            marks[a] += 1
+            marks[b + 1] -= 1
     return np.cumsum(out[:-1]) > 0, np.cumsum(content[:-1]) > 0
 
 
