@@ -38,6 +38,10 @@ _PLUS = re.compile(r"\bplus\s+(?=[0-9])", re.I)
 _AT_IN_BRACKETS = re.compile(r"\s?[(\[{<]\s?(?:at|@)\s?[)\]}>]\s?", re.I)
 _DOT_IN_BRACKETS = re.compile(r"\s?[(\[{<]\s?(?:dot|\.)\s?[)\]}>]\s?", re.I)
 _AT_WORD = re.compile(r"(?<=[A-Za-z0-9])\sat\s(?=[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\sdot\s[A-Za-z0-9])", re.I)
+#: " at " before a plain host, and the same behind a local part that no usual
+#: word looks like: with a letter, and a dot, digit or underscore.
+_AT_HOST = re.compile(r"\sat\s(?=(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}\b)", re.I)
+_AT_AFTER_LOCAL = re.compile(rf"(?<![{LOCAL}])(?=[0-9._%+-]*[A-Za-z])(?=[A-Za-z%+-]*[0-9._])[{LOCAL}]*[A-Za-z0-9]({_AT_HOST.pattern})", re.I)
 _DOT_WORD = re.compile(r"(?<=[A-Za-z0-9])\sdot\s(?=[A-Za-z0-9])", re.I)
 
 
@@ -95,11 +99,12 @@ class Traced:
         self.starts, self.ends = self.starts[stay], self.ends[stay]
 
     def replace(self, pattern: re.Pattern, by: Callable[[str], str]) -> None:
-        """Replace every match by one character that stands for all of it."""
+        """Replace every match, or its group if the pattern has one, by one
+        character that stands for all of it."""
         text, starts, ends, done = [], [], [], 0
         for m in pattern.finditer(self.text):
-            a, b = m.span()
-            text += [self.text[done:a], by(m[0])]
+            a, b = m.span(pattern.groups)
+            text += [self.text[done:a], by(m[pattern.groups])]
             starts += [self.starts[done:a], self.starts[a : a + 1]]
             ends += [self.ends[done:a], self.ends[b - 1 : b]]
             done = b
@@ -129,6 +134,7 @@ def disguised_spans(text: str) -> list[tuple[int, int, int]]:
     fold = {} if text.isascii() else folded(set(text))
     low = text.lower()
     dots = " dot " in low or any(b + w in low for b in "([{<" for w in ("at", "dot", "@", ".", " at", " dot"))
+    dots = dots or _AT_HOST.search(text) is not None
     spelled = any(w in low for w in DIGITS) and _TWO_DIGITS.search(text) is not None
     if not (fold or dots or spelled):
         return []
@@ -139,6 +145,7 @@ def disguised_spans(text: str) -> list[tuple[int, int, int]]:
     traced.replace(_DOT_IN_BRACKETS, lambda _: ".")
     traced.replace(_AT_WORD, lambda _: "@")
     traced.replace(_DOT_WORD, lambda _: ".")
+    traced.replace(_AT_AFTER_LOCAL, lambda _: "@")
     if _TWO_DIGITS.search(traced.text):
         traced.replace(_DIGIT_WORD, lambda word: DIGITS[word.lower()])
         traced.replace(_PLUS, lambda _: "+")
@@ -149,11 +156,11 @@ def disguised_spans(text: str) -> list[tuple[int, int, int]]:
 
 def spans(text: str) -> list[dict]:
     """All identifiers by start, then kind. A disguised one that overlaps a
-    plain one of its kind is left out."""
+    plain one of its kind is left out, unless it holds all of it and more."""
     plain = plain_spans(text)
     found = [(a, kind, b, True) for a, kind, b in plain]
     for a, kind, b in disguised_spans(text):
-        if not any(k == kind and a < y and x < b for x, k, y in plain):
+        if not any(k == kind and a < y and x < b and not (a <= x and y <= b and y - x < b - a) for x, k, y in plain):
             found.append((a, kind, b, False))
     return [{"kind": KINDS[k], "start": a, "end": b, "plain": p} for a, k, b, p in sorted(found)]
 
