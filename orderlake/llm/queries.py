@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.llm import bpe, decontaminate, lines, main_text, nearest, personal_data, quality, simhash, substrings, token_counts
+from orderlake.llm import (
+    bpe, decontaminate, lines, main_text, mixing, nearest, personal_data, quality, simhash, substrings, token_counts,
+)
 from orderlake.sources.tables import read_table
 
 
@@ -68,3 +70,9 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five nearest vectors of every fiftieth vector, by inner product."""
     return nearest.nearest(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document a mix of one and a half times the corpus
+    takes, when the sources weigh 3, 1 and 2 in turn and none is used more than twice."""
+    return mixing.taken_words(read_table(spark, data_dir, "documents"))
