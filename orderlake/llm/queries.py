@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.llm import (
-    bpe, decontaminate, lines, main_text, mixing, nearest, personal_data, quality, simhash, substrings, token_counts,
+    bpe, collocations, decontaminate, lines, main_text, mixing, nearest, personal_data, quality, simhash, substrings, token_counts,
 )
 from orderlake.sources.tables import read_table
 
@@ -76,3 +76,8 @@ def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of every document a mix of one and a half times the corpus
     takes, when the sources weigh 3, 1 and 2 in turn and none is used more than twice."""
     return mixing.taken_words(read_table(spark, data_dir, "documents"))
+
+
+def strongest_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return collocations.collocations(read_table(spark, data_dir, "documents"))
