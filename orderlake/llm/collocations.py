@@ -28,10 +28,10 @@ from orderlake.llm.words import BASE, find_words, mixed
 
 BREAKS = b".,;:!?\n\x0b\x0c\r"
 UNKNOWN = "und"
-#: Candidates in one trie; it takes about 25 bytes for each.
-MOST = 4_000_000
-#: Keys that a task holds before it counts them.
-HELD = 4_000_000
+#: Candidates in one trie; it takes about 60 bytes for each.
+MOST = 1_000_000
+#: Keys that a task holds before it counts them, and rows that it hands over at once.
+HELD, ROWS = 1_500_000, 200_000
 SLICE = 4_000_000
 COUNTS = "head long, tail long, n long"
 _LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], dtype=np.uint8)
@@ -85,8 +85,9 @@ def _coded(texts: DataFrame, vocabulary) -> DataFrame:
     return texts.mapInArrow(run, "codes binary")
 
 
-def _sums(head: np.ndarray, tail: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(x) for x in (head, tail, n)], names=["head", "tail", "n"])
+def _sums(head: np.ndarray, tail: np.ndarray, n: np.ndarray) -> Iterator[pa.RecordBatch]:
+    for i in range(0, len(n), ROWS):
+        yield pa.RecordBatch.from_arrays([pa.array(x[i : i + ROWS]) for x in (head, tail, n)], names=["head", "tail", "n"])
 
 
 class _Tally:
@@ -125,9 +126,9 @@ def _pair_counts(coded: DataFrame) -> DataFrame:
             both = np.flatnonzero((codes[:-1] > 0) & (codes[1:] > 0))
             if tally.add(codes[both].astype(np.int64) << 32 | codes[both + 1]):
                 keys, n = tally.counted()
-                yield _sums(keys, np.zeros(len(keys), np.int64), n)
+                yield from _sums(keys, np.zeros(len(keys), np.int64), n)
         keys, n = tally.counted()
-        yield _sums(keys, np.zeros(len(keys), np.int64), n)
+        yield from _sums(keys, np.zeros(len(keys), np.int64), n)
 
     return _summed(coded.mapInArrow(run, COUNTS))
 
@@ -138,9 +139,11 @@ def _counted_by_trie(coded: DataFrame, trie, longer: bool) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tree = trie.value
-        phrases = tree.phrases.astype(np.int64)
-        head, tail = phrases[:, 0] << 32 | phrases[:, 1], phrases[:, 2:].sum(axis=1)
-        total, behind = np.zeros(len(phrases), np.int64), _Tally()
+        total, behind = np.zeros(len(tree.phrases), np.int64), _Tally()
+
+        def heads(number: np.ndarray) -> np.ndarray:
+            return tree.phrases[number, 0].astype(np.int64) << 32 | tree.phrases[number, 1]
+
         for batch in batches:
             accepted = [np.empty(0, np.int32)]
             for codes in _codes_of(batch):
@@ -149,12 +152,12 @@ def _counted_by_trie(coded: DataFrame, trie, longer: bool) -> DataFrame:
                 after = np.r_[codes, 0][at + 2] if longer else np.zeros(len(at), np.int32)
                 if behind.add((number.astype(np.int64) << 32 | after)[after > 0]):
                     keys, n = behind.counted()
-                    yield _sums(head[keys >> 32], keys & 0xFFFFFFFF, n)
-            total += np.bincount(np.concatenate(accepted), minlength=len(phrases))
+                    yield from _sums(heads(keys >> 32), keys & 0xFFFFFFFF, n)
+            total += np.bincount(np.concatenate(accepted), minlength=len(total))
         keys, n = behind.counted()
-        yield _sums(head[keys >> 32], keys & 0xFFFFFFFF, n)
+        yield from _sums(heads(keys >> 32), keys & 0xFFFFFFFF, n)
         seen = np.flatnonzero(total)
-        yield _sums(head[seen], tail[seen], total[seen])
+        yield from _sums(heads(seen), tree.phrases[seen, 2:].sum(axis=1, dtype=np.int64), total[seen])
 
     return _summed(coded.mapInArrow(run, COUNTS))
 
