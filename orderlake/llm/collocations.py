@@ -29,9 +29,9 @@ from orderlake.llm.words import BASE, find_words, mixed
 BREAKS = b".,;:!?\n\x0b\x0c\r"
 UNKNOWN = "und"
 #: Candidates in one trie; it takes about 60 bytes for each.
-MOST = 1_000_000
+MOST = 500_000
 #: Keys that a task holds before it counts them, and rows that it hands over at once.
-HELD, ROWS = 1_500_000, 200_000
+HELD, ROWS = 750_000, 100_000
 SLICE = 4_000_000
 COUNTS = "head long, tail long, n long"
 _LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], dtype=np.uint8)
@@ -113,7 +113,8 @@ def _codes_of(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
 
 
 def _summed(found: DataFrame) -> DataFrame:
-    return found.groupBy("head", "tail").agg(F.sum("n").alias("n"))
+    """The tasks' sums added up. Each task has combined its own, so they move as they are."""
+    return found.repartition("head", "tail").groupBy("head", "tail").agg(F.sum("n").alias("n"))
 
 
 def _pair_counts(coded: DataFrame) -> DataFrame:
