@@ -26,10 +26,9 @@ from orderlake.sources.tables import read_order_feed, read_raw_orders, read_stat
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="orderlake")
     sub = parser.add_subparsers(dest="command", required=True)
+
     def layer_options(p: argparse.ArgumentParser) -> None:
-        where = p.add_mutually_exclusive_group(required=True)
-        where.add_argument("--target", help="root folder of the layers")
-        where.add_argument("--database-prefix", help="keep the layers as catalog tables <prefix><layer>.<table>")
+        p.add_argument("--database-prefix", required=True, help="the layers are the catalog tables <prefix><layer>.<table>")
         p.add_argument("--format", default="parquet")
 
     for name, table in (("refresh", "raw_orders"), ("clean", "raw_orders"), ("feed", "order_feed"), ("updates", "status_updates")):
@@ -59,7 +58,7 @@ def main(argv: list[str] | None = None) -> None:
         # A new folder: an existing output is refused rather than replaced.
         dirty.write.parquet(args.output)
         return
-    layout = Layout(args.target, args.format, args.database_prefix)
+    layout = Layout(args.database_prefix, args.format)
     if args.command == "refresh":
         feed = read_order_feed(spark, args.input) if args.with_feed else None
         counts = jobs.refresh_all_layers(spark, read_raw_orders(spark, args.input), layout, feed=feed)

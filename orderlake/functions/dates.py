@@ -1,11 +1,11 @@
 """Date parsing with explicit, ASCII-only shapes.
 
-Each strict format is tried only when the whole text has its exact shape
-(two-digit day and month, four-digit year, ASCII digits), and Spark's parser
-then checks that the date exists. The lenient form accepts ``yyyy``,
-``yyyy-[m]m`` or ``yyyy-[m]m-[d]d`` (a full date may be followed by a space or
-``T`` and any text), with surrounding white space ignored; a missing month or
-day is 1.
+Each format is tried only when the whole text has its exact shape (two-digit day
+and month, and a year of four digits, or of more behind a sign), and Spark's parser
+then checks that the date exists. The lenient form accepts ``y``, ``y-[m]m`` or
+``y-[m]m-[d]d`` (a full date may be followed by a space or ``T`` and any text), where
+the year has four to seven digits and perhaps a sign. Surrounding white space is
+ignored there; a missing month or day is 1.
 """
 
 from __future__ import annotations
@@ -18,18 +18,22 @@ from pyspark.sql import functions as F
 # Formats tried, in order, for order dates: ISO, day-first, month-first, year-first.
 ORDER_DATE_FORMATS = ("yyyy-MM-dd", "dd/MM/yyyy", "MM/dd/yyyy", "yyyy/MM/dd")
 
+# A year as the parser reads ``yyyy``: more than four digits need a sign.
+YEAR = r"(?:[0-9]{4}|-[0-9]{4,6}|\+[0-9]{5,6})"
+
 # Text shape each supported pattern must have before it is parsed.
 FORMAT_SHAPES = {
-    "yyyy-MM-dd": r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$",
-    "dd/MM/yyyy": r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$",
-    "MM/dd/yyyy": r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$",
-    "yyyy/MM/dd": r"^[0-9]{4}/[0-9]{2}/[0-9]{2}$",
-    "dd-MM-yyyy": r"^[0-9]{2}-[0-9]{2}-[0-9]{4}$",
-    "dd.MM.yyyy": r"^[0-9]{2}\.[0-9]{2}\.[0-9]{4}$",
+    "yyyy-MM-dd": rf"^{YEAR}-[0-9]{{2}}-[0-9]{{2}}$",
+    "dd/MM/yyyy": rf"^[0-9]{{2}}/[0-9]{{2}}/{YEAR}$",
+    "MM/dd/yyyy": rf"^[0-9]{{2}}/[0-9]{{2}}/{YEAR}$",
+    "yyyy/MM/dd": rf"^{YEAR}/[0-9]{{2}}/[0-9]{{2}}$",
+    "dd-MM-yyyy": rf"^[0-9]{{2}}-[0-9]{{2}}-{YEAR}$",
+    "dd.MM.yyyy": rf"^[0-9]{{2}}\.[0-9]{{2}}\.{YEAR}$",
     "yyyyMMdd": r"^[0-9]{8}$",
 }
 
-LENIENT_SHAPE = r"(?s)^\s*[0-9]{4}(-[0-9]{1,2}(-[0-9]{1,2}([ T].*)?)?)?\s*$"
+STRICT_ISO_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+LENIENT_SHAPE = r"(?s)^\s*[+-]?[0-9]{4,7}(-[0-9]{1,2}(-[0-9]{1,2}([ T].*)?)?)?\s*$"
 
 
 def _as_col(c: str | Column) -> Column:
@@ -45,7 +49,7 @@ def parse_with_format(text: str | Column, fmt: str) -> Column:
 
 
 def parse_lenient(text: str | Column) -> Column:
-    """Spark's default text-to-date reading, limited to four-digit ISO years."""
+    """Spark's default text-to-date reading."""
     s = _as_col(text)
     return F.when(s.rlike(LENIENT_SHAPE), F.try_to_date(s))
 
@@ -63,8 +67,9 @@ def parse_mixed_date(
 
 
 def strict_iso_date(text: str | Column) -> Column:
-    """A date only when the whole text is ``yyyy-MM-dd`` and the day exists."""
-    return parse_with_format(text, "yyyy-MM-dd")
+    """A date only when the whole text is ``yyyy-MM-dd``, all digits, and the day exists."""
+    s = _as_col(text)
+    return F.when(s.rlike(STRICT_ISO_SHAPE), F.try_to_date(s, "yyyy-MM-dd"))
 
 
 def date_format_class(

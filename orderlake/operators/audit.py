@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlake.functions.dates import parse_mixed_date, utc_date
+from orderlake.functions.dates import parse_mixed_date, parse_with_format, utc_date
 from orderlake.functions.numbers import count_where, percent
 from orderlake.operators import marts
 from orderlake.operators.cleanse import DEFAULT_RULES, CleansingRules, classify_deduplicated, deduplicate, dedupe_raw
-from orderlake.operators.predicates import completed_sales
+from orderlake.operators.predicates import DELIVERED, completed_sales
 from orderlake.schemas import RAW_KEY, RAW_ORDER_FIELDS
 
 
@@ -183,3 +183,32 @@ def mart_reconciliation(clean: DataFrame, built: dict[str, DataFrame] | None = N
         )
         .withColumn("passed", F.col("expected") == F.col("actual"))
     )
+
+
+def misread_order_dates(raw: DataFrame) -> DataFrame:
+    """Raw rows whose date reads both day first and month first, and where only the
+    month-first reading fits the arrival: it lies closest before it, while the
+    day-first date, which cleansing takes, is later than the arrival or older."""
+    both = raw.select(
+        "order_id", "customer_id", "order_date", "ingested_at",
+        parse_with_format("order_date", "dd/MM/yyyy").alias("read_date"),
+        parse_with_format("order_date", "MM/dd/yyyy").alias("likely_date"),
+    ).where(F.col("order_date").rlike("^[0-9/]{10}$"))
+    arrived = utc_date("ingested_at")
+    fits = (F.col("likely_date") <= arrived) & ((F.col("read_date") > arrived) | (F.col("read_date") < F.col("likely_date")))
+    return both.where(fits).withColumn("days_off", F.datediff("likely_date", "read_date"))
+
+
+def double_counted_orders(clean: DataFrame) -> DataFrame:
+    """Orders that are in the cleaned table more than once, mostly because they were
+    sent again with their date in another format, and the revenue counted too much:
+    all their completed sales but the largest."""
+    sale = F.when((F.col("status") == DELIVERED) & ~F.col("is_refund"), F.col("amount"))
+    revenue = F.coalesce(F.sum(sale), F.lit(0))
+    orders = clean.where(F.col("order_id").rlike(r"\S")).groupBy("order_id", "customer_id").agg(
+        F.count(F.lit(1)).alias("cleaned_rows"),
+        F.count_distinct("order_date").alias("order_dates"),
+        revenue.alias("counted_revenue"),
+        (revenue - F.coalesce(F.max(sale), F.lit(0))).alias("surplus_revenue"),
+    )
+    return orders.where("cleaned_rows > 1")

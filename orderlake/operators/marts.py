@@ -237,16 +237,16 @@ def customer_cohorts(clean: DataFrame) -> DataFrame:
     )
 
 
-def customer_months(clean: DataFrame) -> DataFrame:
-    """Delivered revenue (refunds included) per (customer, order month), for
-    rows with a customer: the input of the cohort cells."""
-    return (
-        delivered(clean)
-        .filter(F.col("customer_id").isNotNull())
-        .withColumn("order_month", year_month("order_date"))
-        .groupBy("customer_id", "order_month")
-        .agg(F.sum("amount").alias("revenue"))
-    )
+def delivered_revenue(clean: DataFrame) -> DataFrame:
+    """Delivered revenue (refunds included) by customer and order month, a row per
+    cleaned row that has a customer."""
+    rows = delivered(clean).filter(F.col("customer_id").isNotNull())
+    return rows.select("customer_id", year_month("order_date").alias("order_month"), F.col("amount").alias("revenue"))
+
+
+def customer_months(revenue: DataFrame) -> DataFrame:
+    """One row per (customer, order month) with its revenue: the input of the cohort cells."""
+    return revenue.groupBy("customer_id", "order_month").agg(F.sum("revenue").alias("revenue"))
 
 
 def cohort_cells(per_month: DataFrame) -> DataFrame:
@@ -277,7 +277,7 @@ def cohort_analysis(clean: DataFrame) -> DataFrame:
     which bounds every customer, however many orders it has, to a row per
     month before the cohort cells are formed.
     """
-    return cohort_cells(customer_months(clean))
+    return cohort_cells(customer_months(delivered_revenue(clean)))
 
 
 def _month_index(year_month_text: Column) -> Column:

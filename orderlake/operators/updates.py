@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.functions.dates import strict_iso_date
@@ -62,3 +62,26 @@ def unmatched_status_updates(clean: DataFrame, updates: DataFrame) -> DataFrame:
     """Updates whose order id matches no cleaned order (reported by the merge job)."""
     ids = clean.select("order_id").distinct()
     return updates.join(ids, "order_id", "left_anti")
+
+
+def order_status_history(raw: DataFrame, updates: DataFrame, missing: str = "Unknown") -> DataFrame:
+    """Every order's status with the time it began and ended: ``order_id``, ``status``,
+    ``valid_from``, ``valid_to`` (null for the last) and ``is_current``.
+
+    An order is seen in its updates and in the raw rows that arrived before the first
+    of these. Rows of one instant are combined first (the largest update id, or the
+    greatest status of raw rows), then unbroken runs of one status become periods.
+    Updates of unknown orders and ids of white space are left out.
+    """
+    label = normalize_label_expr(F.col("status"), False, missing)
+    received = raw.where(F.col("order_id").rlike(r"\S")).groupBy("order_id", F.col("ingested_at").alias("at")).agg(F.max(label).alias("status"))
+    changed = updates.where("order_id is not null").groupBy("order_id", F.col("updated_at").alias("at"))
+    changed = changed.agg(F.max_by(label, "update_id").alias("status"))
+    seen = received.withColumn("received", F.lit(True)).unionByName(changed.withColumn("received", F.lit(False)))
+
+    order, in_time = Window.partitionBy("order_id"), Window.partitionBy("order_id").orderBy("at")
+    seen = seen.withColumn("known", F.max("received").over(order)).withColumn("first", F.min(F.when(~F.col("received"), F.col("at"))).over(order))
+    seen = seen.where("known and (not received or first is null or at < first)")
+    begun = seen.withColumn("before", F.lag("status").over(in_time)).where("before is null or before != status")
+    periods = begun.withColumn("valid_to", F.lead("at").over(in_time))
+    return periods.select("order_id", "status", F.col("at").alias("valid_from"), "valid_to", F.col("valid_to").isNull().alias("is_current"))

@@ -62,6 +62,23 @@ def global_row_number(
     return out.withColumn(name, F.col("_offset") + local + F.lit(1)).drop("_range", "_id", "_offset")
 
 
+def running_total(df: DataFrame, order: Sequence[Column], measure: str, name: str) -> DataFrame:
+    """Sum of ``measure`` over all earlier rows of the total order ``order``.
+
+    Rows are range-partitioned, summed inside each range, and shifted by the sums of
+    the earlier ranges, so no task sees all rows. As in ``global_row_number``, the
+    ranges are saved once, because their bounds are sampled.
+    """
+    ranged = saved(df.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()), "running_total")
+    earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
+    sums = ranged.groupBy("_range").agg(F.sum(measure).alias("_sum"))
+    offsets = sums.select("_range", F.coalesce(F.sum("_sum").over(earlier.orderBy("_range")), F.lit(0)).alias("_offset"))
+    inside = F.coalesce(F.sum(measure).over(earlier.partitionBy("_range").orderBy(*order)), F.lit(0))
+    # One row per partition of the range shuffle: bounded by the partition count.
+    joined = ranged.withColumn("_inside", inside).join(F.broadcast(offsets), "_range")
+    return joined.withColumn(name, F.col("_offset") + F.col("_inside")).drop("_range", "_inside", "_offset")
+
+
 def period_growth(
     df: DataFrame,
     period: str,

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -86,8 +87,7 @@ def run_cleansing(
     classified = saved(cleanse.classify_deduplicated(deduplicated, rules), "classified_orders")
     kept = classified.filter(F.col("reject_reason").isNull()).drop("reject_reason", "_copies")
     write_layer(cleanse.cleanse_deduplicated(kept, rules), layout, CLEANED, CLEANED_TABLE)
-    rejected = classified.filter(F.col("reject_reason").isNotNull()).drop("_copies")
-    write_layer(rejected, layout, QUARANTINE, REJECTED_TABLE)
+    quarantine_rejected(classified.drop("_copies"), layout)
     funnel = funnel_counts(classified)
     write_layer(funnel, layout, QUARANTINE, FUNNEL_TABLE)
     row = read_layer(spark, layout, QUARANTINE, FUNNEL_TABLE).first()
@@ -96,6 +96,11 @@ def run_cleansing(
     return report
 
 
+def quarantine_rejected(classified: DataFrame, layout: Layout) -> None:
+    """Write the deduplicated rows that cleansing drops, with the first rule each fails."""
+    write_layer(classified.filter(F.col("reject_reason").isNotNull()), layout, QUARANTINE, REJECTED_TABLE)
+
+
 def ingest_order_feed(spark: SparkSession, feed: DataFrame, layout: Layout) -> FeedReport:
     """Parse the JSON order feed under the explicit schema: valid messages go to
     the raw layer as raw order rows (with their offset, arrival and channel),
@@ -121,10 +126,8 @@ def merge_status_updates(
     """Merge the latest status change of each order into the cleaned table and
     write the updates that matched no cleaned order to the quarantine.
 
-    The merged rows become a new version of the cleaned table, made current
-    only once they are complete, so the job reads the current version while
-    it writes the next one and a run that stops midway leaves the current
-    version in place. Applying the same updates again gives the same table.
+    The merged rows replace the table once they are complete, so a run that
+    stops midway leaves it as it was. Applying the same updates again gives the same table.
     """
     checked = check_schema(status_updates, STATUS_UPDATES, "status updates")
     clean = read_layer(spark, layout, CLEANED, CLEANED_TABLE)
@@ -173,27 +176,56 @@ def refresh_all_layers(
     return layer_row_counts(spark, layout)
 
 
+def refresh_from_all_sources(
+    spark: SparkSession, source: DataFrame, feed: DataFrame, status_updates: DataFrame, layout: Layout, rules: CleansingRules = DEFAULT_RULES
+) -> StatusUpdateReport:
+    """Land both order sources, clean them together, apply the status changes to the
+    result and rebuild the marts from it. What is refused on the way (messages,
+    orders, updates) is kept in the quarantine. Running it again gives the same tables."""
+    land_raw_orders(spark, source, layout)
+    ingest_order_feed(spark, feed, layout)
+    received = feed_rows_as_raw(read_layer(spark, layout, RAW, FEED_TABLE))
+    run_cleansing(spark, read_layer(spark, layout, RAW, RAW_TABLE).unionByName(received), layout, rules)
+    report = merge_status_updates(spark, status_updates, layout)
+    build_mart_tables(spark, layout)
+    return report
+
+
+def table_catalogue(spark: SparkSession, layout: Layout) -> DataFrame:
+    """Columns of the raw, cleaned and mart tables with their place, type and missing
+    values, and each table's rows. Every table is read once, as any other job would."""
+    parts = []
+    for layer, table in _tables():
+        df = spark.table(layout.table_name(layer, table))
+        columns = [
+            F.struct(
+                F.lit(field.name).alias("column_name"), F.lit(i).alias("column_position"), F.lit(field.dataType.simpleString()).alias("data_type"),
+                F.count(F.lit(1)).alias("row_count"), (F.count(F.lit(1)) - F.count(F.col(field.name))).alias("null_count"),
+            )
+            for i, field in enumerate(df.schema.fields, 1)
+        ]
+        parts.append(df.agg(F.array(*columns).alias("columns")).select(F.lit(table).alias("table_name"), F.inline("columns")))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _tables() -> list[tuple[str, str]]:
+    """Layer and name of the tables that a refresh writes."""
+    return [(RAW, RAW_TABLE), (CLEANED, CLEANED_TABLE), *((MARTS, name) for name in marts.MART_NAMES)]
+
+
 def layer_row_counts(spark: SparkSession, layout: Layout) -> DataFrame:
     """Rows in the raw table, the cleaned table and each mart, as written."""
-    tables = [(RAW, RAW_TABLE, RAW_TABLE), (CLEANED, CLEANED_TABLE, CLEANED_TABLE)] + [
-        (MARTS, name, name) for name in marts.MART_NAMES
-    ]
-    return _row_counts(spark, layout, tables)
+    return _row_counts(spark, layout, _tables())
 
 
 def mart_row_counts(spark: SparkSession, layout: Layout) -> DataFrame:
     """Rows in each written mart."""
-    return _row_counts(spark, layout, [(MARTS, name, name) for name in marts.MART_NAMES])
+    return _row_counts(spark, layout, [(MARTS, name) for name in marts.MART_NAMES])
 
 
-def _row_counts(spark: SparkSession, layout: Layout, tables: list[tuple[str, str, str]]) -> DataFrame:
+def _row_counts(spark: SparkSession, layout: Layout, tables: list[tuple[str, str]]) -> DataFrame:
     parts = [
-        read_layer(spark, layout, layer, table).agg(F.count(F.lit(1)).alias("row_count")).select(
-            F.lit(label).alias("table_name"), "row_count"
-        )
-        for layer, table, label in tables
+        read_layer(spark, layout, layer, table).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(table).alias("table_name"), "row_count")
+        for layer, table in tables
     ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return reduce(DataFrame.unionByName, parts)

@@ -14,12 +14,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.operators import audit, cleanse, feed, marts, predicates, profile, synth, updates
+from orderlake.operators import audit, cleanse, customers, feed, forecast, marts, predicates, profile, synth, updates
 from orderlake.operators.cleanse import DEFAULT_RULES, CleansingRules
 from orderlake.plans import jobs
 from orderlake.plans.incremental import IncrementalCleaner
 from orderlake.schemas import CLEAN_ORDERS, ORDER_FEED
-from orderlake.sources.layers import CLEANED, QUARANTINE, RAW, Layout, new_run_dir, read_layer, saved
+from orderlake.sources.layers import CLEANED, QUARANTINE, RAW, new_layout, new_run_dir, read_layer, saved
 from orderlake.streaming import clean as stream_clean
 from orderlake.streaming import feed as stream_feed
 from orderlake.streaming import landing
@@ -117,7 +117,7 @@ def add_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned order table, written by the cleansing job together with the
     rejected rows and the row counts after each dropping rule."""
-    layout = Layout(new_run_dir(spark, "clean_orders"))
+    layout = new_layout("clean_orders")
     jobs.run_cleansing(spark, _raw(spark, data_dir), layout)
     return read_layer(spark, layout, CLEANED, jobs.CLEANED_TABLE)
 
@@ -141,8 +141,8 @@ def clean_all_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 def rejected_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantine table of the cleansing job: deduplicated raw rows that it
     drops, with the first rule each fails."""
-    layout = Layout(new_run_dir(spark, "rejected_orders"))
-    jobs.run_cleansing(spark, _raw(spark, data_dir), layout)
+    layout = new_layout("rejected_orders")
+    jobs.quarantine_rejected(cleanse.classify_deduplicated(cleanse.dedupe_raw(_raw(spark, data_dir))), layout)
     return read_layer(spark, layout, QUARANTINE, jobs.REJECTED_TABLE)
 
 
@@ -257,12 +257,36 @@ def quality_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.quality_dashboard(_clean(spark, data_dir))
 
 
+# --- customers and forecast --------------------------------------------------------------
+
+
+def link_customer_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every customer id with the person behind it, found by shared emails and phones."""
+    return customers.link_customer_ids(_raw(spark, data_dir))
+
+
+def customer_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scores from 1 to 5 for how recently, how often and for how much each customer bought."""
+    return customers.customer_rfm_scores(_clean(spark, data_dir))
+
+
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of products that the same customers buy, with their lift."""
+    return customers.products_bought_together(_clean(spark, data_dir))
+
+
+def sales_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Completed sales expected per day for the coming four weeks, and for the past
+    four weeks as they would have been forecast."""
+    return forecast.sales_forecast(_clean(spark, data_dir))
+
+
 # --- landing and feed -----------------------------------------------------------------
 
 
 def ingest_raw_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw layer table, written from the raw orders under the enforced schema."""
-    layout = Layout(new_run_dir(spark, "ingest_raw_orders"))
+    layout = new_layout("ingest_raw_orders")
     jobs.land_raw_orders(spark, _raw(spark, data_dir), layout)
     return read_layer(spark, layout, RAW, jobs.RAW_TABLE)
 
@@ -270,7 +294,7 @@ def ingest_raw_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_order_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw layer table of the feed: valid JSON messages as raw order rows
     with their offset, arrival and channel. Invalid ones go to a quarantine table."""
-    layout = Layout(new_run_dir(spark, "ingest_order_feed"))
+    layout = new_layout("ingest_order_feed")
     jobs.ingest_order_feed(spark, read_order_feed(spark, data_dir), layout)
     return read_layer(spark, layout, RAW, jobs.FEED_TABLE)
 
@@ -291,7 +315,7 @@ def feed_channel_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def apply_status_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned table after the latest status change of each order was merged
     into it. Updates that match no order go to a quarantine table."""
-    layout = Layout(new_run_dir(spark, "apply_status_updates"))
+    layout = new_layout("apply_status_updates")
     jobs.run_cleansing(spark, _raw(spark, data_dir), layout, CleansingRules(survivor_order="ingested_at"))
     jobs.merge_status_updates(spark, read_status_updates(spark, data_dir), layout)
     return read_layer(spark, layout, CLEANED, jobs.CLEANED_TABLE)
@@ -302,6 +326,11 @@ def orphan_status_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     return updates.orphan_status_updates(read_status_updates(spark, data_dir), _raw(spark, data_dir))
 
 
+def order_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Periods of every order's status, from its raw rows and later updates."""
+    return updates.order_status_history(_raw(spark, data_dir), read_status_updates(spark, data_dir))
+
+
 # --- profiles and audits ----------------------------------------------------------------
 
 
@@ -367,6 +396,16 @@ def sales_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.sales_arrival_lag(clean)
 
 
+def misread_order_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw rows whose date was probably written month first but is read day first."""
+    return audit.misread_order_dates(_raw(spark, data_dir))
+
+
+def double_counted_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders with several cleaned rows, and the revenue they count too much."""
+    return audit.double_counted_orders(_clean(spark, data_dir))
+
+
 def mart_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The marts cross-checked; the cleaned table is saved once so the
     marts and the expected figures all read the same rows."""
@@ -446,13 +485,12 @@ def dirty_orders_from_shared_tables(spark: SparkSession, data_dir: str) -> DataF
 
 
 # --- jobs that write layers -----------------------------------------------------------------
-# These run the job into a fresh folder under the shared state root (the
-# cluster's checkpoint folder) and return what the job reports.
+# These run the job into databases of their own and return what the job reports.
 
 
 def build_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean raw orders, rebuild the ten mart tables and return their row counts."""
-    layout = Layout(new_run_dir(spark, "build_marts"))
+    layout = new_layout("build_marts")
     jobs.run_cleansing(spark, _raw(spark, data_dir), layout)
     jobs.build_mart_tables(spark, layout)
     return jobs.mart_row_counts(spark, layout)
@@ -460,17 +498,33 @@ def build_marts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_all_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land, clean and report in order; returns the row count of every table."""
-    layout = Layout(new_run_dir(spark, "refresh_all_layers"))
+    layout = new_layout("refresh_all_layers")
     return jobs.refresh_all_layers(spark, _raw(spark, data_dir), layout)
 
 
 def layer_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run a full refresh and return the row count of every written table."""
-    layout = Layout(new_run_dir(spark, "layer_row_counts"))
+    layout = new_layout("layer_row_counts")
     jobs.refresh_all_layers(spark, _raw(spark, data_dir), layout)
     return jobs.layer_row_counts(spark, layout)
 
 
+def refresh_from_all_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned table after a refresh from raw orders, feed and status updates together."""
+    layout = new_layout("refresh_from_all_sources")
+    sources = _raw(spark, data_dir), read_order_feed(spark, data_dir), read_status_updates(spark, data_dir)
+    jobs.refresh_from_all_sources(spark, *sources, layout)
+    return read_layer(spark, layout, CLEANED, jobs.CLEANED_TABLE)
+
+
+def table_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Columns, types, rows and missing values of all tables after two refreshes in a row."""
+    layout = new_layout("table_catalogue")
+    for _ in range(2):
+        jobs.refresh_all_layers(spark, _raw(spark, data_dir), layout)
+    return jobs.table_catalogue(spark, layout)
+
+
 def incremental_clean_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the raw order files that have landed and merge them into the cleaned table."""
     cleaner = IncrementalCleaner(spark, new_run_dir(spark, "incremental_clean_orders"))
@@ -503,12 +557,12 @@ def streaming_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     root = new_run_dir(spark, "streaming_feed_ingest")
     valid, quarantine = os.path.join(root, "feed_orders"), os.path.join(root, "feed_quarantine")
     _await(
-        stream_feed.start_feed_ingest(
+        *stream_feed.start_feed_ingest(
             spark, data_dir, valid, quarantine, os.path.join(root, "_checkpoint"),
             file_glob="order_feed.parquet", available_now=True,
         )
     )
-    return stream_feed.read_batch_parts(spark, valid)
+    return spark.read.parquet(valid)
 
 
 def _stream_cleaned(spark: SparkSession, data_dir: str, root: str) -> str:
@@ -532,7 +586,7 @@ def _stream_mart(spark: SparkSession, data_dir: str, purpose: str, start, read)
     root = new_run_dir(spark, purpose)
     table = _stream_cleaned(spark, data_dir, root)
     clean_stream = landing.read_table_stream(spark, table, CLEAN_ORDERS)
-    out = os.path.join(root, "mart")
+    out = new_layout(purpose)
     _await(*start(clean_stream, out, os.path.join(root, "_checkpoint", "mart"), available_now=True))
     return read(spark, out)
 
@@ -559,20 +613,17 @@ def streaming_quality_dashboard(spark: SparkSession, data_dir: str) -> DataFrame
 
 def streaming_cohort_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cohort cells kept current while cleaned orders stream in."""
-    return _stream_mart(
-        spark, data_dir, "streaming_cohort_analysis",
-        stream_marts.start_cohort_analysis, stream_marts.read_cohort_analysis,
-    )
+    root = new_run_dir(spark, "streaming_cohort_analysis")
+    clean_stream = landing.read_table_stream(spark, _stream_cleaned(spark, data_dir, root), CLEAN_ORDERS)
+    out = os.path.join(root, "delivered_revenue")
+    _await(stream_marts.start_cohort_analysis(clean_stream, out, os.path.join(root, "_checkpoint", "mart"), available_now=True))
+    return stream_marts.read_cohort_analysis(spark, out)
 
 
 def streaming_feed_channel_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed quality per channel kept current by a stream over the order feed."""
     root = new_run_dir(spark, "streaming_feed_channel_quality")
     feed_stream = landing.read_landing(spark, data_dir, ORDER_FEED, file_glob="order_feed.parquet")
-    out = os.path.join(root, "mart")
-    _await(
-        *stream_marts.start_feed_channel_quality(
-            feed_stream, out, os.path.join(root, "_checkpoint"), available_now=True
-        )
-    )
+    out = new_layout("streaming_feed_channel_quality")
+    _await(*stream_marts.start_feed_channel_quality(feed_stream, out, os.path.join(root, "_checkpoint"), available_now=True))
     return stream_marts.read_feed_channel_quality(spark, out)

@@ -27,34 +27,37 @@ def _safe_div(num: str, den: str) -> str:
     return f"(CASE WHEN ({den}) = 0 THEN NULL ELSE ({num}) / ({den}) END)"
 
 
-def _strict(s: str, shape: str, fmt: str) -> str:
-    return f"(CASE WHEN regexp_full_match({s}, '{shape}') THEN try_strptime({s}, '{fmt}')::DATE END)"
+_YEAR = r"([0-9]{4}|-[0-9]{4,6}|\+[0-9]{5,6})"
 
 
-_LENIENT_SHAPE = r"(?s)\s*[0-9]{4}(-[0-9]{1,2}(-[0-9]{1,2}([ T].*)?)?)?\s*"
+def _date_of(s: str, shape: str, year: int, month: int, day: int) -> str:
+    """The date whose parts are the numbered groups of ``shape``; a missing part is 1."""
+    parts = (f"coalesce(nullif(regexp_extract({s}, '{shape}', {i}), '')::INTEGER, 1)" for i in (year, month, day))
+    return f"(CASE WHEN regexp_full_match({s}, '{shape}') THEN try(make_date({', '.join(parts)})) END)"
 
 
 def _lenient(s: str) -> str:
-    year = f"regexp_extract({s}, '^\\s*([0-9]{{4}})', 1)::INTEGER"
-    month = f"coalesce(nullif(regexp_extract({s}, '^\\s*[0-9]{{4}}-([0-9]{{1,2}})', 1), '')::INTEGER, 1)"
-    day = f"coalesce(nullif(regexp_extract({s}, '^\\s*[0-9]{{4}}-[0-9]{{1,2}}-([0-9]{{1,2}})', 1), '')::INTEGER, 1)"
-    return f"(CASE WHEN regexp_full_match({s}, '{_LENIENT_SHAPE}') THEN try(make_date({year}, {month}, {day})) END)"
+    return _date_of(s, r"(?s)\s*([+-]?[0-9]{4,7})(?:-([0-9]{1,2})(?:-([0-9]{1,2})(?:[ T].*)?)?)?\s*", 1, 2, 3)
+
+
+def _delivery_date(s: str) -> str:
+    return _date_of(s, "([0-9]{4})-([0-9]{2})-([0-9]{2})", 1, 2, 3)
 
 
 def _iso(s: str) -> str:
-    return _strict(s, "[0-9]{4}-[0-9]{2}-[0-9]{2}", "%Y-%m-%d")
+    return _date_of(s, f"{_YEAR}-([0-9]{{2}})-([0-9]{{2}})", 1, 2, 3)
 
 
 def _dmy(s: str) -> str:
-    return _strict(s, "[0-9]{2}/[0-9]{2}/[0-9]{4}", "%d/%m/%Y")
+    return _date_of(s, f"([0-9]{{2}})/([0-9]{{2}})/{_YEAR}", 3, 2, 1)
 
 
 def _mdy(s: str) -> str:
-    return _strict(s, "[0-9]{2}/[0-9]{2}/[0-9]{4}", "%m/%d/%Y")
+    return _date_of(s, f"([0-9]{{2}})/([0-9]{{2}})/{_YEAR}", 3, 1, 2)
 
 
 def _ymd(s: str) -> str:
-    return _strict(s, "[0-9]{4}/[0-9]{2}/[0-9]{2}", "%Y/%m/%d")
+    return _date_of(s, f"{_YEAR}/([0-9]{{2}})/([0-9]{{2}})", 1, 2, 3)
 
 
 def _order_date(s: str) -> str:
@@ -111,7 +114,7 @@ def _clean_body(keep_invalid_phones: bool = False, source: str = "raw_orders", e
     return _CLEAN_TEMPLATE.format(
         phone=f"(CASE WHEN {valid} THEN phone END)" if keep_invalid_phones else "phone",
         od=_order_date("order_date"),
-        dd=_iso("delivery_date"),
+        dd=_delivery_date("delivery_date"),
         dedup=_deduplicated(source),
         status=_title("status"),
         city=_title("trim(city, ' ')"),
@@ -138,7 +141,7 @@ REQUIRE_ORDER_ID_SQL = "SELECT * FROM raw_orders WHERE order_id IS NOT NULL"
 
 PARSE_ORDER_DATES_SQL = f"SELECT * REPLACE ({_order_date('order_date')} AS order_date) FROM raw_orders"
 
-PARSE_DELIVERY_DATES_SQL = f"SELECT * REPLACE ({_iso('delivery_date')} AS delivery_date) FROM raw_orders"
+PARSE_DELIVERY_DATES_SQL = f"SELECT * REPLACE ({_delivery_date('delivery_date')} AS delivery_date) FROM raw_orders"
 
 REPAIR_QUANTITY_SQL = (
     "SELECT * REPLACE (CASE WHEN quantity > 0 THEN quantity ELSE 1 END AS quantity) FROM raw_orders"
@@ -170,7 +173,7 @@ VALIDATE_PHONE_SQL = f"SELECT *, true AS is_valid_phone FROM raw_orders WHERE {_
 CHECK_DELIVERY_DATES_SQL = f"""
 SELECT * EXCLUDE (od, dd) REPLACE (coalesce(dd, od) AS delivery_date, od AS order_date),
        coalesce(dd < od, false) AS delivery_before_order
-FROM (SELECT *, {_order_date('order_date')} AS od, {_iso('delivery_date')} AS dd FROM raw_orders)
+FROM (SELECT *, {_order_date('order_date')} AS od, {_delivery_date('delivery_date')} AS dd FROM raw_orders)
 """
 
 REJECTED_ORDERS_SQL = f"""
@@ -635,7 +638,7 @@ DELIVERED_ORDERS_SQL = _with_clean("SELECT * FROM clean WHERE status = 'Delivere
 APPLY_STATUS_UPDATES_SQL = _with_clean(f"""
 , latest AS (
   SELECT order_id AS u_order_id, coalesce({_title('status')}, 'Unknown') AS u_status,
-         {_iso('delivery_date')} AS u_delivery
+         {_delivery_date('delivery_date')} AS u_delivery
   FROM (SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY updated_at DESC, update_id DESC) AS rn
         FROM status_updates WHERE order_id IS NOT NULL) WHERE rn = 1)
 SELECT order_id, customer_id, order_date, product_name, quantity, amount,
@@ -777,3 +780,58 @@ REFERENCE_SQL.update(
         "dirty_orders_from_shared_tables": DIRTY_ORDERS_FROM_SHARED_TABLES_SQL,
     }
 )
+
+
+_SALES = f"SELECT * FROM clean WHERE {_COMPLETED} AND customer_id IS NOT NULL"
+
+CUSTOMER_RFM_SCORES_SQL = _with_clean(f""", c AS (
+  SELECT customer_id, max(order_date) AS latest, count(*) AS frequency, sum(amount)::BIGINT AS monetary FROM ({_SALES}) GROUP BY 1),
+d AS (SELECT *, ((SELECT max(latest) FROM c) - latest)::INTEGER AS recency_days, count(*) OVER () AS n FROM c)
+SELECT customer_id, recency_days, frequency, monetary,
+       (1 + 5 * (rank() OVER (ORDER BY recency_days DESC) - 1) // n)::INTEGER AS r_score,
+       (1 + 5 * (rank() OVER (ORDER BY frequency) - 1) // n)::INTEGER AS f_score,
+       (1 + 5 * (rank() OVER (ORDER BY monetary) - 1) // n)::INTEGER AS m_score
+FROM d""")
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = _with_clean(f""", b AS (
+  SELECT DISTINCT customer_id, trim(lower(product_name), ' ') AS product FROM ({_SALES}) WHERE product_name IS NOT NULL),
+p AS (SELECT product, count(*) AS n FROM b GROUP BY 1),
+x AS (SELECT a.product AS product_a, b.product AS product_b, count(*) AS customers_both
+      FROM b a JOIN b ON a.customer_id = b.customer_id AND a.product < b.product GROUP BY 1, 2)
+SELECT product_a, product_b, a.n AS customers_a, b.n AS customers_b, customers_both, customers_both * t.n / (a.n * b.n) AS lift
+FROM x JOIN p a ON a.product = product_a JOIN p b ON b.product = product_b, (SELECT count(DISTINCT customer_id) AS n FROM b) t
+WHERE customers_both * 1000 >= t.n""")
+
+ORDER_STATUS_HISTORY_SQL = f"""
+WITH u AS (SELECT order_id, updated_at AS t, arg_max({_title("coalesce(status, 'Unknown')")}, update_id) AS status
+           FROM status_updates GROUP BY 1, 2),
+r AS (SELECT order_id, ingested_at AS t, max({_title("coalesce(status, 'Unknown')")}) AS status
+      FROM raw_orders WHERE regexp_matches(order_id, '[^ \t\n\x0B\f\r]') GROUP BY 1, 2),
+s AS (SELECT * FROM r WHERE t < coalesce((SELECT min(t) FROM u WHERE u.order_id = r.order_id), 'infinity'::TIMESTAMPTZ)
+      UNION ALL SELECT * FROM u WHERE order_id IN (SELECT order_id FROM r)),
+b AS (SELECT *, lag(status) OVER (PARTITION BY order_id ORDER BY t) AS earlier FROM s),
+p AS (SELECT order_id, status, t AS valid_from, lead(t) OVER (PARTITION BY order_id ORDER BY t) AS valid_to
+      FROM b WHERE earlier IS NULL OR earlier <> status)
+SELECT *, valid_to IS NULL AS is_current FROM p"""
+
+MISREAD_ORDER_DATES_SQL = f"""
+SELECT order_id, customer_id, order_date, ingested_at, d AS read_date, m AS likely_date, (m - d)::INTEGER AS days_off
+FROM (SELECT *, {_dmy('order_date')} AS d, {_mdy('order_date')} AS m, (ingested_at AT TIME ZONE 'UTC')::DATE AS came
+      FROM raw_orders WHERE length(order_date) = 10)
+WHERE m <= came AND (d > came OR d < m)"""
+
+DOUBLE_COUNTED_ORDERS_SQL = _with_clean(f"""
+SELECT order_id, customer_id, count(*) AS cleaned_rows, count(DISTINCT order_date) AS order_dates,
+       coalesce(sum(amount) FILTER ({_COMPLETED}), 0)::BIGINT AS counted_revenue,
+       coalesce(sum(amount) FILTER ({_COMPLETED}) - max(amount) FILTER ({_COMPLETED}), 0)::BIGINT AS surplus_revenue
+FROM clean WHERE regexp_matches(order_id, '[^ \t\n\x0B\f\r]') GROUP BY 1, 2 HAVING count(*) > 1""")
+
+REFERENCE_SQL.update(
+    {
+        "customer_rfm_scores": CUSTOMER_RFM_SCORES_SQL,
+        "products_bought_together": PRODUCTS_BOUGHT_TOGETHER_SQL,
+        "order_status_history": ORDER_STATUS_HISTORY_SQL,
+        "misread_order_dates": MISREAD_ORDER_DATES_SQL,
+        "double_counted_orders": DOUBLE_COUNTED_ORDERS_SQL,
+    }
+)

@@ -1,33 +1,22 @@
-"""The raw, cleaned and mart layers as whole-table snapshots.
-
-A layer table lives either at ``<root>/<layer>/<table>`` (path mode) or in
-the session catalog as ``<prefix><layer>.<table>`` (catalog mode). Every write
-replaces the table as a whole.
-
-In path mode with Parquet a table is a series of versions: each write goes to
-a fresh folder ``<table>/data/run=<id>`` and is then committed by appending
-one row (version number, run id, time) to ``<table>/_commits``, partitioned
-by version. A reader takes the committed version with the highest number.
-So a write that stops midway is never seen, a replacement never touches the
-files a reader may be scanning, a job may read a table and replace it in one
-go, and nothing is deleted: earlier versions stay until an operator removes
-them. With ``fmt="delta"`` (where Delta Lake is installed) Delta's own
-versioned overwrite does the same. In catalog mode each write is a new table
-``<table>__<id>`` and ``<table>`` is a view switched to it in one catalog
-operation once the rows are complete.
+"""The raw, cleaned and mart layers as tables of the session catalog.
+
+A layer table is named ``<prefix><layer>.<table>``, and any job opens it with
+``spark.table``. Every write replaces the table as a whole: the rows go to a new
+table first, and the name, a view, is then switched to it. So readers never see a
+half-written table, a job may read a table and replace it in one go, and a run that
+stops midway leaves the table as it was. What a table held before stays in the
+catalog as ``<table>__<id>`` until you drop it.
+
+Intermediate results go to fresh folders under the session's checkpoint folder.
 """
 
 from __future__ import annotations
 
-import datetime as _dt
 import os
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 
 RAW = "raw"
 CLEANED = "cleaned"
@@ -37,181 +26,38 @@ QUARANTINE = "quarantine"
 
 @dataclass(frozen=True)
 class Layout:
-    """Where the layers live.
+    """Names of the layers' databases, one per layer, created when missing, and the
+    format of their tables (any that the session can write)."""
 
-    Path mode (``root``): a shared folder (HDFS, S3, ...) holding
-    ``<root>/<layer>/<table>``. Catalog mode (``database_prefix``): tables of
-    the session catalog named ``<prefix><layer>.<table>``, one database per
-    layer, created when missing. Exactly one of the two is given.
-    """
-
-    root: str | None = None
+    prefix: str
     fmt: str = "parquet"
-    database_prefix: str | None = None
-
-    def __post_init__(self):
-        if (self.root is None) == (self.database_prefix is None):
-            raise ValueError("give either root (path mode) or database_prefix (catalog mode)")
-
-    @property
-    def in_catalog(self) -> bool:
-        return self.database_prefix is not None
-
-    def path(self, layer: str, table: str) -> str:
-        if self.in_catalog:
-            raise ValueError("a catalog layout has table names, not paths")
-        return os.path.join(self.root, layer, table)
 
     def database(self, layer: str) -> str:
-        return f"{self.database_prefix}{layer}"
+        return f"{self.prefix}{layer}"
 
     def table_name(self, layer: str, table: str) -> str:
         return f"{self.database(layer)}.{table}"
 
 
-COMMITS = "_commits"
-COMMIT_SCHEMA = T.StructType(
-    [
-        T.StructField("version", T.LongType(), False),
-        T.StructField("run", T.StringType(), False),
-        T.StructField("committed_at", T.TimestampType(), False),
-    ]
-)
-
-
-class TableNotFound(LookupError):
-    """A versioned table has no committed version."""
-
-
-def current_version(spark: SparkSession, base: str) -> tuple[int, str] | None:
-    """(version, run id) of the latest commit of the versioned table at
-    ``base``, or None before its first commit. A version committed twice (a
-    replayed write) resolves to its latest commit."""
-    try:
-        log = spark.read.schema(COMMIT_SCHEMA).parquet(os.path.join(base, COMMITS))
-    except AnalysisException:
-        return None
-    latest = log.orderBy(F.col("version").desc(), F.col("committed_at").desc(), F.col("run").desc()).first()
-    return None if latest is None else (latest["version"], latest["run"])
-
-
-def write_version(df: DataFrame, base: str, fmt: str = "parquet", version: int | None = None) -> str:
-    """Write ``df`` as a new version of the table at ``base`` and commit it.
-
-    The rows go to a fresh folder first; the commit row is appended after
-    they are complete. ``version`` defaults to one past the latest commit; a
-    stream passes its batch number so a replayed batch commits the same
-    version again. Returns the data folder.
-    """
-    spark = df.sparkSession
-    run = uuid.uuid4().hex
-    folder = os.path.join(base, "data", f"run={run}")
-    df.write.format(fmt).save(folder)
-    if version is None:
-        latest = current_version(spark, base)
-        version = 1 if latest is None else latest[0] + 1
-    commit = spark.createDataFrame([(version, run, _dt.datetime.now(_dt.timezone.utc))], COMMIT_SCHEMA)
-    commit.write.mode("append").partitionBy("version").parquet(os.path.join(base, COMMITS))
-    return folder
-
-
-def superseded_versions(spark: SparkSession, base: str) -> DataFrame:
-    """Committed versions of the table at ``base`` other than the current one,
-    with their data and commit folders, oldest first: what an operator may
-    archive or remove (both folders together) once no reader needs them, so
-    that tables rewritten often, such as the live mart parts of a stream,
-    keep a short commit log. The library itself never removes them."""
-    latest = current_version(spark, base)
-    if latest is None:
-        raise TableNotFound(f"no committed version at {base}")
-    log = spark.read.schema(COMMIT_SCHEMA).parquet(os.path.join(base, COMMITS))
-    folder = F.concat(F.lit(os.path.join(base, "data", "run=")), F.col("run"))
-    return (
-        log.filter(F.col("run") != F.lit(latest[1]))
-        .select(
-            "version",
-            "run",
-            "committed_at",
-            folder.alias("folder"),
-            F.concat(F.lit(os.path.join(base, COMMITS, "version=")), F.col("version")).alias("commit_folder"),
-        )
-        .orderBy("version", "committed_at")
-    )
-
-
-def read_version(spark: SparkSession, base: str, fmt: str = "parquet") -> DataFrame:
-    """The latest committed version of the versioned table at ``base``."""
-    latest = current_version(spark, base)
-    if latest is None:
-        raise TableNotFound(f"no committed version at {base}")
-    return spark.read.format(fmt).load(os.path.join(base, "data", f"run={latest[1]}"))
-
-
-BATCH_COMMIT_SCHEMA = T.StructType(
-    [
-        T.StructField("batch", T.LongType(), False),
-        T.StructField("attempt", T.StringType(), False),
-        T.StructField("committed_at", T.TimestampType(), False),
-    ]
-)
-
-
-def write_batch_part(df: DataFrame, base: str, batch_id: int, fmt: str = "parquet") -> str:
-    """Write one micro-batch's rows as part ``batch=<id>`` of the table at
-    ``base``, in a fresh attempt folder, then append its commit row.
-
-    A replayed batch writes a new attempt and commits it again; readers take
-    each batch's latest committed attempt, so every batch counts once and no
-    earlier folder is removed. Returns the attempt folder.
-    """
-    attempt = uuid.uuid4().hex
-    folder = os.path.join(base, f"batch={batch_id}", f"attempt={attempt}")
-    df.write.format(fmt).save(folder)
-    commit = df.sparkSession.createDataFrame(
-        [(batch_id, attempt, _dt.datetime.now(_dt.timezone.utc))], BATCH_COMMIT_SCHEMA
-    )
-    commit.write.mode("append").parquet(os.path.join(base, COMMITS))
-    return folder
-
-
-def read_batch_parts(spark: SparkSession, base: str, fmt: str = "parquet") -> DataFrame:
-    """Rows of every committed batch of the table at ``base`` (its latest
-    committed attempt), with the ``batch`` number.
-
-    Attempts are matched by a semi-join with the commit log, one small row
-    per batch, which Spark broadcasts while it is small.
-    """
-    log = spark.read.schema(BATCH_COMMIT_SCHEMA).parquet(os.path.join(base, COMMITS))
-    latest = Window.partitionBy("batch").orderBy(F.col("committed_at").desc(), F.col("attempt").desc())
-    committed = log.withColumn("_n", F.row_number().over(latest)).filter(F.col("_n") == 1).select("batch", "attempt")
-    parts = spark.read.format(fmt).option("basePath", base).load(base)
-    return parts.join(committed, ["batch", "attempt"], "left_semi").drop("attempt")
+def new_layout(purpose: str) -> Layout:
+    """Databases that no other run uses."""
+    return Layout(f"{purpose}_{uuid.uuid4().hex[:12]}_")
 
 
 def write_layer(df: DataFrame, layout: Layout, layer: str, table: str) -> str:
-    """Create or fully replace a layer table; returns its data folder or table name."""
-    if layout.in_catalog:
-        spark = df.sparkSession
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {layout.database(layer)}")
-        name = layout.table_name(layer, table)
-        version = f"{name}__{uuid.uuid4().hex}"
-        df.write.format(layout.fmt).saveAsTable(version)
-        spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM {version}")
-        return name
-    path = layout.path(layer, table)
-    if layout.fmt == "delta":
-        df.write.mode("overwrite").format("delta").save(path)
-        return path
-    return write_version(df, path, layout.fmt)
+    """Create or fully replace a layer table; returns the name of the table that
+    now holds its rows."""
+    spark = df.sparkSession
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {layout.database(layer)}")
+    name = layout.table_name(layer, table)
+    written = f"{name}__{uuid.uuid4().hex}"
+    df.write.format(layout.fmt).saveAsTable(written)
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM {written}")
+    return written
 
 
 def read_layer(spark: SparkSession, layout: Layout, layer: str, table: str) -> DataFrame:
-    if layout.in_catalog:
-        return spark.read.table(layout.table_name(layer, table))
-    path = layout.path(layer, table)
-    if layout.fmt == "delta":
-        return spark.read.format("delta").load(path)
-    return read_version(spark, path, layout.fmt)
+    return spark.table(layout.table_name(layer, table))
 
 
 def state_root(spark: SparkSession) -> str:

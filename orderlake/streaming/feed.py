@@ -2,30 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+import os
+
+from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from orderlake.operators.feed import classify_feed, quarantined_messages, valid_messages
 from orderlake.schemas import ORDER_FEED
-from orderlake.sources import layers
-from orderlake.streaming.landing import read_landing, trigger_kwargs
-
-
-def write_batch_parts(valid_path: str, quarantine_path: str):
-    """A ``foreachBatch`` function writing a batch's valid rows and quarantined
-    messages as committed parts ``batch=<id>``; a replayed batch commits a new
-    attempt, which readers take in place of the earlier one."""
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        classified = classify_feed(batch).persist()
-        try:
-            layers.write_batch_part(valid_messages(classified), valid_path, batch_id)
-            layers.write_batch_part(quarantined_messages(classified), quarantine_path, batch_id)
-        finally:
-            classified.unpersist()
-
-    return write
+from orderlake.streaming.landing import read_landing, start_append
 
 
 def start_feed_ingest(
@@ -33,24 +17,16 @@ def start_feed_ingest(
     landing_folder: str,
     valid_path: str,
     quarantine_path: str,
-    checkpoint: str,
+    checkpoints: str,
     file_glob: str | None = None,
     available_now: bool = False,
     max_files_per_trigger: int | None = None,
-) -> StreamingQuery:
-    stream = read_landing(spark, landing_folder, ORDER_FEED, file_glob, max_files_per_trigger)
-    return (
-        stream.writeStream.foreachBatch(write_batch_parts(valid_path, quarantine_path))
-        .option("checkpointLocation", checkpoint)
-        .trigger(**trigger_kwargs(available_now, None))
-        .start()
-    )
-
-
-def read_batch_parts(spark: SparkSession, path: str) -> DataFrame:
-    """The rows of every committed batch, without the batch column."""
-    return layers.read_batch_parts(spark, path).drop("batch")
-
-
-def read_feed_rows(spark: SparkSession, valid_path: str) -> DataFrame:
-    return read_batch_parts(spark, valid_path).orderBy(F.col("feed_offset"))
+) -> list[StreamingQuery]:
+    """Append valid rows and quarantined messages to a Parquet table each, through
+    Spark's exactly-once file sink. Both streams read the feed at their own pace."""
+    messages = classify_feed(read_landing(spark, landing_folder, ORDER_FEED, file_glob, max_files_per_trigger))
+    parts = {valid_path: valid_messages(messages), quarantine_path: quarantined_messages(messages)}
+    return [
+        start_append(rows, path, os.path.join(checkpoints, name), available_now)
+        for name, (path, rows) in zip(("valid", "quarantine"), parts.items())
+    ]

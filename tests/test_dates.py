@@ -23,8 +23,8 @@ CASES = [
     ("2025-03-04 later", dt.date(2025, 3, 4)),
     ("2025T1", None),
     ("2025-03 x", None),
-    ("+2025-03-04", None),
-    ("12025-03-04", None),
+    ("+2025-03-04", dt.date(2025, 3, 4)),
+    ("0002025-3-4", dt.date(2025, 3, 4)),
     ("2025-02-30", None),
     ("31/31/2025", None),
     ("04.03.2025", None),
@@ -64,3 +64,26 @@ def test_utc_date_ignores_session_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", previous)
     utc = df.select(utc_date(F.col("t"))).collect()[0][0]
     assert local == utc
+
+
+YEARS = {
+    "12025-03-04": "+12025-03-04",
+    "+12025-03-04": "+12025-03-04",
+    "+12025/03/04": "+12025-03-04",
+    "04/03/-2025": "-2025-03-04",
+    "-2025": "-2025-01-01",
+    "-2025-7": "-2025-07-01",
+    "0012025": "+12025-01-01",
+    "1234567-1-2 at noon": "+1234567-01-02",
+    "12345678": None,
+    "12025/03/04": None,
+    "+2025/03/04": None,
+    "++2025": None,
+}
+
+
+def test_years_with_a_sign_or_more_digits(spark):
+    frame = spark.createDataFrame([(t,) for t in YEARS], "t string")
+    got = {r.t: r.d for r in frame.select("t", parse_mixed_date("t").cast("string").alias("d")).collect()}
+    assert got == YEARS
+    assert frame.where(strict_iso_date("t").isNotNull()).count() == 0

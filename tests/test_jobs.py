@@ -11,13 +11,13 @@ from orderlake.operators import audit, cleanse, updates
 from orderlake.operators.feed import parse_order_feed
 from orderlake.plans import jobs, queries
 from orderlake.schemas import FEED_ORDERS
-from orderlake.sources.layers import CLEANED, QUARANTINE, RAW, Layout, read_layer
+from orderlake.sources.layers import CLEANED, QUARANTINE, RAW, Layout, new_layout, read_layer
 from orderlake.sources.tables import SchemaMismatch, read_order_feed, read_raw_orders, read_status_updates
 
 
 def test_refresh_twice_replaces_tables(spark, data_root, tmp_path):
     raw = read_raw_orders(spark, os.path.join(data_root, "odd"))
-    layout = Layout(str(tmp_path / "lake"))
+    layout = new_layout("test")
     first = {r["table_name"]: r["row_count"] for r in jobs.refresh_all_layers(spark, raw, layout).collect()}
     second = {r["table_name"]: r["row_count"] for r in jobs.refresh_all_layers(spark, raw, layout).collect()}
     assert first == second
@@ -34,7 +34,7 @@ def test_refresh_twice_replaces_tables(spark, data_root, tmp_path):
 
 def test_landing_refuses_other_schemas(spark, data_root, tmp_path):
     raw = read_raw_orders(spark, os.path.join(data_root, "sf0.001"))
-    layout = Layout(str(tmp_path / "lake"))
+    layout = new_layout("test")
     try:
         jobs.land_raw_orders(spark, raw.withColumn("quantity", F.col("quantity").cast("string")), layout)
     except SchemaMismatch as err:
@@ -54,7 +54,7 @@ def test_marts_reconcile(spark, data_root):
 
 def test_written_cleaned_table_keeps_schema(spark, data_root, tmp_path):
     raw = read_raw_orders(spark, os.path.join(data_root, "sf0.001"))
-    layout = Layout(str(tmp_path / "lake"))
+    layout = new_layout("test")
     jobs.run_cleansing(spark, raw, layout)
     written = read_layer(spark, layout, CLEANED, jobs.CLEANED_TABLE)
     assert [f.name for f in written.schema.fields][:3] == ["order_id", "customer_id", "order_date"]
@@ -64,7 +64,7 @@ def test_written_cleaned_table_keeps_schema(spark, data_root, tmp_path):
 def test_feed_job_splits_every_message_once(spark, data_root, tmp_path):
     data_dir = os.path.join(data_root, "odd")
     feed_rows = read_order_feed(spark, data_dir)
-    layout = Layout(str(tmp_path / "lake"))
+    layout = new_layout("test")
     report = jobs.ingest_order_feed(spark, feed_rows, layout)
     again = jobs.ingest_order_feed(spark, feed_rows, layout)
     assert report == again
@@ -82,7 +82,7 @@ def test_status_merge_job_is_repeatable(spark, data_root, tmp_path):
     data_dir = os.path.join(data_root, "odd")
     raw = read_raw_orders(spark, data_dir)
     ups = read_status_updates(spark, data_dir)
-    layout = Layout(str(tmp_path / "lake"))
+    layout = new_layout("test")
     jobs.run_cleansing(spark, raw, layout)
     before = read_layer(spark, layout, CLEANED, jobs.CLEANED_TABLE).count()
     first = jobs.merge_status_updates(spark, ups, layout)
@@ -97,25 +97,13 @@ def test_status_merge_job_is_repeatable(spark, data_root, tmp_path):
     assert first.unmatched_updates == updates.unmatched_status_updates(clean, ups).count()
 
 
-def test_catalog_tables_hold_the_same_layers(spark, data_root, tmp_path):
+def test_named_tables_are_updated_in_place(spark, data_root):
     raw = read_raw_orders(spark, os.path.join(data_root, "odd"))
-    in_folders = Layout(str(tmp_path / "lake"))
-    in_catalog = Layout(database_prefix="orderlake_test_")
-    by_path = {r["table_name"]: r["row_count"] for r in jobs.refresh_all_layers(spark, raw, in_folders).collect()}
-    by_name = {r["table_name"]: r["row_count"] for r in jobs.refresh_all_layers(spark, raw, in_catalog).collect()}
-    assert by_path == by_name
+    layout = Layout("orderlake_test_")
+    counts = {r["table_name"]: r["row_count"] for r in jobs.refresh_all_layers(spark, raw, layout).collect()}
     assert spark.catalog.tableExists("orderlake_test_marts.daily_sales")
-    report = jobs.merge_status_updates(spark, read_status_updates(spark, os.path.join(data_root, "odd")), in_catalog)
-    assert report.rows == by_name["orders"]
-
-
-def test_layout_needs_one_place():
-    for bad in (dict(), dict(root="/x", database_prefix="p_")):
-        try:
-            Layout(**bad)
-        except ValueError:
-            continue
-        raise AssertionError(f"accepted {bad}")
+    report = jobs.merge_status_updates(spark, read_status_updates(spark, os.path.join(data_root, "odd")), layout)
+    assert report.rows == counts["orders"] == spark.table("orderlake_test_cleaned.orders").count()
 
 
 def test_cleaning_does_not_depend_on_partitioning(spark, data_root):
@@ -129,7 +117,7 @@ def test_cleaning_does_not_depend_on_partitioning(spark, data_root):
 def test_refresh_with_feed_cleans_both_sources(spark, data_root, tmp_path):
     data_dir = os.path.join(data_root, "odd")
     raw, feed_rows = read_raw_orders(spark, data_dir), read_order_feed(spark, data_dir)
-    layout = Layout(str(tmp_path / "lake"))
+    layout = new_layout("test")
     counts = {r["table_name"]: r["row_count"] for r in jobs.refresh_all_layers(spark, raw, layout, feed=feed_rows).collect()}
     assert counts["raw_orders"] == raw.count()
     assert counts["orders"] == queries.clean_all_orders(spark, data_dir).count()
@@ -150,7 +138,7 @@ def test_queries_that_load_a_layer_write_it(spark, data_root):
     }
     for query, rows in expected.items():
         written = query(spark, folder)
-        assert all(f"/{query.__name__}/" in f for f in written.inputFiles())
+        assert written.inputFiles() and all(f"/{query.__name__}_" in f for f in written.inputFiles())
         columns = [c for c in rows.columns if c != "processed_timestamp"]
         assert written.columns == rows.columns
         assert written.select(columns).exceptAll(rows.select(columns)).isEmpty()

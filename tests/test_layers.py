@@ -1,80 +1,35 @@
-"""Versioned layer tables: a write becomes visible only once committed, the
-latest commit wins, and nothing written earlier is removed."""
-
-import os
+"""Layer tables: any job can open them, and a write replaces them as a whole."""
 
 import pytest
+from pyspark.errors import AnalysisException
 
-from orderlake.sources.layers import (
-    RAW,
-    Layout,
-    TableNotFound,
-    current_version,
-    read_batch_parts,
-    read_layer,
-    read_version,
-    superseded_versions,
-    write_batch_part,
-    write_layer,
-    write_version,
-)
+from orderlake.sources.layers import RAW, new_layout, read_layer, write_layer
 
 
 def _values(df):
     return sorted(r[0] for r in df.collect())
 
 
-def test_latest_commit_wins_and_old_versions_stay(spark, tmp_path):
-    layout = Layout(str(tmp_path / "lake"))
-    with pytest.raises(TableNotFound):
+def test_a_write_replaces_the_table(spark):
+    layout = new_layout("test")
+    with pytest.raises(AnalysisException):
         read_layer(spark, layout, RAW, "t")
-    first = write_layer(spark.createDataFrame([(1,), (2,)], "v int"), layout, RAW, "t")
-    second = write_layer(spark.createDataFrame([(3,)], "v int"), layout, RAW, "t")
-    assert _values(read_layer(spark, layout, RAW, "t")) == [3]
-    assert first != second and os.path.isdir(first) and os.path.isdir(second)
-    assert _values(spark.read.parquet(first)) == [1, 2]
-    assert current_version(spark, layout.path(RAW, "t"))[0] == 2
-
-
-def test_uncommitted_rows_are_not_read(spark, tmp_path):
-    base = str(tmp_path / "t")
-    write_version(spark.createDataFrame([(1,)], "v int"), base)
-    # Rows written by a run that stopped before its commit.
-    spark.createDataFrame([(9,)], "v int").write.parquet(os.path.join(base, "data", "run=unfinished"))
-    assert _values(read_version(spark, base)) == [1]
+    write_layer(spark.createDataFrame([(1,), (2,)], "v int"), layout, RAW, "t")
+    write_layer(spark.createDataFrame([(3,)], "v int"), layout, RAW, "t")
+    opened = spark.table(layout.table_name(RAW, "t"))
+    assert opened.columns == ["v"] and _values(opened) == [3]
 
 
-def test_replayed_version_reads_its_latest_commit(spark, tmp_path):
-    base = str(tmp_path / "t")
-    write_version(spark.createDataFrame([(1,)], "v int"), base, version=1)
-    write_version(spark.createDataFrame([(2,)], "v int"), base, version=2)
-    write_version(spark.createDataFrame([(5,)], "v int"), base, version=2)
-    assert _values(read_version(spark, base)) == [5]
+def test_a_failed_write_leaves_the_table_as_it_was(spark):
+    layout = new_layout("test")
+    write_layer(spark.createDataFrame([(1,)], "v int"), layout, RAW, "t")
+    with pytest.raises(Exception):
+        write_layer(spark.createDataFrame([(0,)], "v int").selectExpr("cast(raise_error('stop') as int) as v"), layout, RAW, "t")
+    assert _values(read_layer(spark, layout, RAW, "t")) == [1]
 
 
-def test_table_can_be_read_and_replaced_in_one_job(spark, tmp_path):
-    layout = Layout(str(tmp_path / "lake"))
+def test_table_can_be_read_and_replaced_in_one_job(spark):
+    layout = new_layout("test")
     write_layer(spark.createDataFrame([(1,), (2,)], "v int"), layout, RAW, "t")
-    current = read_layer(spark, layout, RAW, "t")
-    write_layer(current.selectExpr("v * 10 AS v"), layout, RAW, "t")
+    write_layer(read_layer(spark, layout, RAW, "t").selectExpr("v * 10 AS v"), layout, RAW, "t")
     assert _values(read_layer(spark, layout, RAW, "t")) == [10, 20]
-
-
-def test_batch_parts_count_each_batch_once(spark, tmp_path):
-    base = str(tmp_path / "parts")
-    write_batch_part(spark.createDataFrame([(1,), (2,)], "v int"), base, 0)
-    write_batch_part(spark.createDataFrame([(3,)], "v int"), base, 1)
-    # Batch 1 replayed after a restart: its new attempt replaces the first.
-    write_batch_part(spark.createDataFrame([(4,)], "v int"), base, 1)
-    # Rows of an attempt that stopped before its commit.
-    spark.createDataFrame([(9,)], "v int").write.parquet(os.path.join(base, "batch=2", "attempt=stopped"))
-    got = sorted((r["batch"], r["v"]) for r in read_batch_parts(spark, base).collect())
-    assert got == [(0, 1), (0, 2), (1, 4)]
-
-
-def test_superseded_versions_list_every_earlier_write(spark, tmp_path):
-    base = str(tmp_path / "t")
-    folders = [write_version(spark.createDataFrame([(i,)], "v int"), base) for i in range(3)]
-    got = [(r["version"], r["folder"]) for r in superseded_versions(spark, base).collect()]
-    assert got == [(1, folders[0]), (2, folders[1])]
-    assert all(os.path.isdir(f) for f in folders)

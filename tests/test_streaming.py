@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from orderlake.plans import queries
 from orderlake.operators import cleanse, feed, marts, synth
 from orderlake.schemas import CLEAN_ORDERS, ORDER_FEED, RAW_ORDERS
+from orderlake.sources.layers import new_layout
 from orderlake.sources.tables import read_order_feed
 from orderlake.streaming import clean as stream_clean
 from orderlake.streaming import feed as stream_feed
@@ -51,7 +52,7 @@ def test_clean_stream_restarts_and_matches_batch(spark, tmp_path):
     got = spark.read.parquet(table)
     assert_same_rows(spark_rows(got.drop("processed_timestamp")), spark_rows(cleanse.clean_orders(raw).drop("processed_timestamp")))
 
-    out, mck = str(tmp_path / "marts"), str(tmp_path / "mck")
+    out, mck = new_layout("test"), str(tmp_path / "mck")
     stream = landing.read_table_stream(spark, table, CLEAN_ORDERS)
     for q in stream_marts.start_daily_sales(stream, out, mck, available_now=True):
         run(q)
@@ -62,9 +63,9 @@ def test_clean_stream_restarts_and_matches_batch(spark, tmp_path):
     for q in stream_marts.start_quality_dashboard(stream, out, mck, available_now=True):
         run(q)
     assert_same_rows(spark_rows(stream_marts.read_quality_dashboard(spark, out)), spark_rows(marts.quality_dashboard(got)))
-    for q in stream_marts.start_cohort_analysis(stream, out, mck, available_now=True):
-        run(q)
-    assert_same_rows(spark_rows(stream_marts.read_cohort_analysis(spark, out)), spark_rows(marts.cohort_analysis(got)))
+    revenue = str(tmp_path / "revenue")
+    run(stream_marts.start_cohort_analysis(stream, revenue, os.path.join(mck, "revenue"), available_now=True))
+    assert_same_rows(spark_rows(stream_marts.read_cohort_analysis(spark, revenue)), spark_rows(marts.cohort_analysis(got)))
 
 
 def test_feed_stream_matches_batch(spark, data_root, tmp_path):
@@ -73,19 +74,21 @@ def test_feed_stream_matches_batch(spark, data_root, tmp_path):
     feed_df.repartition(4).write.parquet(landing_dir)
     valid, quarantine = str(tmp_path / "valid"), str(tmp_path / "quarantine")
     ck = str(tmp_path / "ck")
-    run(stream_feed.start_feed_ingest(spark, landing_dir, valid, quarantine, ck, available_now=True, max_files_per_trigger=1))
-    assert_same_rows(spark_rows(stream_feed.read_batch_parts(spark, valid)), spark_rows(feed.parse_order_feed(feed_df)))
-    assert_same_rows(spark_rows(stream_feed.read_batch_parts(spark, quarantine)), spark_rows(feed.feed_quarantine(feed_df)))
+    for q in stream_feed.start_feed_ingest(spark, landing_dir, valid, quarantine, ck, available_now=True, max_files_per_trigger=1):
+        run(q)
+    assert_same_rows(spark_rows(spark.read.parquet(valid)), spark_rows(feed.parse_order_feed(feed_df)))
+    assert_same_rows(spark_rows(spark.read.parquet(quarantine)), spark_rows(feed.feed_quarantine(feed_df)))
     # A restart with nothing new adds nothing.
-    run(stream_feed.start_feed_ingest(spark, landing_dir, valid, quarantine, ck, available_now=True))
-    assert stream_feed.read_batch_parts(spark, valid).count() == feed.parse_order_feed(feed_df).count()
+    for q in stream_feed.start_feed_ingest(spark, landing_dir, valid, quarantine, ck, available_now=True):
+        run(q)
+    assert spark.read.parquet(valid).count() == feed.parse_order_feed(feed_df).count()
 
 
 def test_feed_channel_quality_stream_matches_batch(spark, data_root, tmp_path):
     feed_df = read_order_feed(spark, os.path.join(data_root, "odd"))
     landing_dir = str(tmp_path / "landing")
     feed_df.repartition(3).write.parquet(landing_dir)
-    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+    out, ck = new_layout("test"), str(tmp_path / "ck")
     stream = landing.read_landing(spark, landing_dir, ORDER_FEED, max_files_per_trigger=1)
     for q in stream_marts.start_feed_channel_quality(stream, out, ck, available_now=True):
         run(q)
@@ -129,8 +132,7 @@ def test_late_order_moves_cohort_earlier(spark, tmp_path):
 
     def refresh():
         stream = landing.read_table_stream(spark, str(table / "*"), CLEAN_ORDERS)
-        for q in stream_marts.start_cohort_analysis(stream, out, ck, available_now=True):
-            run(q)
+        run(stream_marts.start_cohort_analysis(stream, out, ck, available_now=True))
         return sorted(tuple(r) for r in stream_marts.read_cohort_analysis(spark, out).collect())
 
     assert refresh() == [("2024-05", "2024-05", 1, 10)]
