@@ -12,8 +12,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from orderlake.operators.graph import components
 from orderlake.sources.layers import saved
 
+__all__ = ["components", "map_texts", "saved", "slices", "split_runs"]
+
 SLICE_BYTES = 500_000
 #: Unicode white space, which separates words for the tokenizers library.
 #: Python's ``str.split`` also splits at the four characters of NOT_WHITE.
@@ -67,32 +70,3 @@ def _arrow_type(field: T.StructField) -> pa.DataType:
     from pyspark.sql.pandas.types import to_arrow_type
 
     return to_arrow_type(field.dataType)
-
-
-def components(links: DataFrame) -> DataFrame:
-    """Connected components of undirected links (``a``, ``b``): one row per
-    linked node with ``component``, the smallest node it can reach.
-
-    Alternates two steps until nothing changes: every node sends its larger
-    neighbours, then its smaller ones, to the smallest node it knows. Both are
-    an aggregation and a join, so a node with very many links is combined
-    before the shuffle and split by the join; the number of rounds grows with
-    the logarithm of the longest chain. Links stay distributed throughout.
-    """
-    edges = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b").distinct()
-    edges = saved(edges, "components")
-    known = None
-    while True:
-        both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-        large = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
-        large = large.where("a != b").distinct()
-        least = large.groupBy("a").agg(F.min("b").alias("m"))
-        small = large.join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
-        edges = saved(small.where("a != b").unionByName(least.select("a", F.col("m").alias("b"))).distinct(), "components")
-        state = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == known:
-            break
-        known = state
-    roots = edges.select(F.col("b").alias("node")).distinct().withColumn("component", F.col("node"))
-    return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(roots)
