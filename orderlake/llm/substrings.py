@@ -4,13 +4,13 @@ A window is a run of consecutive words. Its minimiser is the shorter word run
 inside it with the smallest hash, so equal windows have equal minimisers.
 Neighbouring windows with one minimiser travel together as a packed string to
 the minimiser's bucket, where sorting counts the windows exactly. Minimisers
-that occur once are dropped before any text moves, and those of very many
-texts are counted window by window, which spreads them over all tasks.
+that occur once are dropped before any text moves. Equal strings are combined
+before they meet, so a passage that very many texts share is sorted once; buckets
+of very many different strings are counted window by window, over all tasks.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,8 +23,10 @@ from orderlake.llm.frames import saved, slices
 from orderlake.llm.words import find_words, windows
 
 GRAM = 8
-#: Texts that may share a minimiser before its windows are counted one by one.
+#: Super-k-mers that may share a minimiser before its windows are counted one by one.
 CROWDED = 500
+#: Strings that a task remembers to have sent.
+REMEMBERED = 500_000
 
 
 def _super_kmers(texts: list[bytes], length: int) -> tuple[np.ndarray, ...]:
@@ -74,35 +76,48 @@ def repeated_windows(texts: DataFrame, length: int) -> DataFrame:
     wanted = found.join(shared, "minimiser").groupBy("key").agg(F.collect_list(part).alias("parts"), F.max("copies").alias("copies"))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sent = set()
+        done, spelled = set(), set()
         for batch in batches:
             for part in slices(batch, 1, 1_000_000):
                 rows = []
                 for key, text, parts, copies in zip(*(c.to_pylist() for c in part.columns)):
-                    if copies > 1 and key in sent:
+                    if copies > 1 and key in done:
                         continue
                     if copies > 1:
-                        sent.add(key)
-                    words, same = text.encode().split(), defaultdict(list)
+                        done.add(key)
+                    words = text.encode().split()
                     for p in parts:
-                        at, many = p["at"], p["many"]
-                        if not p["crowded"]:
-                            rows.append((key, [at], p["minimiser"], 0, b" ".join(words[at : at + many + length - 1]), copies))
-                            continue
-                        for i in range(at, at + many):
-                            same[xxhash.xxh3_128_digest(b" ".join(words[i : i + length]))].append(i)
-                    for digest, places in same.items():
-                        rows.append((key, places, *np.frombuffer(digest, dtype=np.int64).tolist(), None, copies * len(places)))
-                columns = list(zip(*rows)) or [()] * 6
-                types = (pa.binary(), pa.list_(pa.int32()), pa.int64(), pa.int64(), pa.binary(), pa.int64())
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=["key", "at", "bucket", "rest", "packed", "copies"])
+                        packed = b" ".join(words[p["at"] : p["at"] + p["many"] + length - 1])
+                        name = xxhash.xxh3_128_digest(packed)
+                        rows.append((key, p["at"], name, p["minimiser"], p["crowded"], None if name in spelled else packed, copies))
+                        spelled.add(name)
+                    if len(spelled) > REMEMBERED:
+                        spelled.clear()
+                columns = list(zip(*rows)) or [()] * 7
+                types = (pa.binary(), pa.int32(), pa.binary(), pa.int64(), pa.bool_(), pa.binary(), pa.int64())
+                names = ["key", "at", "name", "bucket", "crowded", "packed", "copies"]
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=names)
 
     packed = texts.join(wanted, "key").select("key", "text", "parts", "copies")
-    packed = saved(packed.mapInArrow(pack, "key binary, at array<int>, bucket long, rest long, packed binary, copies long"), "packed-windows")
+    packed = packed.mapInArrow(pack, "key binary, at int, name binary, bucket long, crowded boolean, packed binary, copies long")
+    packed = saved(packed, "packed-windows")
+    strings = packed.groupBy("name").agg(*[F.max(c).alias(c) for c in ("bucket", "crowded", "packed")], F.sum("copies").alias("copies"))
+    strings = saved(strings, "packed-strings")
 
-    single = packed.where("packed is null")
-    often = single.groupBy("bucket", "rest").agg(F.sum("copies").alias("n")).where("n > 1").select("bucket", "rest")
-    crowded = single.join(saved(often, "repeated-windows"), ["bucket", "rest"], "left_semi").select("key", F.explode("at").alias("at"))
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for name, string, copies in zip(*(c.to_pylist() for c in batch.columns)):
+                for i, window in enumerate(_windows_of(string, length)):
+                    rows.append((name, i, *np.frombuffer(xxhash.xxh3_128_digest(window), dtype=np.int64).tolist(), copies))
+            columns = list(zip(*rows)) or [()] * 5
+            types = (pa.binary(), pa.int32(), pa.int64(), pa.int64(), pa.int64())
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=["name", "at", "first", "rest", "copies"])
+
+    single = strings.where("crowded").select("name", "packed", "copies").mapInArrow(split, "name binary, at int, first long, rest long, copies long")
+    single = saved(single, "single-windows")
+    often = single.groupBy("first", "rest").agg(F.sum("copies").alias("n")).where("n > 1").select("first", "rest")
+    crowded = single.join(saved(often, "repeated-windows"), ["first", "rest"], "left_semi").select("name", "at")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, held = None, []
@@ -116,21 +131,28 @@ def repeated_windows(texts: DataFrame, length: int) -> DataFrame:
             yield _places(found)
         yield _places(_counted(held, length))
 
-    buckets = packed.where("packed is not null").select("bucket", "key", F.col("at")[0].alias("at"), "packed", "copies")
+    buckets = strings.where("not crowded").select("bucket", "name", "packed", "copies")
     buckets = buckets.repartition("bucket").sortWithinPartitions("bucket")
-    return buckets.mapInArrow(count, "key binary, at int").unionByName(crowded)
+    repeated = buckets.mapInArrow(count, "name binary, at int").unionByName(crowded)
+    repeated = saved(repeated.groupBy("name").agg(F.collect_set("at").alias("windows")), "repeated-places")
+    places = packed.select("key", "at", "name").join(repeated, "name")
+    return places.select("key", F.explode(F.transform("windows", lambda i: F.col("at") + i)).alias("at"))
+
+
+def _windows_of(packed: bytes, length: int) -> list[bytes]:
+    ends = [-1, *(i for i, c in enumerate(packed) if c == 32), len(packed)]
+    return [packed[ends[i] + 1 : ends[i + length]] for i in range(len(ends) - length)]
 
 
-def _counted(rows: list[tuple[bytes, int, bytes, int]], length: int) -> list[tuple[bytes, int]]:
-    """Windows of one bucket that occur more than once."""
-    if len(rows) == 1 and rows[0][3] == 1:
+def _counted(rows: list[tuple[bytes, bytes, int]], length: int) -> list[tuple[bytes, int]]:
+    """Windows of one bucket (name, packed, copies) that occur more than once."""
+    if len(rows) == 1 and rows[0][2] == 1:
         return []
     spelled, place = [], []
-    for key, at, packed, copies in rows:
-        ends = [-1, *(i for i, c in enumerate(packed) if c == 32), len(packed)]
-        for i in range(len(ends) - length):
-            spelled.append(packed[ends[i] + 1 : ends[i + length]])
-            place.append((key, at + i, copies))
+    for name, packed, copies in rows:
+        windows_here = _windows_of(packed, length)
+        spelled += windows_here
+        place += [(name, i, copies) for i in range(len(windows_here))]
     order = sorted(range(len(spelled)), key=spelled.__getitem__)
     found = []
     for i, x in enumerate(order):
@@ -141,7 +163,7 @@ def _counted(rows: list[tuple[bytes, int, bytes, int]], length: int) -> list[tup
 
 
 def _places(found: list[tuple[bytes, int]]) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array([k for k, _ in found], pa.binary()), pa.array([a for _, a in found], pa.int32())], names=["key", "at"])
+    return pa.RecordBatch.from_arrays([pa.array([k for k, _ in found], pa.binary()), pa.array([a for _, a in found], pa.int32())], names=["name", "at"])
 
 
 def remove_repeats(df: DataFrame, length: int = 35, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
