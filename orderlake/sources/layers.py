@@ -82,10 +82,10 @@ def new_run_dir(spark: SparkSession, purpose: str) -> str:
     return os.path.join(state_root(spark), purpose, uuid.uuid4().hex)
 
 
-def saved(df: DataFrame, purpose: str) -> DataFrame:
+def saved(df: DataFrame, purpose: str, compression: str | None = None) -> DataFrame:
     """``df`` written once as Parquet under the state root and read back:
     later steps read only the columns they need, and a lost executor costs no
-    recomputation."""
+    recomputation. ``compression`` is the session's unless given."""
     path = new_run_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
