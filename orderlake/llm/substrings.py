@@ -69,7 +69,7 @@ def repeated_windows(texts: DataFrame, length: int) -> DataFrame:
 
     found = texts.mapInArrow(cut, "key binary, at int, many int, minimiser long")
     found = found.groupBy("key", "at", "many", "minimiser").agg(F.count(F.lit(1)).alias("copies"))
-    found = saved(found, "super-k-mers")
+    found = saved(found, "super-k-mers", "zstd")
     shared = found.groupBy("minimiser").agg(F.sum("copies").alias("n"), F.count(F.lit(1)).alias("texts")).where("n > 1")
     shared = saved(shared, "shared-minimisers")  # Spark divides a hot key only where both sides of a join come from plain shuffles
     part = F.struct("at", "many", "minimiser", (F.col("texts") > CROWDED).alias("crowded"))
@@ -100,9 +100,9 @@ def repeated_windows(texts: DataFrame, length: int) -> DataFrame:
 
     packed = texts.join(wanted, "key").select("key", "text", "parts", "copies")
     packed = packed.mapInArrow(pack, "key binary, at int, name binary, bucket long, crowded boolean, packed binary, copies long")
-    packed = saved(packed, "packed-windows")
+    packed = saved(packed, "packed-windows", "zstd")
     strings = packed.groupBy("name").agg(*[F.max(c).alias(c) for c in ("bucket", "crowded", "packed")], F.sum("copies").alias("copies"))
-    strings = saved(strings, "packed-strings")
+    strings = saved(strings, "packed-strings", "zstd")
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -115,7 +115,7 @@ def repeated_windows(texts: DataFrame, length: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=["name", "at", "first", "rest", "copies"])
 
     single = strings.where("crowded").select("name", "packed", "copies").mapInArrow(split, "name binary, at int, first long, rest long, copies long")
-    single = saved(single, "single-windows")
+    single = saved(single, "single-windows", "zstd")
     often = single.groupBy("first", "rest").agg(F.sum("copies").alias("n")).where("n > 1").select("first", "rest")
     crowded = single.join(saved(often, "repeated-windows"), ["first", "rest"], "left_semi").select("name", "at")
 
