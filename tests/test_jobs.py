@@ -143,3 +143,17 @@ def test_queries_that_load_a_layer_write_it(spark, data_root):
         assert written.columns == rows.columns
         assert written.select(columns).exceptAll(rows.select(columns)).isEmpty()
         assert written.count() == rows.count()
+
+
+def test_refresh_from_all_sources_twice(spark, data_root):
+    """Without feed messages the cleaned rows are those after the status updates, and a second run changes nothing."""
+    data_dir = os.path.join(data_root, "sf0.001")
+    raw, changes = read_raw_orders(spark, data_dir), read_status_updates(spark, data_dir)
+    layout = new_layout("test")
+    expected = updates.apply_status_updates(cleanse.clean_orders(raw), changes).drop("processed_timestamp")
+    expected = sorted(map(tuple, expected.collect()), key=repr)
+    for _ in range(2):
+        jobs.refresh_from_all_sources(spark, raw, read_order_feed(spark, data_dir).limit(0), changes, layout)
+        got = spark.table(layout.table_name(CLEANED, "orders")).drop("processed_timestamp")
+        assert sorted(map(tuple, got.collect()), key=repr) == expected
+    assert spark.table(layout.table_name("marts", "quality_dashboard")).first().total_records == len(expected)
