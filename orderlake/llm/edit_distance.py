@@ -43,20 +43,32 @@ def within_edits(a: Sequence, b: Sequence, most: int) -> bool:
     return score <= most
 
 
-def similar(a: str, b: str, least: float, long: int = 20_000) -> bool:
-    """Whether 1 - edits / longer length is ``least`` or more. Texts of over
-    ``long`` characters are compared by words instead of characters.
-
-    Texts with as many words as each other are first compared word by word:
-    replacing the words that differ is one way to edit, so few enough of its
-    edits settle the matter without the distance table."""
-    if max(len(a), len(b)) > long:
-        a, b = a.split(), b.split()
-        return within_edits(a, b, int((1 - least) * max(len(a), len(b)) + 1e-9))
+#: Words looked ahead for the next place where two texts agree again.
+AHEAD = 6
+
+
+def edits_by_words(a: list[str], b: list[str], most: int) -> int:
+    """Edits of one way to turn a into b: words that differ are replaced up to
+    the next place where both agree. The distance is never larger. Stops past
+    ``most``."""
+    i = j = edits = 0
+    while i < len(a) and j < len(b) and edits <= most:
+        if a[i] == b[j]:
+            i, j = i + 1, j + 1
+            continue
+        steps = ((x, total - x) for total in range(1, AHEAD + 1) for x in range(total + 1))
+        x, y = next(((x, y) for x, y in steps if i + x < len(a) and j + y < len(b) and a[i + x] == b[j + y]), (1, 1))
+        edits += max(sum(map(len, a[i : i + x])) + x, sum(map(len, b[j : j + y])) + y)
+        i, j = i + x, j + y
+    return edits + max(sum(map(len, a[i:])) + len(a) - i, sum(map(len, b[j:])) + len(b) - j)
+
+
+def similar(a: str, b: str, least: float) -> bool:
+    """Whether 1 - edits / longer length is ``least`` or more, in characters.
+
+    Replacing words is one way to edit, so few enough of its edits settle the
+    matter without the distance table."""
     most = int((1 - least) * max(len(a), len(b)) + 1e-9)
     if abs(len(a) - len(b)) > most:
         return False
-    left, right = a.split(" "), b.split(" ")
-    if len(left) == len(right) and sum(max(len(x), len(y)) for x, y in zip(left, right) if x != y) <= most:
-        return True
-    return within_edits(a, b, most)
+    return edits_by_words(a.split(" "), b.split(" "), most) <= most or within_edits(a, b, most)

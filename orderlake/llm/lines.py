@@ -3,8 +3,8 @@
 Lines are normalised to their lower-cased words, and each gets a set of MinHash
 keys, which two lines share with a likelihood that grows with their common
 words. Long words weigh more than short ones, as they do in the edit distance.
-Lines that share a key are compared by edit similarity, and similar lines form
-classes. The first line of each class stays where it is and all others go.
+Of the lines that share a key, those with near SimHashes are compared by edit
+similarity, and similar lines form classes. The first line of each class stays where it is and all others go.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -38,60 +38,126 @@ _KEYS = np.array([[r * COLUMNS + (c + r * shift) % COLUMNS for r in range(ROWS)]
 MOST = 4096
 
 
-def line_keys(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Text, line number, hash and MinHash keys of every line that has a word."""
-    words = find_words(texts, BETWEEN)
-    if not len(words.starts):
-        return *(np.empty(0, np.int64) for _ in range(3)), np.empty((0, len(_KEYS)), np.int32)
-    owner, value = words.owner(), words.hashes(_LOWER[words.data])
-    breaks = np.flatnonzero(words.data == 10)
-    begins = np.cumsum([1, *(len(t) + 1 for t in texts)])[:-1]
-    number = np.searchsorted(breaks, words.starts) - np.searchsorted(breaks, begins)[owner]
-    first = np.flatnonzero(np.r_[True, (owner[1:] != owner[:-1]) | (number[1:] != number[:-1])])
-    size = np.diff(np.r_[first, len(value)])
-    place = np.arange(len(value)) - np.repeat(first, size)
-    powers = np.full(int(size.max()), BASE)
-    powers[0] = 1
-    hashes = mixed(np.add.reduceat(value * np.cumprod(powers, dtype=np.uint64)[place], first))
-    share = 1 / (words.ends - words.starts)
-    keys = np.empty((len(first), len(_KEYS)), dtype=np.int32)
-    for a in range(0, len(first), 500):
-        b = min(len(first), a + 500)
-        stop = first[b] if b < len(first) else len(value)
-        part, weight, at = value[first[a] : stop], share[first[a] : stop], first[a:b] - first[a]
-        least = np.array([np.minimum.reduceat(part * seed * weight, at) for seed in _SEEDS]).view(np.uint64)
-        total = np.zeros((len(_KEYS), b - a), dtype=np.uint64)
+#: Bits of 64 in which the SimHashes of similar lines may differ. Lines at the
+#: least similarity differ in 13 on average; of all similar ones, 1 in 300 goes past this.
+FAR = 24
+
+
+class Lines:
+    """The lines of some texts that have a word: ``owner`` (text), ``number``
+    and ``hashes`` of their words in order."""
+
+    def __init__(self, texts: list[bytes]):
+        words = find_words(texts, BETWEEN)
+        self.value, self.length = words.hashes(_LOWER[words.data]), words.ends - words.starts
+        owner = words.owner()
+        breaks = np.flatnonzero(words.data == 10)
+        begins = np.cumsum([1, *(len(t) + 1 for t in texts)])[:-1]
+        number = np.searchsorted(breaks, words.starts) - np.searchsorted(breaks, begins)[owner]
+        self.first = np.flatnonzero(np.r_[True, (owner[1:] != owner[:-1]) | (number[1:] != number[:-1])][: len(owner)])
+        self.owner, self.number = owner[self.first], number[self.first]
+        size = np.diff(np.r_[self.first, len(owner)])
+        powers = np.full(int(size.max(initial=1)), BASE)
+        powers[0] = 1
+        place = np.arange(len(owner)) - np.repeat(self.first, size)
+        self.hashes = mixed(self._each(np.add, self.value * np.cumprod(powers, dtype=np.uint64)[place])).view(np.int64)
+
+    def _each(self, how: np.ufunc, values: np.ndarray) -> np.ndarray:
+        return how.reduceat(values, self.first) if len(self.first) else values
+
+    def keys(self) -> np.ndarray:
+        """MinHash keys, a row for each line."""
+        share = 1 / self.length
+        least = [self._each(np.minimum, self.value * seed * share).view(np.uint64) for seed in _SEEDS]
+        total = np.zeros((len(_KEYS), len(self.first)), dtype=np.uint64)
         for row in _KEYS.T:
-            total = total * BASE + mixed(least)[row]
-        keys[a:b] = (mixed(total) >> np.uint64(32)).astype(np.uint32).view(np.int32).T
-    return owner[first], number[first], hashes.view(np.int64), keys
+            total = total * BASE + mixed(np.array([least[i] for i in row]))
+        return mixed(total).view(np.int64).T
 
+    def simhashes(self) -> np.ndarray:
+        """64 bits, each set if it is set in the hashes of most of the line's letters."""
+        found = np.zeros(len(self.first), dtype=np.uint64)
+        for bit in np.arange(64, dtype=np.uint64):
+            votes = np.where(self.value >> bit & np.uint64(1), self.length, -self.length)
+            found |= (self._each(np.add, votes) > 0).astype(np.uint64) << bit
+        return found
 
-def _candidates(lines: DataFrame) -> DataFrame:
-    """``grp`` and ``line`` of the different lines that share a key. Keys with
-    the same lines make one group."""
-    keyed = lines.select("line", F.posexplode("keys").alias("place", "key"))
-    groups = keyed.groupBy("place", "key").agg(F.collect_set("line").alias("members")).where(F.size("members") > 1)
-    groups = groups.select(F.array_sort("members").alias("members")).distinct()
-    half = MOST // 2
-    parts = F.ceil(F.size("members") / half).cast("int")
 
-    def part(i: Column) -> Column:
-        return F.slice("members", (i - 1) * half + 1, half)
+def _line_table(texts: DataFrame) -> DataFrame:
+    """``id``, ``no`` and ``line`` (hash of its words) of every line with a word."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in (p for b in batches for p in slices(b, 1)):
+            found = Lines(part.column(1).cast(pa.binary()).fill_null(b"").to_pylist())
+            arrays = [part.column(0).take(pa.array(found.owner)), pa.array(found.number), pa.array(found.hashes)]
+            yield pa.RecordBatch.from_arrays(arrays, names=["id", "no", "line"])
+
+    return texts.mapInArrow(run, f"id {texts.schema['id'].dataType.simpleString()}, no long, line long")
+
+
+def _keyed(texts: DataFrame) -> DataFrame:
+    """``key`` and ``line`` for each key of each line. A line that occurs
+    often in one slice of the texts is sent once."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in (p for b in batches for p in slices(b, 1)):
+            found = Lines(part.column(1).cast(pa.binary()).fill_null(b"").to_pylist())
+            line, at = np.unique(found.hashes, return_index=True)
+            keys = found.keys()[at]
+            yield pa.RecordBatch.from_arrays([pa.array(keys.ravel()), pa.array(np.repeat(line, keys.shape[1]))], names=["key", "line"])
+
+    return texts.mapInArrow(run, "key long, line long")
 
-    pairs = F.flatten(F.transform(F.sequence(F.lit(1), parts - 1), lambda i: F.transform(F.sequence(i + 1, parts), lambda j: F.concat(part(i), part(j)))))
-    members = F.explode(F.when(F.size("members") > MOST, pairs).otherwise(F.array("members")))
-    return groups.select(members.alias("members")).select(F.xxhash64("members").alias("grp"), F.explode("members").alias("line"))
 
+def _shared(keyed: DataFrame, size: int) -> DataFrame:
+    """Different lines of each key that two lines have at least, dealt into
+    parts (from 0) of ``size`` lines."""
 
-def _linked(texts: list[str], least: float) -> Iterator[tuple[int, int]]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def rows(key: np.ndarray, line: np.ndarray, place: np.ndarray) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(key), pa.array((place // size).astype(np.int32)), pa.array(line)], names=["key", "part", "line"])
+
+        key, line, place = (np.empty(0, np.int64) for _ in range(3))  # the last row so far
+        for batch in batches:
+            before = int(place[0]) if len(place) else 0
+            key, line = (np.r_[old, batch.column(i).to_numpy()] for i, old in enumerate((key, line)))
+            if not len(key):
+                continue
+            new = np.r_[True, (key[1:] != key[:-1]) | (line[1:] != line[:-1])]
+            key, line = key[new], line[new]
+            starts = np.flatnonzero(np.r_[True, key[1:] != key[:-1]])
+            place = np.arange(len(key)) - np.repeat(starts, np.diff(np.r_[starts, len(key)]))
+            place[key == key[0]] += before
+            several = (place[:-1] > 0) | (key[1:] == key[:-1])
+            yield rows(key[:-1][several], line[:-1][several], place[:-1][several])
+            key, line, place = key[-1:], line[-1:], place[-1:]
+        if len(place) and place[0]:
+            yield rows(key, line, place)
+
+    return keyed.repartition("key").sortWithinPartitions("key", "line").mapInArrow(run, "key long, part int, line long")
+
+
+def _candidates(texts: DataFrame) -> DataFrame:
+    """``grp`` and ``line`` of the different lines that share a key. Keys with
+    the same lines make one group. Of a key with several parts, every two
+    parts make a group."""
+    shared = saved(_shared(_keyed(texts), MOST // 2), "shared-keys")
+    crowded = shared.where("part > 0").groupBy("key").agg(F.max("part").alias("last"))
+    other = F.explode(F.sequence(F.lit(0), F.coalesce("last", F.lit(0)))).alias("other")
+    dealt = shared.join(crowded, "key", "left").select("key", "line", "part", "last", other).where("last is null or part != other")
+    groups = dealt.groupBy("key", F.least("part", "other"), F.greatest("part", "other")).agg(F.array_sort(F.collect_list("line")).alias("members"))
+    return groups.select("members").distinct().select(F.xxhash64("members").alias("grp"), F.explode("members").alias("line"))
+
+
+def _linked(texts: list[str], bits: list[int], least: float) -> Iterator[tuple[int, int]]:
     """Links that join all texts that are similar, directly or in steps. A
-    text is compared with a class only until one of its members is similar."""
+    text is compared with a class only until one of its members is similar,
+    and only with members whose SimHash is near."""
     classes: list[list[int]] = []
     for i, text in enumerate(texts):
         own, others = [i], []
         for members in classes:
-            near = next((j for j in members if similar(texts[j], text, least)), None)
+            near = next((j for j in members if (bits[i] ^ bits[j]).bit_count() <= FAR and similar(texts[j], text, least)), None)
             if near is None:
                 others.append(members)
             else:
@@ -106,8 +172,10 @@ def _verified(rows: DataFrame, least: float) -> DataFrame:
     def links(held: list[pa.RecordBatch]) -> pa.RecordBatch:
         names, line = (np.concatenate([b.column(i).to_numpy() for b in held]) for i in range(2))
         text = [t for b in held for t in b.column(2).to_pylist()]
+        spelled, bits = Lines([t.encode() for t in text]), np.zeros(len(text), dtype=np.uint64)
+        bits[spelled.owner] = spelled.simhashes()
         edges = np.flatnonzero(np.r_[True, names[1:] != names[:-1], True]).tolist()
-        found = [(a + i, a + j) for a, b in zip(edges, edges[1:]) for i, j in _linked(text[a:b], least)]
+        found = [(a + i, a + j) for a, b in zip(edges, edges[1:]) for i, j in _linked(text[a:b], bits[a:b].tolist(), least)]
         ends = np.array(found, dtype=np.int64).reshape(-1, 2)
         return pa.RecordBatch.from_arrays([pa.array(line[ends[:, i]]) for i in (0, 1)], names=["a", "b"])
 
@@ -154,19 +222,12 @@ def repeated_lines(df: DataFrame, least: float = 0.8) -> DataFrame:
     """``doc_id`` and ``gone``, the numbers of the lines (from 0) that repeat
     an earlier line of this or another document."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch, 1):
-                owner, number, line, keys = line_keys(part.column(1).cast(pa.binary()).fill_null(b"").to_pylist())
-                listed = pa.ListArray.from_arrays(pa.array(np.arange(len(keys) + 1, dtype=np.int32) * keys.shape[1]), pa.array(keys.ravel()))
-                yield pa.RecordBatch.from_arrays([part.column(0).take(pa.array(owner)), pa.array(number), pa.array(line), listed], names=["id", "no", "line", "keys"])
-
     texts = df.select(F.col("doc_id").alias("id"), "text")
-    lines = saved(texts.mapInArrow(run, f"id {texts.schema['id'].dataType.simpleString()}, no long, line long, keys array<int>"), "lines")
+    lines = saved(_line_table(texts), "lines")
     first = lines.groupBy("line").agg(F.min(F.struct("id", "no")).alias("first"), F.count(F.lit(1)).alias("n"))
     first = saved(first, "distinct-lines")
 
-    close = saved(_candidates(lines), "close-lines")
+    close = saved(_candidates(texts), "close-lines")
     wanted = first.join(close.select("line").distinct(), "line", "left_semi").select("first.id", "first.no", "line")
     by_text = wanted.groupBy("id").agg(F.collect_list(F.struct("no", "line")).alias("wanted"))
     spelled = texts.join(by_text, "id").select("wanted", _picked("text", F.col("wanted.no")).alias("lines"))
@@ -188,7 +249,7 @@ def without_repeated_lines(df: DataFrame, least: float = 0.8) -> DataFrame:
 
     Lines are compared by their words, without case and punctuation; lines
     without a word are never repeats. Two lines belong to one class if they
-    share a MinHash key and their edit similarity is ``least`` or more,
+    share a MinHash key, their SimHashes are near and their edit similarity is ``least`` or more,
     directly or in steps. A document all of whose lines
     repeat earlier ones has nothing of its own left and goes. Null and empty
     texts, and rows with a null ``doc_id``, stay as they are; rows that repeat
