@@ -37,6 +37,9 @@ HINTS = (
     "newsletter subscribe subscription signup login share sharing social related recommended recommendations widget pagination pager toolbar "
     "search contentinfo complementary masthead copyright disclaimer"
 )
+#: Those that say so also as an id within content, where most ids are places to link to.
+HINTS_IN_IDS = "ad ads adv advert adverts advertisement banner breadcrumbs comments cookies disqus nav navbar newsletter pager pagination promo respond sidebar sponsored subscribe toolbar"
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 #: Share of a page's words from which an element is a wrapper of the page.
 WRAPPER = 2 / 3
 #: Elements that run on within a line of text.
@@ -49,9 +52,9 @@ _PIECE = re.compile(
     rf"<!--.*?(?:-->|\Z)|<({RAW})\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</\1\s*>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<[/!?a-zA-Z][^>]*>?|[^<]+|<",
     re.S | re.I,
 )
-_ROLE = re.compile(r"\b(?:class|id|role|aria-label)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+_ROLE = re.compile(r"(?<![\w-])(class|id|role|aria-label)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _HIDDEN = re.compile(r"(?:^|\s)(?:hidden(?:\s|=|/|$)|aria-hidden\s*=\s*[\"']?true)|display\s*:\s*none", re.I)
-_HINTS = set(HINTS.split())
+_HINTS, _HINTS_IN_IDS = set(HINTS.split()), set(HINTS_IN_IDS.split())
 
 
 def pieces(page: str) -> list[tuple[str, str, str]]:
@@ -65,11 +68,21 @@ def pieces(page: str) -> list[tuple[str, str, str]]:
     return found
 
 
-def _hinted(attributes: str) -> bool:
+def _hinted(tag: str, attributes: str, inside: bool) -> bool:
+    """Whether the attributes mark an element as something else than text.
+
+    The ids of headings, sections and parts of the content repeat their
+    titles, so only plain words count there, and none at a heading. Within a line, every
+    word of a name must count: a "menu-item" may be mentioned in a sentence."""
     if not attributes or "=" not in attributes and "hidden" not in attributes:
         return False
-    named = " ".join(a or b or c for a, b, c in _ROLE.findall(attributes))
-    return any(w in _HINTS for w in re.split(r"[^a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", " ", named).lower())) or bool(_HIDDEN.search(attributes))
+    for name, *values in _ROLE.findall(attributes):
+        title = name.lower() == "id" and (inside or tag == "section" or tag in HEADINGS)
+        hints = (set() if tag in HEADINGS else _HINTS_IN_IDS) if title else _HINTS
+        words = re.findall("[a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", " ", "".join(values)).lower())
+        if words and (all if tag in INLINE else any)(w in hints for w in words):
+            return True
+    return bool(_HIDDEN.search(attributes))
 
 
 def left_out(found: list[tuple[str, str, str]]) -> tuple[np.ndarray, np.ndarray]:
@@ -89,7 +102,7 @@ def left_out(found: list[tuple[str, str, str]]) -> tuple[np.ndarray, np.ndarray]
         if tag[0] != "/":
             open_at.setdefault(tag, []).append(i)
             whole = tag in CONTENT or tag in ("body", "html")
-            skip[i] = not whole and (tag in OTHER or tag == "header" and not inside or _hinted(attributes))
+            skip[i] = not whole and (tag in OTHER or tag == "header" and not inside or _hinted(tag, attributes, inside > 0))
             inside += tag in CONTENT
         elif open_at.get(tag[1:]):
             start = open_at[tag[1:]].pop()
