@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 import unicodedata
+from bisect import bisect_left, bisect_right
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -159,8 +160,11 @@ def spans(text: str) -> list[dict]:
     plain one of its kind is left out, unless it holds all of it and more."""
     plain = plain_spans(text)
     found = [(a, kind, b, True) for a, kind, b in plain]
+    # those of one kind don't overlap, so both their starts and their ends ascend
+    starts, ends = ([[span[i] for span in plain if span[1] == kind] for kind in range(len(KINDS))] for i in (0, 2))
     for a, kind, b in disguised_spans(text):
-        if not any(k == kind and a < y and x < b and not (a <= x and y <= b and y - x < b - a) for x, k, y in plain):
+        touched = slice(bisect_right(ends[kind], a), bisect_left(starts[kind], b))
+        if all(a <= x and y <= b and y - x < b - a for x, y in zip(starts[kind][touched], ends[kind][touched])):
             found.append((a, kind, b, False))
     return [{"kind": KINDS[k], "start": a, "end": b, "plain": p} for a, k, b, p in sorted(found)]
 
