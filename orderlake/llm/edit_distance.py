@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+
 
 def _shared_start(a: Sequence, b: Sequence) -> int:
     low, high = 0, min(len(a), len(b))
@@ -45,6 +47,7 @@ def within_edits(a: Sequence, b: Sequence, most: int) -> bool:
 
 #: Words looked ahead for the next place where two texts agree again.
 AHEAD = 6
+_STEPS = [(x, total - x) for total in range(1, AHEAD + 1) for x in range(total + 1)]
 
 
 def edits_by_words(a: list[str], b: list[str], most: int) -> int:
@@ -56,9 +59,11 @@ def edits_by_words(a: list[str], b: list[str], most: int) -> int:
         if a[i] == b[j]:
             i, j = i + 1, j + 1
             continue
-        steps = ((x, total - x) for total in range(1, AHEAD + 1) for x in range(total + 1))
-        x, y = next(((x, y) for x, y in steps if i + x < len(a) and j + y < len(b) and a[i + x] == b[j + y]), (1, 1))
-        edits += max(sum(map(len, a[i : i + x])) + x, sum(map(len, b[j : j + y])) + y)
+        near, other = a[i : i + AHEAD + 1], b[j : j + AHEAD + 1]
+        x = y = 1
+        if not set(near).isdisjoint(other):
+            x, y = next(((x, y) for x, y in _STEPS if x < len(near) and y < len(other) and near[x] == other[y]), (1, 1))
+        edits += max(sum(map(len, near[:x])) + x, sum(map(len, other[:y])) + y)
         i, j = i + x, j + y
     return edits + max(sum(map(len, a[i:])) + len(a) - i, sum(map(len, b[j:])) + len(b) - j)
 
@@ -72,3 +77,61 @@ def similar(a: str, b: str, least: float) -> bool:
     if abs(len(a) - len(b)) > most:
         return False
     return edits_by_words(a.split(" "), b.split(" "), most) <= most or within_edits(a, b, most)
+
+
+#: Longest texts that are compared many at once, and the letters of one such step.
+SHORT, TOGETHER = 2000, 100_000
+
+
+def similar_pairs(a: list[str], b: list[str], least: float) -> np.ndarray:
+    """``similar`` of each pair (a[i], b[i])."""
+    sizes = np.array([[len(x), len(y)] for x, y in zip(a, b)], dtype=np.int64).reshape(-1, 2)
+    longest = sizes.max(axis=1)
+    most = ((1 - least) * longest + 1e-9).astype(np.int64)
+    found = np.abs(sizes[:, 0] - sizes[:, 1]) <= most
+    for i in np.flatnonzero(found & (longest > SHORT)).tolist():
+        found[i] = similar(a[i], b[i], least)
+    rest = np.flatnonzero(found & (longest <= SHORT))
+    rest = rest[np.argsort(longest[rest], kind="stable")]
+    while len(rest):
+        count = max(1, TOGETHER // (int(longest[rest[-1]]) + 1))
+        rest, now = rest[:-count], rest[-count:]
+        found[now] = _distances([a[i] for i in now], [b[i] for i in now], int(most[now].max())) <= most[now]
+    return found
+
+
+def _letters(texts: list[str], height: int) -> np.ndarray:
+    """A column of code points for each text."""
+    padded = "".join(t.ljust(height) for t in texts).encode("utf-32-le", "surrogatepass")
+    return np.ascontiguousarray(np.frombuffer(padded, np.uint32).reshape(len(texts), height).T)
+
+
+def _distances(a: list[str], b: list[str], most: int) -> np.ndarray:
+    """Edit distance of each pair, right up to ``most``; larger ones come out
+    larger than that. The distance tables of all pairs are filled together,
+    one diagonal after the other, no further than ``most`` from the middle."""
+    m, n = (np.array([len(t) for t in x]) for x in (a, b))
+    high, wide = int(m.max()), int(n.max())
+    first, other = _letters(a, high), _letters(b, wide)[::-1].copy()
+    if max(first.max(initial=0), other.max(initial=0)) < 256:
+        first, other = first.astype(np.uint8), other.astype(np.uint8)
+    far = np.int16(2 * SHORT + 1)
+    before, last, now = (np.full((high + 2, len(a)), far) for _ in range(3))
+    last[0] = 0
+    found = np.where(m + n == 0, 0, far)
+    ends = {d: np.flatnonzero(m + n == d) for d in set((m + n).tolist())}
+    for d in range(1, high + wide + 1):
+        low, top = max(1, d - wide, (d - most + 1) // 2), min(high, d - 1, (d + most) // 2)
+        now[low - 1] = d if low == 1 and d <= most else far
+        if low <= top:
+            cells = now[low : top + 1]
+            np.not_equal(first[low - 1 : top], other[wide - d + low : wide - d + top + 1], out=cells, casting="unsafe")
+            cells += before[low - 1 : top]
+            beside = np.minimum(last[low : top + 1], last[low - 1 : top])
+            beside += 1
+            np.minimum(cells, beside, out=cells)
+        now[max(low, top + 1)] = d if d <= min(high, most) and top == d - 1 else far
+        if d in ends:
+            found[ends[d]] = now[m[ends[d]], ends[d]]
+        before, last, now = last, now, before
+    return found

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
@@ -15,7 +16,7 @@ from pyspark.sql import types as T
 from orderlake.operators.graph import components
 from orderlake.sources.layers import saved
 
-__all__ = ["components", "map_texts", "saved", "slices", "split_runs"]
+__all__ = ["components", "map_texts", "saved", "slices", "split_runs", "whole_groups"]
 
 SLICE_BYTES = 500_000
 #: Unicode white space, which separates words for the tokenizers library.
@@ -44,6 +45,26 @@ def slices(batch: pa.RecordBatch, column: int, most_bytes: int = SLICE_BYTES) ->
         yield batch.slice(start)
 
 
+def whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[list[pa.RecordBatch]]:
+    """Batches sorted by their first column, cut and gathered so that all rows
+    with the same value come together."""
+    held = []
+    for batch in batches:
+        names = batch.column(0).to_numpy()
+        if not len(names):
+            continue
+        if held and held[-1].column(0)[0].as_py() != names[0]:
+            yield held
+            held = []
+        last = int(np.searchsorted(names, names[-1]))
+        if last:  # all groups but the last are complete
+            yield [*held, batch.slice(0, last)]
+            held = []
+        held.append(batch.slice(last))
+    if held:
+        yield held
+
+
 def map_texts(
     df: DataFrame, id_col: str, text_col: str, added: T.StructType, start: Callable[[], Callable[[list[str]], list]]
 ) -> DataFrame:

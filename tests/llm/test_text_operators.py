@@ -146,6 +146,19 @@ def test_similarity_of_texts_is_that_of_the_distance_table():
         assert edit_distance.similar(a, b, 0.8) == edit_distance.within_edits(a, b, most)
 
 
+def test_pairs_compared_together_are_judged_like_single_ones():
+    draw = random.Random(15)
+    a, b = ["", "", "x", "long " * 500], ["", "y", "x", "long " * 490]
+    for _ in range(400):
+        text = [draw.choice("abcdé ") for _ in range(draw.choice((1, 5, 40, 200)))]
+        a.append("".join(text))
+        for place in draw.choices(range(len(text)), k=draw.randrange(len(text) // 3 + 1)):
+            text[place] = draw.choice(("", "b", "日 c"))
+        b.append("".join(text))
+    found = edit_distance.similar_pairs(a, b, 0.8).tolist()
+    assert found == [edit_distance.similar(x, y, 0.8) for x, y in zip(a, b)] and 0 < sum(found) < len(a)
+
+
 def test_repeated_lines_keep_their_first_occurrence(spark, odd):
     draw = random.Random(4)
     a, b, c, d = (words(draw, 300, 5000) for _ in range(4))
