@@ -56,7 +56,11 @@ class IncrementalCleaner:
         return cleaned.unionByName(deleted)
 
     def read(self) -> DataFrame:
-        """The cleaned table as of the last run."""
-        changes = self.spark.read.parquet(self.changes)
+        """The cleaned table as of the last run.
+
+        Finding the latest copies sorts the whole rows of each partition. A split of
+        compressed files can hold millions, so the rows are dealt evenly first,
+        by their place, as copies of one key may be many."""
+        changes = self.spark.read.parquet(self.changes).repartition(F.monotonically_increasing_id())
         latest = cleanse.deduplicate(changes, keys=list(KEY_COLUMNS), order_by="_order")
         return latest.filter(~F.col("_deleted")).select(*CLEAN_COLUMNS)

@@ -54,3 +54,14 @@ def test_later_invalid_copy_removes_the_key(spark, tmp_path):
         raw_frame(spark, [row]).write.mode("append").parquet(landing)
         cleaner.run(landing)
     assert cleaner.read().count() == 0
+
+
+def test_changes_are_dealt_evenly_before_they_are_sorted(spark, tmp_path):
+    landing = str(tmp_path / "landing")
+    cleaner = IncrementalCleaner(spark, str(tmp_path / "table"))
+    raw_frame(spark, [order("a", T1), order("a", T2), order("b", T1)]).write.parquet(landing)
+    cleaner.run(landing)
+    steps = cleaner.read()._jdf.queryExecution().executedPlan().toString().splitlines()
+    dealt = next(i for i, step in enumerate(steps) if "REPARTITION_BY_COL" in step)
+    assert dealt > max(i for i, step in enumerate(steps) if "Sort" in step)  # inputs are listed below
+    assert {r.order_id for r in cleaner.read().collect()} == {"a", "b"}
