@@ -92,6 +92,8 @@ def similar_pairs(a: list[str], b: list[str], least: float) -> np.ndarray:
     for i in np.flatnonzero(found & (longest > SHORT)).tolist():
         found[i] = similar(a[i], b[i], least)
     rest = np.flatnonzero(found & (longest <= SHORT))
+    settled = [edits_by_words(a[i].split(" "), b[i].split(" "), limit) <= limit for i, limit in zip(rest.tolist(), most[rest].tolist())]
+    rest = rest[~np.array(settled, dtype=bool)]
     rest = rest[np.argsort(longest[rest], kind="stable")]
     while len(rest):
         count = max(1, TOGETHER // (int(longest[rest[-1]]) + 1))

@@ -40,9 +40,9 @@ MOST = 4096
 BUCKET_BITS, HELD = 12, 50_000
 
 
-#: Bits of 64 in which the SimHashes of similar lines may differ. Lines at the
-#: least similarity differ in 13 on average; of all similar ones, 1 in 300 goes past this.
-FAR = 24
+#: Bits of 128 in which the SimHashes of similar lines may differ. Half of the
+#: similar lines differ in 14 or fewer, and 999 of 1,000 in 40 or fewer.
+FAR = 44
 
 
 #: The bits of the float 1.
@@ -89,20 +89,23 @@ class Lines:
             total = total * BASE + least[row]
         return mixed(total).view(np.int64).T
 
-    def simhashes(self) -> np.ndarray:
-        """64 bits, each set if it is set in the hashes of most of the line's letters."""
+    def simhashes(self) -> list[np.ndarray]:
+        """128 bits in two numbers, each set if it is set in the hashes of most of the line's letters."""
         length = self.length.astype(np.uint64)
         total = self._each(np.add, length)
         # Several bits are counted at once, in parts of one number that hold a line's letters.
         width = 16 if total.max(initial=0) < 1 << 16 else 32
         places = np.arange(0, 64, width, dtype=np.uint64)
         ones, part = np.bitwise_or.reduce(np.uint64(1) << places), np.uint64((1 << width) - 1)
-        found = np.zeros(len(self.first), dtype=np.uint64)
-        for bit in np.arange(width, dtype=np.uint64):
-            votes = self._each(np.add, (self.value >> bit & ones) * length)
-            for place in places:
-                found |= ((votes >> place & part) * np.uint64(2) > total).astype(np.uint64) << (bit + place)
-        return found
+        both = []
+        for value in (self.value, mixed(self.value ^ BASE)):
+            found = np.zeros(len(self.first), dtype=np.uint64)
+            for bit in np.arange(width, dtype=np.uint64):
+                votes = self._each(np.add, (value >> bit & ones) * length)
+                for place in places:
+                    found |= ((votes >> place & part) * np.uint64(2) > total).astype(np.uint64) << (bit + place)
+            both.append(found)
+        return both
 
 
 def _line_table(texts: DataFrame) -> DataFrame:
@@ -195,12 +198,13 @@ def _spelled(texts: DataFrame, wanted: DataFrame) -> DataFrame:
             for whole, numbers in zip(part.column(0).to_pylist(), part.column(1).to_pylist()):
                 split = whole.split("\n")
                 text += [" ".join(split[i].lower().split()) for i in numbers]
-            spelled, bits = Lines([t.encode() for t in text]), np.zeros(len(text), dtype=np.uint64)
-            bits[spelled.owner] = spelled.simhashes()
-            yield pa.RecordBatch.from_arrays([part.column(2).flatten(), pa.array(text), pa.array(bits.view(np.int64))], names=["line", "text", "bits"])
+            spelled, bits = Lines([t.encode() for t in text]), np.zeros((2, len(text)), dtype=np.uint64)
+            bits[:, spelled.owner] = spelled.simhashes()
+            packed = pa.StructArray.from_arrays([pa.array(b) for b in bits.view(np.int64)], names=["one", "two"])
+            yield pa.RecordBatch.from_arrays([part.column(2).flatten(), pa.array(text), packed], names=["line", "text", "bits"])
 
     by_text = wanted.groupBy("id").agg(F.collect_list(F.struct("no", "line")).alias("wanted"))
-    return texts.join(by_text, "id").select("text", "wanted.no", "wanted.line").mapInArrow(run, "line long, text string, bits long")
+    return texts.join(by_text, "id").select("text", "wanted.no", "wanted.line").mapInArrow(run, "line long, text string, bits struct<one: long, two: long>")
 
 
 def _near(pairs: DataFrame, spelled: DataFrame, least: float) -> DataFrame:
@@ -219,7 +223,8 @@ def _near(pairs: DataFrame, spelled: DataFrame, least: float) -> DataFrame:
 
 def _alike(p: str, q: str, s: Column, t: Column, least: float) -> Column:
     """Whether SimHashes and lengths leave two lines a chance to be similar."""
-    return (F.bit_count(F.col(p).bitwiseXOR(F.col(q))) <= FAR) & (F.abs(s - t) <= F.greatest(s, t) * (1 - least) + 1e-9)
+    differ = [F.bit_count(F.col(p)[half].bitwiseXOR(F.col(q)[half])) for half in ("one", "two")]
+    return (F.abs(s - t) <= F.greatest(s, t) * (1 - least) + 1e-9) & (differ[0] + differ[1] <= FAR)
 
 
 def _classes(shared: DataFrame, spelled: DataFrame, least: float) -> DataFrame:

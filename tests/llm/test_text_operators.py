@@ -182,6 +182,21 @@ def test_lines_with_one_or_two_other_words_are_repeats(spark):
     assert kept >= set(range(0, 240, 2)) and len(kept) <= 122
 
 
+def test_simhashes_tell_changed_lines_from_others_with_common_words():
+    draw = random.Random(16)
+
+    def near(others):
+        """Share of line pairs with so many of 50 words in place of each other whose SimHashes are near."""
+        texts = []
+        for _ in range(400):
+            line = [f"w{draw.randrange(1000, 9999)}" for _ in range(50)]
+            texts += [" ".join(line).encode(), " ".join(line[others:] + [f"w{draw.randrange(1000, 9999)}" for _ in range(others)]).encode()]
+        bits = np.stack(lines.Lines(texts).simhashes(), axis=-1).reshape(400, 2, -1)
+        return (np.bitwise_count(bits[:, 0] ^ bits[:, 1]).sum(axis=-1) <= lines.FAR).mean()
+
+    assert near(10) > 0.99 and near(40) < 0.1
+
+
 def test_groups_of_many_lines_are_compared_in_parts(spark, monkeypatch):
     monkeypatch.setattr(lines, "MOST", 4)
     line = words(random.Random(13), 40, 5000)
