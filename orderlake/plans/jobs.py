@@ -13,11 +13,13 @@ cleaned table, the rejected rows and the funnel counts from it.
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.util import inheritable_thread_target
 
 from orderlake.operators import cleanse, marts, updates
 from orderlake.operators.cleanse import DEFAULT_RULES, CleansingRules
@@ -36,6 +38,7 @@ FUNNEL_TABLE = "cleansing_funnel"
 FEED_TABLE = "feed_orders"
 FEED_QUARANTINE_TABLE = "feed_quarantine"
 UNMATCHED_UPDATES_TABLE = "unmatched_status_updates"
+MARTS_AT_ONCE = 4
 
 
 @dataclass(frozen=True)
@@ -84,10 +87,10 @@ def run_cleansing(
 ) -> CleansingReport:
     """Write the cleaned table, the rejected rows and the funnel; return the funnel."""
     deduplicated = cleanse.dedupe_raw(raw, rules, copies_col="_copies")
-    classified = saved(cleanse.classify_deduplicated(deduplicated, rules), "classified_orders")
-    kept = classified.filter(F.col("reject_reason").isNull()).drop("reject_reason", "_copies")
-    write_layer(cleanse.cleanse_deduplicated(kept, rules), layout, CLEANED, CLEANED_TABLE)
-    quarantine_rejected(classified.drop("_copies"), layout)
+    classified = saved(cleanse.classify_deduplicated(deduplicated, rules, "_order_date"), "classified_orders")
+    kept = classified.filter(F.col("reject_reason").isNull())
+    write_layer(cleanse.rewrite_kept(kept, rules), layout, CLEANED, CLEANED_TABLE)
+    quarantine_rejected(classified.drop("_copies", "_order_date"), layout)
     funnel = funnel_counts(classified)
     write_layer(funnel, layout, QUARANTINE, FUNNEL_TABLE)
     row = read_layer(spark, layout, QUARANTINE, FUNNEL_TABLE).first()
@@ -144,13 +147,14 @@ def merge_status_updates(
 
 
 def build_mart_tables(spark: SparkSession, layout: Layout) -> list[str]:
-    """Rebuild the ten marts from the cleaned layer, replacing each table."""
-    clean = read_layer(spark, layout, CLEANED, CLEANED_TABLE)
-    written = []
-    for name, df in marts.build_marts(clean).items():
-        write_layer(df, layout, MARTS, name)
-        written.append(name)
-    return written
+    """Rebuild the ten marts from the cleaned layer, replacing each table. Several
+    are written at a time, so that one's last tasks don't keep the others waiting."""
+    found = marts.build_marts(read_layer(spark, layout, CLEANED, CLEANED_TABLE))
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {layout.database(MARTS)}")
+    with ThreadPoolExecutor(MARTS_AT_ONCE) as pool:
+        for done in [pool.submit(inheritable_thread_target(spark)(write_layer), df, layout, MARTS, name) for name, df in found.items()]:
+            done.result()
+    return list(found)
 
 
 def refresh_all_layers(

@@ -4,6 +4,7 @@ merges are repeatable."""
 
 import datetime as dt
 import os
+import threading
 
 from pyspark.sql import functions as F
 
@@ -32,6 +33,14 @@ def test_refresh_twice_replaces_tables(spark, data_root, tmp_path):
     assert counts == sorted(counts, reverse=True) and counts[-1] == first["orders"]
 
 
+def test_marts_are_written_several_at_a_time(spark, monkeypatch):
+    both = threading.Barrier(2)  # breaks unless two writers wait at once
+    monkeypatch.setattr(jobs.marts, "build_marts", lambda clean: {"first": clean, "second": clean})
+    monkeypatch.setattr(jobs, "read_layer", lambda *_: None)
+    monkeypatch.setattr(jobs, "write_layer", lambda *_: both.wait(20))
+    assert jobs.build_mart_tables(spark, new_layout("test")) == ["first", "second"]
+
+
 def test_landing_refuses_other_schemas(spark, data_root, tmp_path):
     raw = read_raw_orders(spark, os.path.join(data_root, "sf0.001"))
     layout = new_layout("test")
