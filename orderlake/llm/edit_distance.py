@@ -15,6 +15,14 @@ def _shared_start(a: Sequence, b: Sequence) -> int:
     return low
 
 
+def _apart(a: Sequence, b: Sequence) -> tuple[Sequence, Sequence]:
+    """Both without their shared start and end, which need no edits."""
+    start = _shared_start(a, b)
+    a, b = a[start:], b[start:]
+    end = _shared_start(a[::-1], b[::-1])
+    return a[: len(a) - end], b[: len(b) - end]
+
+
 def within_edits(a: Sequence, b: Sequence, most: int) -> bool:
     """Whether ``most`` insertions, deletions and replacements turn a into b.
 
@@ -22,10 +30,7 @@ def within_edits(a: Sequence, b: Sequence, most: int) -> bool:
     Hyyrö's form), after the shared start and end are cut off."""
     if abs(len(a) - len(b)) > most:
         return False
-    start = _shared_start(a, b)
-    a, b = a[start:], b[start:]
-    end = _shared_start(a[::-1], b[::-1])
-    a, b = a[: len(a) - end], b[: len(b) - end]
+    a, b = _apart(a, b)
     if not a or not b:
         return max(len(a), len(b)) <= most
     where: dict = {}
@@ -81,6 +86,8 @@ def similar(a: str, b: str, least: float) -> bool:
 
 #: Longest texts that are compared many at once, and the letters of one such step.
 SHORT, TOGETHER = 2000, 100_000
+#: Diagonals after which pairs that are too far apart are looked for.
+CHECKED = 128
 
 
 def similar_pairs(a: list[str], b: list[str], least: float) -> np.ndarray:
@@ -94,11 +101,14 @@ def similar_pairs(a: list[str], b: list[str], least: float) -> np.ndarray:
     rest = np.flatnonzero(found & (longest <= SHORT))
     settled = [edits_by_words(a[i].split(" "), b[i].split(" "), limit) <= limit for i, limit in zip(rest.tolist(), most[rest].tolist())]
     rest = rest[~np.array(settled, dtype=bool)]
+    apart = {i: _apart(a[i], b[i]) for i in rest.tolist()}
+    longest[rest] = [max(map(len, pair)) for pair in apart.values()]
+    rest = rest[longest[rest] > most[rest]]
     rest = rest[np.argsort(longest[rest], kind="stable")]
     while len(rest):
         count = max(1, TOGETHER // (int(longest[rest[-1]]) + 1))
         rest, now = rest[:-count], rest[-count:]
-        found[now] = _distances([a[i] for i in now], [b[i] for i in now], int(most[now].max())) <= most[now]
+        found[now] = _distances(*zip(*(apart[i] for i in now.tolist())), most[now]) <= most[now]
     return found
 
 
@@ -108,10 +118,12 @@ def _letters(texts: list[str], height: int) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(padded, np.uint32).reshape(len(texts), height).T)
 
 
-def _distances(a: list[str], b: list[str], most: int) -> np.ndarray:
-    """Edit distance of each pair, right up to ``most``; larger ones come out
+def _distances(a: Sequence[str], b: Sequence[str], limits: np.ndarray) -> np.ndarray:
+    """Edit distance of each pair, right up to its limit; larger ones come out
     larger than that. The distance tables of all pairs are filled together,
-    one diagonal after the other, no further than ``most`` from the middle."""
+    one diagonal after the other, no further than the largest limit from the
+    middle. Pairs with only larger numbers on two diagonals are left out."""
+    most = int(limits.max())
     m, n = (np.array([len(t) for t in x]) for x in (a, b))
     high, wide = int(m.max()), int(n.max())
     first, other = _letters(a, high), _letters(b, wide)[::-1].copy()
@@ -120,7 +132,7 @@ def _distances(a: list[str], b: list[str], most: int) -> np.ndarray:
     far = np.int16(2 * SHORT + 1)
     before, last, now = (np.full((high + 2, len(a)), far) for _ in range(3))
     last[0] = 0
-    found = np.where(m + n == 0, 0, far)
+    found, pair = np.where(m + n == 0, 0, far), np.arange(len(a))
     ends = {d: np.flatnonzero(m + n == d) for d in set((m + n).tolist())}
     for d in range(1, high + wide + 1):
         low, top = max(1, d - wide, (d - most + 1) // 2), min(high, d - 1, (d + most) // 2)
@@ -134,6 +146,15 @@ def _distances(a: list[str], b: list[str], most: int) -> np.ndarray:
             np.minimum(cells, beside, out=cells)
         now[max(low, top + 1)] = d if d <= min(high, most) and top == d - 1 else far
         if d in ends:
-            found[ends[d]] = now[m[ends[d]], ends[d]]
+            found[pair[ends[d]]] = now[m[ends[d]], ends[d]]
         before, last, now = last, now, before
+        if d % CHECKED == 0:
+            low, top = max(0, low - 2), top + 2
+            near = (np.minimum(before[low:top], last[low:top]).min(axis=0) <= limits) & (m + n > d)
+            if not near.any():
+                break
+            if near.mean() < 0.8:
+                first, other, before, last, now = (np.ascontiguousarray(x[:, near]) for x in (first, other, before, last, now))
+                m, n, limits, pair = m[near], n[near], limits[near], pair[near]
+                ends = {total: np.flatnonzero(m + n == total) for total in set((m + n).tolist())}
     return found

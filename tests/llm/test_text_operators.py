@@ -159,6 +159,16 @@ def test_pairs_compared_together_are_judged_like_single_ones():
     assert found == [edit_distance.similar(x, y, 0.8) for x, y in zip(a, b)] and 0 < sum(found) < len(a)
 
 
+def test_far_pairs_leave_the_distance_tables_early(monkeypatch):
+    monkeypatch.setattr(edit_distance, "CHECKED", 8)
+    draw, passage = random.Random(18), "one passage that many lines have in common"
+    a = ["".join(draw.choices("abcde ", k=draw.randrange(5, 120))) for _ in range(600)]
+    b = ["".join(draw.choices("abcde ", k=len(x))) if i % 2 else "".join(draw.choice("xyz") if draw.random() < 0.2 else c for c in x) for i, x in enumerate(a)]
+    a, b = ([x + passage * (i % 3) for i, x in enumerate(side)] for side in (a, b))
+    found = edit_distance.similar_pairs(a, b, 0.8).tolist()
+    assert found == [edit_distance.similar(x, y, 0.8) for x, y in zip(a, b)] and 100 < sum(found) < 500
+
+
 def test_repeated_lines_keep_their_first_occurrence(spark, odd):
     draw = random.Random(4)
     a, b, c, d = (words(draw, 300, 5000) for _ in range(4))
